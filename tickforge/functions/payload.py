@@ -42,7 +42,15 @@ def is_json_null(x: Column) -> Column:
     return F.is_variant_null(x)
 
 
-def is_object(v: Column) -> Column:
+def is_object(v: Column, text: Column | None = None) -> Column:
+    """True when the payload parsed to a JSON object.
+
+    Given the source text, a parsed payload is an object exactly when its
+    first non-blank character is ``{``; that test avoids walking the whole
+    value to build its schema.
+    """
+    if text is not None:
+        return v.isNotNull() & text.rlike(r"^[ \t\r\n]*\{")
     return v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
 
 

@@ -20,6 +20,7 @@ from tickforge.functions.text import (
     parse_volume_text,
     unicode_trim,
 )
+from tickforge.operators.barrier import materialize
 from tickforge.schemas import CSV_HEADER_PREFIX, EXCHANGES, TICK_FIELDS, TRACKED_SYMBOLS
 
 
@@ -80,7 +81,7 @@ def tag_price_lines(
     typed = type_fields(split_fields(df, line_col))
     own = [c for c in df.columns]
     header = is_header(F.col(line_col))
-    return typed.select(
+    return materialize(typed.select(
         *[F.col(c) for c in own],
         header.alias("header"),
         F.when(~header, csv_reason(symbols, exchanges)).alias("reason"),
@@ -90,7 +91,7 @@ def tag_price_lines(
         F.col("_volume").alias("volume"),
         F.col("_t_exchange").alias("exchange"),
         F.col("_t_data_source").alias("data_source"),
-    )
+    ))
 
 
 def accepted_lines(tagged: DataFrame, processed_at: Column) -> DataFrame:

@@ -14,18 +14,18 @@ from pyspark.sql import functions as F
 
 from tickforge.functions import payload as P
 from tickforge.functions.text import finite
+from tickforge.operators.barrier import materialize
 
 
 def tag_messages(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Add ``reason`` and the bronze columns to each delivery; other columns stay."""
     own = list(df.columns)
-    parsed = df.select(
-        "*", F.explode(F.array(P.parse_object(P.payload_text(F.col(payload_col))))).alias("_v")
-    )
+    text = df.select("*", P.payload_text(F.col(payload_col)).alias("_text"))
+    parsed = text.select("*", F.explode(F.array(P.parse_object(F.col("_text")))).alias("_v"))
     v = F.col("_v")
     fields = parsed.select(
         *own,
-        P.is_object(v).alias("_obj"),
+        P.is_object(v, F.col("_text")).alias("_obj"),
         P.field(v, "timestamp").alias("_jt"),
         P.field(v, "symbol").alias("_js"),
         P.field(v, "price").alias("_jp"),
@@ -49,7 +49,7 @@ def tag_messages(df: DataFrame, payload_col: str = "payload") -> DataFrame:
             jt.isNotNull() & ~P.is_json_null(jt) & F.col("_ts").isNull(), F.lit("bad_timestamp")
         )
     )
-    return typed.select(
+    return materialize(typed.select(
         *own,
         reason.alias("reason"),
         F.col("_ts").alias("timestamp"),
@@ -58,7 +58,7 @@ def tag_messages(df: DataFrame, payload_col: str = "payload") -> DataFrame:
         F.col("_volume").alias("volume"),
         P.text_value(F.col("_je")).alias("exchange"),
         P.text_value(F.col("_jd")).alias("data_source"),
-    )
+    ))
 
 
 BRONZE_SELECT = ["timestamp", "symbol", "price", "volume", "exchange", "data_source"]
