@@ -87,3 +87,13 @@ def test_promote_keeps_rule_order(spark, lake):
         ["missing_field", "missing_field", "unknown_symbol", "non_positive_price", "negative_volume", "unknown_exchange"]
     )
     assert T.read_layer(spark, lake, "silver").count() == 2
+
+
+def test_register_layers_with_comments(spark, lake):
+    names = T.register_layers(spark, lake, "tickforge_test")
+    assert len(names) == 4
+    cols = {c.name: c.description for c in spark.catalog.listColumns("stock_prices_cleaned", "tickforge_test")}
+    assert cols["processed_at"].startswith("When the row was loaded")
+    assert spark.table("tickforge_test.stock_prices_cleaned").count() == 0
+    for n in names:
+        spark.sql(f"DROP TABLE {n}")

@@ -83,6 +83,45 @@ def create_layers(spark: SparkSession, lake: Lake) -> Lake:
     return lake
 
 
+# Column descriptions stored as catalog comments when layers are registered.
+COLUMN_COMMENTS = {
+    "timestamp": "Event time of the tick (UTC)",
+    "symbol": "Instrument symbol",
+    "price": "Trade price in INR",
+    "volume": "Shares traded",
+    "exchange": "Exchange the tick came from (NSE or BSE)",
+    "data_source": "Feed or export the tick came from",
+    "processed_at": "When the row was loaded into the cleaned layer (UTC)",
+    "date": "Trading date (UTC calendar date)",
+    "open_price": "First price of the day",
+    "high_price": "Highest price of the day",
+    "low_price": "Lowest price of the day",
+    "close_price": "Last price of the day",
+    "total_volume": "Volume traded that day",
+    "stage": "Job stage that dropped the row",
+    "reason": "First rule the row failed",
+    "payload": "The dropped row or message as text",
+}
+
+LAYER_TABLES = {"bronze": "stock_prices_raw", "silver": "stock_prices_cleaned", "gold": "daily_price_summary", "rejects": "rejected_rows"}
+
+
+def register_layers(spark: SparkSession, lake: Lake, database: str) -> list[str]:
+    """Create the layers (if missing) and register them as catalog tables with column comments."""
+    create_layers(spark, lake)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    names = []
+    for layer, schema in LAYER_SCHEMAS.items():
+        cols = ", ".join(
+            f"{f.name} {f.dataType.simpleString()} COMMENT '{COLUMN_COMMENTS.get(f.name, '')}'" for f in schema.fields
+        )
+        part = " PARTITIONED BY (date)" if layer == "gold" else ""
+        name = f"{database}.{LAYER_TABLES[layer]}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{lake.path(layer)}'")
+        names.append(name)
+    return names
+
+
 def read_layer(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
     schema = LAYER_SCHEMAS[layer]
     df = spark.read.schema(schema).parquet(lake.path(layer))
