@@ -57,11 +57,13 @@ def test_incremental_replaces_one_date(spark, sf001, lake, day):
 def test_cleanse_writes_silver_and_rejects(spark, sf001, lake):
     stamp = dt.datetime(2025, 4, 1, 12, 0, tzinfo=dt.timezone.utc)
     lines = batch.price_lines(spark, sf001)
-    jobs.cleanse_lines(spark, lines, lake, stamp)
+    counts = jobs.cleanse_lines(spark, lines, lake, stamp)
     silver = T.read_layer(spark, lake, "silver")
     rejects = T.read_layer(spark, lake, "rejects")
     headers = lines.where(F.col("line").startswith("timestamp")).count()
     assert silver.count() + rejects.count() + headers == lines.count()
+    assert counts["accepted"] == silver.count() and counts["header"] == headers
+    assert sum(v for k, v in counts.items() if k not in ("accepted", "header")) == rejects.count()
     assert {r[0] for r in silver.select("processed_at").distinct().collect()} == {stamp.replace(tzinfo=None)}
     assert {r[0] for r in rejects.select("stage").distinct().collect()} == {"csv"}
     assert silver.where(~F.col("symbol").isin("RELIANCE", "INFY", "TCS", "WIPRO", "HDFC")).count() == 0

@@ -37,5 +37,7 @@ def test_day_filter_reaches_scan(spark, sf001):
     s = batch.silver_ticks(spark, sf001)
     day = dt.datetime(2025, 1, 20, tzinfo=dt.timezone.utc)
     rows = s.where((F.col("timestamp") >= F.lit(day)) & (F.col("timestamp") < F.lit(day + dt.timedelta(days=1))))
-    plan = _plan(daily_bars(rows))
-    assert "PushedFilters: [IsNotNull(timestamp), GreaterThanOrEqual(timestamp," in plan
+    df = daily_bars(rows)
+    formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    pushed = [line for line in formatted.split("\n") if line.startswith("PushedFilters")][0]
+    assert "GreaterThanOrEqual(timestamp," in pushed and "LessThan(timestamp," in pushed

@@ -32,16 +32,19 @@ def silver_reload_copies(silver: DataFrame) -> DataFrame:
 def publisher_retries(messages: DataFrame) -> DataFrame:
     """Payloads published under two or more distinct ids.
 
-    Copies of one id are first collapsed with their count (a partial aggregate),
-    then grouped by payload.
+    Payloads are grouped by their SHA-256 digest, so the shuffles carry 32-byte
+    keys instead of the payload bytes; the bytes of the (few) retried payloads
+    are attached afterwards by a semi-join that AQE can broadcast.  Copies of
+    one id are collapsed with their count first (a partial aggregate).
     """
-    per_id = messages.groupBy("payload", "message_id").agg(
+    keyed = messages.select("message_id", "publish_time", F.sha2("payload", 256).alias("digest"))
+    per_id = keyed.groupBy("digest", "message_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("publish_time").alias("first"),
         F.max("publish_time").alias("last"),
     )
-    return (
-        per_id.groupBy("payload")
+    retried = (
+        per_id.groupBy("digest")
         .agg(
             F.count(F.lit(1)).alias("message_ids"),
             F.sum("n").cast("bigint").alias("deliveries"),
@@ -50,6 +53,14 @@ def publisher_retries(messages: DataFrame) -> DataFrame:
         )
         .where(F.col("message_ids") >= 2)
     )
+    payloads = (
+        messages.select("payload", F.sha2("payload", 256).alias("digest"))
+        .join(retried.select("digest"), "digest", "left_semi")
+        .dropDuplicates(["digest"])
+    )
+    return retried.join(payloads, "digest").select(
+        "payload", "message_ids", "deliveries", "first_publish", "last_publish"
+    )
 
 
 def redelivery_rate(messages: DataFrame) -> DataFrame:

@@ -513,7 +513,7 @@ def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return m.groupBy(F.to_date("publish_time").alias("date")).agg(
         F.count(F.lit(1)).alias("deliveries"),
         F.approx_count_distinct("message_id", 0.005).alias("est_ids"),
-        F.approx_count_distinct(F.sha2("payload", 256), 0.005).alias("est_payloads"),
+        F.approx_count_distinct("payload", 0.005).alias("est_payloads"),
     )
 
 

@@ -8,14 +8,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickforge.operators.bars import daily_bars
 from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_price_lines
 from tickforge.operators.messages import bronze_rows, rejected_messages, tag_messages
 from tickforge.operators.quality import promote_reason
-from tickforge.schemas import BRONZE_COLUMNS, SILVER_COLUMNS
+from tickforge.schemas import BRONZE_COLUMNS, CSV_REASONS, SILVER_COLUMNS
 from tickforge.sources import tables as T
 
 
@@ -31,18 +31,27 @@ def cleanse_lines(
     lake: T.Lake,
     processed_at: dt.datetime | None = None,
     line_col: str = "line",
-) -> None:
+) -> dict[str, int]:
     """Cleanse CSV lines into silver and write their rejects (stage ``csv``).
 
     Both outputs come from one tagging definition.  They are written in two
     narrow passes over the lines rather than caching the tagged rows: parsing
-    is cheaper than spilling a copy of the input.
+    is cheaper than spilling a copy of the input.  Line counts per outcome are
+    observed during the silver write, without a pass of their own, and
+    returned as ``{"header": n, "accepted": n, <reason>: n, ...}``.
     """
     T.create_layers(spark, lake)
     stamp = run_time(processed_at)
     tagged = tag_price_lines(lines, line_col)
-    T.append(accepted_lines(tagged, stamp), lake.silver)
+    observation = Observation("csv_cleanse")
+    outcome = F.when(F.col("header"), F.lit("header")).otherwise(F.coalesce(F.col("reason"), F.lit("accepted")))
+    names = ("header", "accepted") + CSV_REASONS
+    observed = tagged.observe(
+        observation, *[F.sum((outcome == F.lit(n)).cast("long")).alias(n) for n in names]
+    )
+    T.append(accepted_lines(observed, stamp), lake.silver)
     T.append(rejected_lines(tagged, line_col), lake.rejects)
+    return {k: int(v or 0) for k, v in observation.get.items()}
 
 
 def ingest_messages_batch(spark: SparkSession, messages: DataFrame, lake: T.Lake) -> None:
