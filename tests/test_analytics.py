@@ -195,3 +195,27 @@ def test_symbol_repair(spark, odd):
     got = {r["raw_symbol"]: r["repaired_symbol"] for r in batch.symbol_repair_candidates(spark, odd).collect()}
     assert all(v in ("RELIANCE", "INFY", "TCS", "WIPRO", "HDFC") for v in got.values())
     assert all(k != v for k, v in got.items())
+
+
+def test_garch_forecast_is_stationary_and_positive(spark, sf001):
+    rows = analytics.garch_volatility_forecast(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r["alpha"] >= 0 and r["beta"] >= 0 and r["alpha"] + r["beta"] < 1
+        assert r["forecast_vol"] is not None and r["forecast_vol"] >= 0
+        assert r["forecast_vol_annual"] == pytest.approx(r["forecast_vol"] * math.sqrt(252))
+
+
+def test_anomaly_score_flags_bad_print(spark):
+    from tickforge.operators.stats import anomaly_scores
+
+    import datetime as dt
+
+    base = dt.datetime(2025, 3, 3, 5, 0)
+    # Made-up ticks for the test: steady prices and sizes, then one bad print.
+    rows = [(i, "TCS", base + dt.timedelta(seconds=i), 100.0 + (i % 5) * 0.1, 100 + i % 7) for i in range(200)]
+    rows.append((999, "TCS", base + dt.timedelta(seconds=500), 180.0, 100))
+    df = spark.createDataFrame(rows, "message_id bigint, symbol string, timestamp timestamp, price double, volume bigint")
+    scored = anomaly_scores(df).orderBy(F.desc("score")).collect()
+    assert scored[0]["message_id"] == 999 and scored[0]["price_z"] > 10
+    assert len(scored) == 201

@@ -520,3 +520,48 @@ def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 def sampled_ticks(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Bernoulli sample: each silver row kept independently with ``fraction``."""
     return silver_ticks(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+
+
+# ------------------------------------------------------- further reports
+def daily_bars_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars per (date, symbol, exchange) from silver, to compare venues day by day."""
+    ticks = silver_ticks(spark, data_dir)
+    bars = B.ohlc(ticks, [B.trade_date().alias("date"), F.col("symbol"), F.col("exchange")], ticks_name="ticks")
+    return bars.select(
+        "date", "symbol", "exchange", "open_price", "high_price", "low_price", "close_price", "total_volume", "ticks"
+    )
+
+
+def silver_load_delay(spark: SparkSession, data_dir: str, gap: str = "1 hour") -> DataFrame:
+    """Per trading date and load: rows loaded and how long after the trading day the load ran.
+
+    A load is a session of ``processed_at`` values with no pause longer than
+    ``gap`` (rows of one load are stamped one by one).  A trading date with
+    several loads was loaded more than once, which inflates volumes in the
+    daily summary unless reload copies are removed.
+    """
+    s = silver_ticks(spark, data_dir).where(F.col("timestamp").isNotNull())
+    per_load = s.groupBy(B.trade_date().alias("date"), F.session_window("processed_at", gap).alias("load")).agg(
+        F.count(F.lit(1)).alias("rows"), F.min("processed_at").alias("load_start"), F.max("processed_at").alias("load_end")
+    )
+    day_end = F.unix_micros(F.date_add("date", 1).cast("timestamp"))
+    loads_per_day = F.count(F.lit(1)).over(Window.partitionBy("date"))
+    return per_load.select(
+        "date",
+        "load_start",
+        "load_end",
+        "rows",
+        ((F.unix_micros("load_start") - day_end) / F.lit(3_600_000_000.0)).alias("delay_hours"),
+        loads_per_day.alias("loads_of_date"),
+    )
+
+
+def promote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze rows the cleansing rules keep out of silver, with the first rule they fail."""
+    bronze = bronze_ticks(spark, data_dir)
+    tagged = bronze.select("*", Q.promote_reason().alias("reason"))
+    return tagged.where(F.col("reason").isNotNull()).select(
+        F.lit("promote").alias("stage"),
+        "reason",
+        F.to_json(F.struct(*bronze.columns), {"ignoreNullFields": "false"}).alias("payload"),
+    )
