@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns what DuckDB computes from the same tables."""
+"""Each query with a SQL equivalent returns what DuckDB computes from the same tables."""
 
 from pathlib import Path
 
@@ -17,7 +17,7 @@ def _query(name):
 
 @pytest.mark.parametrize("name", NAMES)
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_matches_reference_sql(spark, data_root, name, which):
+def test_matches_sql_equivalent(spark, data_root, name, which):
     data_dir = f"{data_root}/{which}"
     df = _query(name)(spark, data_dir)
     cols = df.columns

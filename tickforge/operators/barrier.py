@@ -2,8 +2,8 @@
 
 Catalyst pushes a filter below the projection that defines its columns by
 substituting their expressions, so ``where(reason IS NULL)`` over a tagged
-frame would re-evaluate the whole decode inside the filter (once per
-reference).  Passing the tagged row through ``explode(array(struct(...)))``
+frame would re-evaluate the whole decode inside the filter, once for every
+use of a tagged column.  Passing the tagged row through ``explode(array(struct(...)))``
 makes the columns generator output: filters stay above it and read the
 computed values.
 """
