@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute-force versions on the tables."""
+"""Queries without a SQL equivalent, checked against brute-force versions on the tables."""
 
 import math
 
