@@ -54,16 +54,16 @@ def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Final minute bars; the replay is closed with the end marker so the last windows emit."""
+    """Final minute bars of a bounded replay.
+
+    The end marker is written before the run: its file is newer than the
+    feed's, so it is read with or after the last data, and the watermark it
+    sets closes every remaining window in the run's final step.
+    """
     root = run_folder(spark, "stream-minute-bars")
     control = f"{root}/control"
-
-    def start():
-        return J.minute_bars(_feed(spark, data_dir, control), f"{root}/out", f"{root}/_checkpoint")
-
-    J.run_to_end(start)
     close_stream(spark, control)
-    J.run_to_end(start)
+    J.run_to_end(lambda: J.minute_bars(_feed(spark, data_dir, control), f"{root}/out", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/out").select(
         "symbol", "window_start", "window_end", "open_price", "high_price", "low_price", "close_price", "volume", "ticks"
     )
