@@ -219,3 +219,22 @@ def test_anomaly_score_flags_bad_print(spark):
     scored = anomaly_scores(df).orderBy(F.desc("score")).collect()
     assert scored[0]["message_id"] == 999 and scored[0]["price_z"] > 10
     assert len(scored) == 201
+
+
+def test_symbol_repair_matches_python(spark, sf001):
+    import re
+    import unicodedata
+
+    from tickforge.operators.csv_lines import tag_price_lines
+
+    edge = re.compile(r"^\s+|\s+$")
+    rejected = tag_price_lines(batch.price_lines(spark, sf001)).where(F.col("reason") == "unknown_symbol")
+    want = {}
+    for r in rejected.select("line").collect():
+        raw = edge.sub("", r["line"].split(",")[1])
+        rep = raw[1:-1] if len(raw) >= 2 and raw.startswith('"') and raw.endswith('"') else raw
+        rep = edge.sub("", unicodedata.normalize("NFKC", rep)).upper()
+        if rep in ("RELIANCE", "INFY", "TCS", "WIPRO", "HDFC"):
+            want[raw] = want.get(raw, 0) + 1
+    got = {r["raw_symbol"]: r["lines"] for r in batch.symbol_repair_candidates(spark, sf001).collect()}
+    assert got == want

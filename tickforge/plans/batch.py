@@ -342,10 +342,10 @@ def stale_gold_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ------------------------------------------------------------- encoding
-def encode_tick_messages(
+def tick_payloads(
     spark: SparkSession, data_dir: str, exchange: str = "NSE", data_source: str = "market-api-simulator"
 ) -> DataFrame:
-    """Silver ticks rendered as feed payload text for replay into the stream."""
+    """Silver ticks rendered as feed payload text (``value``), one per usable-for-replay row."""
     from tickforge.functions.encode import tick_message
     from tickforge.functions.text import finite
 
@@ -363,6 +363,16 @@ def encode_tick_messages(
     )
 
 
+def encode_tick_messages(
+    spark: SparkSession, data_dir: str, exchange: str = "NSE", data_source: str = "market-api-simulator"
+) -> DataFrame:
+    """Render silver ticks as feed payloads and write them as UTF-8 text files, one
+    payload per line, for replay into the stream; returns what was written."""
+    out = f"{run_folder(spark, 'encoded-messages')}/payloads"
+    tick_payloads(spark, data_dir, exchange, data_source).write.text(out)
+    return spark.read.text(out)
+
+
 # --------------------------------------------------------- de-duplication
 def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return FD.redelivered_messages(tick_messages(spark, data_dir))
