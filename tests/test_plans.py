@@ -41,3 +41,41 @@ def test_day_filter_reaches_scan(spark, sf001):
     formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     pushed = [line for line in formatted.split("\n") if line.startswith("PushedFilters")][0]
     assert "GreaterThanOrEqual(timestamp," in pushed and "LessThan(timestamp," in pushed
+
+
+WRITES_OR_ITERATES = {
+    "daily_price_summary",
+    "cleanse_price_lines",
+    "daily_summary_replace_dates",
+    "daily_summary_upsert_keys",
+    "daily_summary_incremental",
+    "csv_to_gold_daily",
+    "promote_bronze_to_silver",
+    "encode_tick_messages",
+    "correlation_groups",
+    "symbol_return_clusters",
+    "volume_forecast_next_day",
+}
+
+
+def _report_queries():
+    import inspect
+
+    from tickforge.plans import analytics
+
+    inputs = {"silver_ticks", "tick_messages", "price_lines", "prior_gold", "silver_bars", "feed_bars", "bronze_ticks", "tick_payloads"}
+    for mod in (batch, analytics):
+        for name, fn in inspect.getmembers(mod, inspect.isfunction):
+            if fn.__module__ == mod.__name__ and not name.startswith("_") and name not in inputs | WRITES_OR_ITERATES:
+                yield name, fn
+
+
+def test_no_sort_aggregates_or_pair_joins(spark, sf001):
+    bad = {}
+    for name, fn in _report_queries():
+        df = fn(spark, sf001)
+        plan = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+        found = [k for k in ("SortAggregate", "CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython") if k in plan]
+        if found:
+            bad[name] = found
+    assert bad == {}

@@ -56,7 +56,7 @@ def publisher_retries(messages: DataFrame) -> DataFrame:
     payloads = (
         messages.select("payload", F.sha2("payload", 256).alias("digest"))
         .join(retried.select("digest"), "digest", "left_semi")
-        .dropDuplicates(["digest"])
+        .distinct()
     )
     return retried.join(payloads, "digest").select(
         "payload", "message_ids", "deliveries", "first_publish", "last_publish"
@@ -139,11 +139,9 @@ def resent_files(lines: DataFrame) -> DataFrame:
         .agg(F.sum(F.col("text").eqNullSafe(F.col("orig_text")).cast("int")).alias("same"))
         .where(F.col("same") == F.col("lines"))
     )
-    # A file may match a fingerprint group whose smallest name is itself a copy;
-    # the smallest verified original is the answer.
-    return matched.groupBy("source_file").agg(
-        F.min("original").alias("original"), F.first("lines").alias("lines")
-    ).select("source_file", "original", F.col("lines").cast("bigint").alias("lines"))
+    # Each file has one candidate (the smallest name sharing its fingerprint), and
+    # the line-by-line check removes any candidate whose content differs.
+    return matched.select("source_file", "original", F.col("lines").cast("bigint").alias("lines"))
 
 
 def schema_profile(decoded_objects: DataFrame) -> DataFrame:
@@ -171,7 +169,8 @@ def schema_profile(decoded_objects: DataFrame) -> DataFrame:
 
 def parsed_objects(messages: DataFrame) -> DataFrame:
     """Payloads that parse to a JSON object, one per message id, as VARIANT ``_v``."""
-    unique = messages.dropDuplicates(["message_id"]) if "message_id" in messages.columns else messages
+    # Copies of an id carry identical bytes, so distinct (id, payload) is one row per id.
+    unique = messages.select("message_id", "payload").distinct()
     parsed = unique.select(
         "message_id", F.explode(F.array(P.parse_object(P.payload_text(F.col("payload"))))).alias("_v")
     )

@@ -81,20 +81,24 @@ def rejected_messages(tagged: DataFrame, payload_col: str = "payload") -> DataFr
 def unique_deliveries(messages: DataFrame) -> DataFrame:
     """One delivery per message id.
 
-    All deliveries of an id are byte-identical copies, so keeping any one is
-    deterministic.  The shuffle is on the id, which is evenly spread.
+    All deliveries of an id are byte-identical copies (same id, time and
+    payload), so a plain ``distinct`` keeps exactly one per id.  Unlike
+    ``dropDuplicates(["message_id"])``, which keeps ``first()`` of the other
+    columns and therefore sorts, ``distinct`` is a hash aggregate with map-side
+    partial de-duplication.
     """
-    return messages.dropDuplicates(["message_id"])
+    return messages.distinct()
 
 
 def decoded_feed(messages: DataFrame) -> DataFrame:
     """Accepted, de-duplicated feed messages with their id and publish time.
 
     Payloads are decoded before the de-duplication shuffle so only the small
-    typed columns cross the network, not the raw payload bytes.
+    typed columns cross the network, not the raw payload bytes.  Copies of an
+    id decode to identical rows, so ``distinct`` leaves one row per id.
     """
     tagged = tag_messages(messages.select("message_id", "publish_time", "payload"))
     accepted = tagged.where(F.col("reason").isNull()).select(
         "message_id", "publish_time", *BRONZE_SELECT
     )
-    return accepted.dropDuplicates(["message_id"])
+    return accepted.distinct()

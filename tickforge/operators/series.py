@@ -142,16 +142,19 @@ def up_day_streaks(bars: DataFrame) -> DataFrame:
         .groupBy("symbol", "run")
         .agg(F.count(F.lit(1)).alias("len"), F.min("date").alias("start"), F.max("date").alias("end"))
     )
+    # Longest first, then earliest start: one numeric key keeps max_by a hash aggregate.
+    rank_key = F.col("len").cast("bigint") * F.lit(10_000_000) - F.datediff("start", F.lit("1970-01-01"))
     best = streaks.groupBy("symbol").agg(
-        F.max_by(F.struct("start", "end"), F.struct("len", -F.datediff("start", F.lit("1970-01-01")))).alias("s"),
+        F.max_by("start", rank_key).alias("start"),
+        F.max_by("end", rank_key).alias("end"),
         F.max("len").alias("longest"),
     )
     symbols = bars.where(F.col("symbol").isNotNull()).select("symbol").distinct()
     return symbols.join(best, "symbol", "left").select(
         "symbol",
         F.coalesce(F.col("longest"), F.lit(0)).cast("int").alias("longest_streak"),
-        F.col("s.start").alias("streak_start"),
-        F.col("s.end").alias("streak_end"),
+        F.col("start").alias("streak_start"),
+        F.col("end").alias("streak_end"),
     )
 
 
