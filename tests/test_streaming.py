@@ -13,7 +13,7 @@ from tickforge.operators.messages import decoded_feed, tag_messages
 from tickforge.schemas import TICK_MESSAGES
 from tickforge.session import run_folder
 from tickforge.streaming import jobs as J
-from tickforge.streaming.snapshots import read_snapshot
+from tickforge.streaming.snapshots import read_keyed
 from tickforge.streaming.sources import close_stream, message_stream
 
 T0 = dt.datetime(2025, 3, 3, 9, 0, tzinfo=dt.timezone.utc)
@@ -34,12 +34,16 @@ def _messages():
         price = 100.0 + (7.0 if i % 9 == 0 else 0.0) + i * 0.1
         rows.append((mid, ts + dt.timedelta(seconds=1), _payload(ts, sym, price, i)))
         mid += 1
-    rows.append((5, T0 + dt.timedelta(seconds=81), _payload(T0 + dt.timedelta(seconds=80), "TCS", 100.8, 4)))
+    # A broker redelivery: an exact copy of message 5, arriving again later.
+    rows.append(next(r for r in rows if r[0] == 5))
     late_ts = T0 + dt.timedelta(seconds=30)
     rows.append((900, T0 + dt.timedelta(minutes=13, seconds=20), _payload(late_ts, "TCS", 150.0, 9)))
     rows.append((901, T0 + dt.timedelta(minutes=13, seconds=21), b'{"symbol": "TCS"'))
     rows.append((902, T0 + dt.timedelta(minutes=13, seconds=22), b'{"symbol": "TCS", "price": null}'))
     rows.sort(key=lambda r: r[1])
+    # Move the redelivered copy to the end of the arrival order.
+    copy = rows.pop(next(i for i, r in enumerate(rows) if r[0] == 5))
+    rows.append(copy)
     return rows
 
 
@@ -114,18 +118,18 @@ def test_keyed_tables(spark, feed_dir):
         F.max_by("price", last_key(F.col("timestamp"), F.col("price"))).alias("last_price"),
         F.count(F.lit(1)).alias("messages"),
     )
-    got = read_snapshot(spark, f"{root}/lp")
+    got = read_keyed(spark, f"{root}/lp")
     assert diff(_rows(got), _rows(want), want.columns) is None
 
     _run(spark, feed_dir, lambda s: J.running_volume(s, f"{root}/rv", f"{root}/ck2"))
     want = used.groupBy(F.to_date("timestamp").alias("date"), "symbol").agg(
         F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("ticks"), F.max("publish_time").alias("last_publish")
     )
-    got = read_snapshot(spark, f"{root}/rv")
+    got = read_keyed(spark, f"{root}/rv")
     assert diff(_rows(got), _rows(want), want.columns) is None
 
     _run(spark, feed_dir, lambda s: J.reject_counts(s, f"{root}/rc", f"{root}/ck3"))
-    got = {r["reason"]: r["deliveries"] for r in read_snapshot(spark, f"{root}/rc").collect()}
+    got = {r["reason"]: r["deliveries"] for r in read_keyed(spark, f"{root}/rc").collect()}
     assert got == {"bad_json": 1, "bad_price": 1}
 
 
@@ -139,7 +143,7 @@ def test_alerts_judge_late_messages_in_event_order(spark, feed_dir):
         .withColumn("change", F.col("price") / F.col("prev_price") - 1)
         .where("prev_price is not null and abs(change) > 0.05")
     )
-    got = read_snapshot(spark, f"{root}/a")
+    got = read_keyed(spark, f"{root}/a").select(*want.columns)
     assert diff(_rows(got), _rows(want), want.columns) is None
     assert 900 in {r["message_id"] for r in want.collect()}
 

@@ -60,6 +60,16 @@ def time_price_key(ts: Column, price: Column) -> Column:
     ).cast("decimal(38,0)")
 
 
+_ID_SPAN = 10**20  # every shifted 64-bit id is below this
+
+
+def time_id_key(ts: Column, ident: Column) -> Column:
+    """One DECIMAL(38,0) whose order is the order of (timestamp, 64-bit id)."""
+    micros = F.unix_micros(ts).cast("decimal(38,0)")
+    shifted = ident.cast("decimal(38,0)") + F.lit(Decimal(2**63)).cast("decimal(38,0)")
+    return micros * F.lit(Decimal(_ID_SPAN)).cast("decimal(38,0)") + shifted
+
+
 def first_key(ts: Column, price: Column) -> Column:
     """Key whose minimum marks the open: earliest time, then lowest price."""
     return time_price_key(ts, price)

@@ -148,7 +148,7 @@ def cross_exchange_spread(spark: SparkSession, data_dir: str, tolerance_s: int =
 def price_spike_ticks(spark: SparkSession, data_dir: str, threshold: float = 0.02) -> DataFrame:
     used = silver_ticks(spark, data_dir).where(B.usable() & F.col("symbol").isNotNull())
     t = used.select("timestamp", "symbol", "price", "volume", B.trade_date().alias("date"))
-    p = SQ.previous_price(t, ["symbol", "date"], ["timestamp", "price", "volume"])
+    p = SQ.previous_price(t, ["symbol", "date"])
     change = F.col("price") / F.col("prev_price") - 1
     return p.where(F.col("prev_price").isNotNull() & (F.abs(change) > threshold)).select(
         "timestamp", "symbol", "price", "prev_price", change.alias("change"), "volume"

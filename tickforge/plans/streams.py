@@ -15,7 +15,7 @@ from tickforge.schemas import BRONZE, REJECTS
 from tickforge.session import run_folder, use_utc
 from tickforge.sources.tables import table_path
 from tickforge.streaming import jobs as J
-from tickforge.streaming.snapshots import read_snapshot
+from tickforge.streaming.snapshots import read_keyed
 from tickforge.streaming.sources import close_stream, message_stream
 
 
@@ -78,7 +78,7 @@ def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    snap = read_snapshot(spark, path)
+    snap = read_keyed(spark, path)
     if snap is None:
         return spark.createDataFrame([], ddl)
     cols = [c.strip().split(" ")[0] for c in ddl.split(",")]

@@ -6,8 +6,10 @@ nor loses input:
 
 * append-only outputs use Spark's Parquet file sink (exactly-once through its
   commit log);
-* outputs with two tables or keyed updates use ``foreachBatch`` and write one
-  folder per batch id, which a replayed batch overwrites.
+* outputs with two tables use ``foreachBatch`` and write one folder per batch
+  id, which a replayed batch overwrites;
+* keyed tables take each batch's changed rows and replace rows by key,
+  rewriting only the partitions the batch touches.
 
 De-duplication by message id keeps per-id state only within a watermark on
 the publish time; broker redeliveries arrive within the topic's retention, so
@@ -19,16 +21,17 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.functions.ordering import last_key
+from tickforge.functions.ordering import last_key, time_id_key
+from tickforge.operators.sequences import previous_by_key
 from tickforge.operators import bars as B
 from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_price_lines
 from tickforge.operators.feed import latency_seconds
 from tickforge.operators.messages import BRONZE_SELECT, tag_messages
-from tickforge.streaming.snapshots import upsert_snapshot
+from tickforge.streaming.snapshots import upsert
 from tickforge.streaming.sources import not_marker
 
 RETENTION = "7 days"  # how long the broker may redeliver a message
@@ -208,12 +211,17 @@ def late_ticks(
 
 
 def _keyed_table(
-    updates: DataFrame, path: str, keys: list[str], checkpoint: str, available_now: bool
+    updates: DataFrame,
+    path: str,
+    keys: list[str],
+    checkpoint: str,
+    available_now: bool,
+    partition_by: str | None = None,
 ) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
         if batch.isEmpty():
             return
-        upsert_snapshot(batch, batch_id, path, keys)
+        upsert(batch, path, keys, partition_by=partition_by)
 
     w = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(w, available_now, None)
@@ -246,7 +254,7 @@ def daily_bars(
             "ticks",
         )
     )
-    return _keyed_table(bars, table_path, ["date", "symbol"], checkpoint, available_now)
+    return _keyed_table(bars, table_path, ["date", "symbol"], checkpoint, available_now, partition_by="date")
 
 
 def latest_price(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -269,7 +277,7 @@ def running_volume(stream: DataFrame, table_path: str, checkpoint: str, availabl
         F.count(F.lit(1)).alias("ticks"),
         F.max("publish_time").alias("last_publish"),
     )
-    return _keyed_table(agg, table_path, ["date", "symbol"], checkpoint, available_now)
+    return _keyed_table(agg, table_path, ["date", "symbol"], checkpoint, available_now, partition_by="date")
 
 
 def reject_counts(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -286,43 +294,64 @@ def price_alerts(
     alerts_path: str,
     checkpoint: str,
     threshold: float = 0.05,
+    lookback_days: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Alerts on moves above ``threshold`` from each symbol's previous message in event time.
 
-    Each batch appends its used messages to a history folder, then re-judges,
-    for each symbol in the batch, the messages from the batch's earliest event
-    time onward (a late message changes its own alert and its successor's).
-    The alert table is a keyed snapshot updated with those judgements.
+    Each batch appends its used messages to a history table partitioned by
+    event date, then re-judges, for each symbol in the batch, the messages from
+    the batch's earliest event time onward (a late message changes its own
+    alert and its successor's).  History reads are bounded: the re-judged range
+    plus ``lookback_days`` to find each symbol's preceding message; only
+    symbols without one there trigger a read of older dates.  The previous
+    message is found per (symbol, minute) with a carried value across minutes,
+    so a busy symbol is spread over many tasks.  Judgements replace the alert
+    rows of their messages, so a replayed batch rewrites the same rows.
     """
     used = dedup_by_id(used_messages(stream)).where(not_marker() & F.col("symbol").isNotNull())
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.select("message_id", "symbol", "timestamp", "price")
-        rows.write.mode("overwrite").parquet(_per_batch_folder(history_path, batch_id))
+        rows = batch.select("message_id", "symbol", "timestamp", "price", F.to_date("timestamp").alias("date"))
         if rows.isEmpty():
             return
+        rows.write.mode("overwrite").partitionBy("date").parquet(_per_batch_folder(history_path, batch_id))
         history = spark.read.parquet(history_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
         lows = rows.groupBy("symbol").agg(F.min("timestamp").alias("lo"))
-        hist = history.join(lows, "symbol")
-        # The last message before each symbol's re-judged range supplies the first previous price.
-        before = hist.where(F.col("timestamp") < F.col("lo"))
-        anchor = before.groupBy("symbol").agg(
-            F.max_by(F.struct("timestamp", "message_id", "price"), F.struct("timestamp", "message_id")).alias("a")
-        ).select("symbol", F.col("a.timestamp").alias("timestamp"), F.col("a.message_id").alias("message_id"),
-                 F.col("a.price").alias("price"), F.lit(True).alias("_anchor"))
-        scope = hist.where(F.col("timestamp") >= F.col("lo")).select(
-            "symbol", "timestamp", "message_id", "price", F.lit(False).alias("_anchor")
-        )
-        w = Window.partitionBy("symbol").orderBy("timestamp", "message_id")
-        judged = anchor.unionByName(scope).select("*", F.lag("price").over(w).alias("prev_price")).where(~F.col("_anchor"))
+        # One scalar: the earliest event date any symbol is re-judged from.
+        first_day = lows.agg(F.min(F.to_date("lo"))).first()[0]
+        horizon = first_day - dt.timedelta(days=lookback_days)
+        recent = history.where(F.col("date") >= F.lit(horizon)).join(lows, "symbol")
+        key = time_id_key(F.col("timestamp"), F.col("message_id"))
+
+        def anchors_of(df: DataFrame) -> DataFrame:
+            return df.where(F.col("timestamp") < F.col("lo")).groupBy("symbol").agg(
+                *[F.max_by(c, key).alias(c) for c in ("message_id", "timestamp", "price")]
+            )
+
+        anchors = anchors_of(recent).checkpoint(eager=True)
+        missing = lows.join(anchors, "symbol", "left_anti")
+        if not missing.isEmpty():
+            older = history.where(F.col("date") < F.lit(horizon)).join(missing, "symbol")
+            anchors = anchors.unionByName(anchors_of(older))
+        scope = recent.where(F.col("timestamp") >= F.col("lo")).select("message_id", "symbol", "timestamp", "price")
+        both = scope.withColumn("_judge", F.lit(True)).unionByName(anchors.withColumn("_judge", F.lit(False)))
+        judged = previous_by_key(
+            both, ["symbol"], time_id_key(F.col("timestamp"), F.col("message_id")), "price", out="prev_price"
+        ).where("_judge")
         change = F.col("price") / F.col("prev_price") - 1
         verdict = judged.select(
-            "message_id", "symbol", "timestamp", "price", "prev_price", change.alias("change"),
-            (F.col("prev_price").isNotNull() & (F.abs(change) > threshold)).alias("alert"),
-        ).checkpoint(eager=True)
-        upsert_snapshot(verdict, batch_id, alerts_path, ["message_id"], keep="alert")
+            "message_id",
+            "symbol",
+            "timestamp",
+            "price",
+            "prev_price",
+            change.alias("change"),
+            F.to_date("timestamp").alias("date"),
+            F.coalesce(F.col("prev_price").isNotNull() & (F.abs(change) > threshold), F.lit(False)).alias("alert"),
+        )
+        upsert(verdict, alerts_path, ["message_id"], partition_by="date", keep="alert")
 
     w = used.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(w, available_now, None)

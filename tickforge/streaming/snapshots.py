@@ -1,9 +1,15 @@
-"""Keyed tables kept current by a stream: one immutable version per micro-batch.
-
-``foreachBatch`` merges the batch's updated rows into the previous version
-and writes the result as version ``batch_id``.  A replayed batch (after a
-failure) rebuilds the same version from the version before it, so each
-batch is applied exactly once.  Readers take the highest version.
+"""Keyed Parquet tables kept current by a stream.
+
+``foreachBatch`` hands each micro-batch's changed rows to ``upsert``: rows of
+the table with the same key are replaced, new keys are added.  Only the
+partitions the batch touches are rewritten (dynamic partition overwrite), so
+a batch costs the size of its partitions, not of the table.  The merged
+partitions are checkpointed to the shared folder first, because the
+overwrite replaces the files the merge reads.
+
+Replacing by key is idempotent: a batch replayed after a failure writes the
+same rows again.  Streaming aggregates in update mode emit full current
+values, so the table always holds each key's latest aggregate.
 """
 
 from __future__ import annotations
@@ -13,51 +19,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-VERSION = "version"
-
 
-def _versions(spark: SparkSession, path: str) -> DataFrame | None:
+def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
+    """The table, or None before its first write."""
     try:
         return spark.read.parquet(path)
-    except Exception:  # no version written yet
-        return None
-
-
-def read_snapshot(spark: SparkSession, path: str, before: int | None = None) -> DataFrame | None:
-    """The latest version (or the latest one below ``before``), without the version column."""
-    allv = _versions(spark, path)
-    if allv is None:
-        return None
-    if before is not None:
-        allv = allv.where(F.col(VERSION) < before)
-    # One scalar: the highest version number.
-    latest = allv.agg(F.max(VERSION)).first()[0]
-    if latest is None:
+    except Exception:  # nothing written yet
         return None
-    return allv.where(F.col(VERSION) == latest).drop(VERSION)
 
 
-def upsert_snapshot(
-    updates: DataFrame, batch_id: int, path: str, keys: Sequence[str], keep: str | None = None
+def upsert(
+    updates: DataFrame,
+    path: str,
+    keys: Sequence[str],
+    partition_by: str | None = None,
+    keep: str | None = None,
 ) -> None:
-    """Write version ``batch_id``: the previous version with ``updates`` replacing rows by key.
+    """Replace rows by ``keys`` with ``updates``; rewrite only touched ``partition_by`` values.
 
-    With ``keep`` (a boolean column of ``updates``), updated keys whose new row
-    fails it are deleted instead, and the column is not stored.
+    With ``keep`` (a boolean column of ``updates``), an updated key whose new
+    row fails it is deleted instead, and the column is not stored.
     """
     spark = updates.sparkSession
     keys = list(keys)
-    prev = read_snapshot(spark, path, before=batch_id)
-    merged = updates
-    if prev is not None:
+    fresh = updates.where(F.col(keep)).drop(keep) if keep else updates
+    current = read_keyed(spark, path)
+    if current is None:
+        merged = fresh
+    else:
+        scope = current
+        if partition_by:
+            scope = current.join(updates.select(partition_by).distinct(), partition_by, "left_semi")
         cond = None
         for k in keys:
-            c = prev[k].eqNullSafe(updates[k])
+            c = scope[k].eqNullSafe(updates[k])
             cond = c if cond is None else cond & c
-        kept = prev.join(updates.select(*keys), cond, "left_anti")
-        fresh = updates.where(F.col(keep)).drop(keep) if keep else updates
-        merged = kept.unionByName(fresh.select(*prev.columns))
-    elif keep:
-        merged = updates.where(F.col(keep)).drop(keep)
-    # Each version is its own folder; overwriting it makes a replayed batch idempotent.
-    merged.write.mode("overwrite").parquet(f"{path.rstrip('/')}/{VERSION}={batch_id}")
+        kept = scope.join(updates.select(*keys), cond, "left_anti")
+        merged = kept.unionByName(fresh.select(*current.columns)).checkpoint(eager=True)
+    writer = merged.write.mode("overwrite")
+    if partition_by:
+        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(partition_by)
+    writer.parquet(path)
