@@ -94,7 +94,7 @@ def test_promote_keeps_rule_order(spark, lake):
 def test_register_layers_with_comments(spark, lake):
     names = T.register_layers(spark, lake, "tickforge_test")
     assert len(names) == 4
-    cols = {c.name: c.description for c in spark.catalog.listColumns("stock_prices_cleaned", "tickforge_test")}
+    cols = {c.name: c.description for c in spark.catalog.listColumns("tickforge_test.stock_prices_cleaned")}
     assert cols["processed_at"].startswith("When the row was loaded")
     assert spark.table("tickforge_test.stock_prices_cleaned").count() == 0
     for n in names:

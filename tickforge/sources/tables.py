@@ -146,12 +146,13 @@ def replace_gold_dates(spark: SparkSession, bars: DataFrame, lake: Lake) -> None
     Uses dynamic partition overwrite, so a rerun with the same bars leaves the
     table unchanged.  The input must hold every bar of each date it touches.
     """
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        bars.select(*GOLD_COLUMNS).write.mode("overwrite").partitionBy("date").parquet(lake.gold)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+    (
+        bars.select(*GOLD_COLUMNS)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("date")
+        .parquet(lake.gold)
+    )
 
 
 def clear_gold_date(spark: SparkSession, lake: Lake, day: str) -> None:
