@@ -15,11 +15,16 @@ from pyspark.sql import functions as F
 
 from tickforge.functions.ordering import first_key, last_key
 from tickforge.functions.text import finite
+from tickforge.operators import rules as R
 from tickforge.schemas import GOLD_COLUMNS
 
 
 def usable(ts: str = "timestamp", price: str = "price", volume: str = "volume") -> Column:
-    """Rows a bar may use: a time, a finite positive price, a non-negative volume."""
+    """Rows a bar may use: a time, a finite positive price, a non-negative volume.
+
+    The same rules as ``bar_input_reason``, written as one conjunction so that
+    the scan can take the null and range parts as pushed-down filters.
+    """
     p = F.col(price)
     v = F.col(volume)
     return F.col(ts).isNotNull() & finite(p) & (p > 0) & v.isNotNull() & (v >= 0)
@@ -99,10 +104,12 @@ def roll_up_bars(bars: DataFrame, period: Column, period_name: str) -> DataFrame
 def bar_input_reason() -> Column:
     """Why the daily summary ignores a silver row (NULL when it is used)."""
     p, v = F.col("price"), F.col("volume")
-    return (
-        F.when(F.col("timestamp").isNull(), F.lit("missing_timestamp"))
-        .when(~finite(p), F.lit("bad_price"))
-        .when(p <= 0, F.lit("non_positive_price"))
-        .when(v.isNull(), F.lit("bad_volume"))
-        .when(v < 0, F.lit("negative_volume"))
+    return R.first_failure(
+        [
+            (R.has_timestamp(F.col("timestamp")), "missing_timestamp"),
+            (R.price_is_number(p), "bad_price"),
+            (R.price_positive(p), "non_positive_price"),
+            (R.volume_is_integer(v), "bad_volume"),
+            (R.volume_non_negative(v), "negative_volume"),
+        ]
     )

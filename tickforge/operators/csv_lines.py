@@ -20,6 +20,7 @@ from tickforge.functions.text import (
     parse_volume_text,
     unicode_trim,
 )
+from tickforge.operators import rules as R
 from tickforge.operators.barrier import materialize
 from tickforge.schemas import CSV_HEADER_PREFIX, EXCHANGES, TICK_FIELDS, TRACKED_SYMBOLS
 
@@ -54,15 +55,18 @@ def csv_reason(
     symbols: Sequence[str] = TRACKED_SYMBOLS, exchanges: Sequence[str] = EXCHANGES
 ) -> Column:
     """First failing rule of a typed line, or NULL when the line is accepted."""
-    return (
-        F.when(F.col("_n_fields") < 6, F.lit("too_few_fields"))
-        .when(F.col("_price").isNull(), F.lit("bad_price"))
-        .when(F.col("_volume").isNull(), F.lit("bad_volume"))
-        .when(~F.col("_t_symbol").isin(*symbols), F.lit("unknown_symbol"))
-        .when(F.col("_price") <= 0, F.lit("non_positive_price"))
-        .when(F.col("_volume") < 0, F.lit("negative_volume"))
-        .when(~F.col("_t_exchange").isin(*exchanges), F.lit("unknown_exchange"))
-        .when(F.col("_ts").isNull(), F.lit("bad_timestamp"))
+    price, volume = F.col("_price"), F.col("_volume")
+    return R.first_failure(
+        [
+            (F.col("_n_fields") >= 6, "too_few_fields"),
+            (R.price_is_number(price), "bad_price"),
+            (R.volume_is_integer(volume), "bad_volume"),
+            (R.allow_symbols(F.col("_t_symbol"), symbols), "unknown_symbol"),
+            (R.price_positive(price), "non_positive_price"),
+            (R.volume_non_negative(volume), "negative_volume"),
+            (R.allow_exchanges(F.col("_t_exchange"), exchanges), "unknown_exchange"),
+            (R.timestamp_is_iso(F.col("_ts")), "bad_timestamp"),
+        ]
     )
 
 

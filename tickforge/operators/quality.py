@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickforge.functions.text import finite
+from tickforge.operators import rules as R
 from tickforge.operators.bars import bar_input_reason
 from tickforge.schemas import BRONZE_COLUMNS, EXCHANGES, GOLD_COLUMNS, TRACKED_SYMBOLS
 
@@ -38,16 +39,14 @@ def promote_reason(
     symbols: Sequence[str] = TRACKED_SYMBOLS, exchanges: Sequence[str] = EXCHANGES
 ) -> Column:
     """First cleansing rule a bronze row fails on its way to silver (NULL = promoted)."""
-    missing = None
-    for c in BRONZE_COLUMNS:
-        m = F.col(c).isNull()
-        missing = m if missing is None else missing | m
-    return (
-        F.when(missing, F.lit("missing_field"))
-        .when(~F.col("symbol").isin(*symbols), F.lit("unknown_symbol"))
-        .when(F.col("price") <= 0, F.lit("non_positive_price"))
-        .when(F.col("volume") < 0, F.lit("negative_volume"))
-        .when(~F.col("exchange").isin(*exchanges), F.lit("unknown_exchange"))
+    return R.first_failure(
+        [
+            (R.require_fields(BRONZE_COLUMNS), "missing_field"),
+            (R.allow_symbols(F.col("symbol"), symbols), "unknown_symbol"),
+            (R.price_positive(F.col("price")), "non_positive_price"),
+            (R.volume_non_negative(F.col("volume")), "negative_volume"),
+            (R.allow_exchanges(F.col("exchange"), exchanges), "unknown_exchange"),
+        ]
     )
 
 
