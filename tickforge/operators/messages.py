@@ -9,56 +9,70 @@ parse into every predicate that is pushed below it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions import payload as P
-from tickforge.functions.text import finite
+from tickforge.operators import rules as R
 from tickforge.operators.barrier import materialize
 
 
-def tag_messages(df: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Add ``reason`` and the bronze columns to each delivery; other columns stay."""
-    own = list(df.columns)
+def decode_json(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``_text`` (the payload as UTF-8 text, NULL if invalid) and ``_v`` (its JSON
+    as VARIANT, NULL if malformed), parsing each payload once."""
     text = df.select("*", P.payload_text(F.col(payload_col)).alias("_text"))
-    parsed = text.select("*", F.explode(F.array(P.parse_object(F.col("_text")))).alias("_v"))
+    return text.select("*", F.explode(F.array(P.parse_object(F.col("_text")))).alias("_v"))
+
+
+def require_keys(symbol: Column, price: Column) -> Column:
+    """Both keys are present; a JSON null value still counts as present."""
+    return symbol.isNotNull() & price.isNotNull()
+
+
+def project_ticks(decoded: DataFrame, own: list[str]) -> DataFrame:
+    """The six tick fields as typed columns, beside the raw field variants."""
     v = F.col("_v")
-    fields = parsed.select(
+    fields = decoded.select(
         *own,
         P.is_object(v, F.col("_text")).alias("_obj"),
-        P.field(v, "timestamp").alias("_jt"),
-        P.field(v, "symbol").alias("_js"),
-        P.field(v, "price").alias("_jp"),
-        P.field(v, "volume").alias("_jv"),
-        P.field(v, "exchange").alias("_je"),
-        P.field(v, "data_source").alias("_jd"),
+        *[P.field(v, k).alias(f"_j_{k}") for k in BRONZE_SELECT],
     )
-    jt, js, jp, jv = F.col("_jt"), F.col("_js"), F.col("_jp"), F.col("_jv")
-    typed = fields.select(
+    jv = F.col("_j_volume")
+    return fields.select(
         "*",
-        P.price_value(jp).alias("_price"),
+        P.timestamp_value(F.col("_j_timestamp")).alias("_ts"),
+        P.price_value(F.col("_j_price")).alias("_price"),
         F.when(jv.isNull(), F.lit(0).cast("bigint")).otherwise(P.volume_value(jv)).alias("_volume"),
-        P.timestamp_value(jt).alias("_ts"),
     )
-    reason = (
-        F.when(~F.col("_obj"), F.lit("bad_json"))
-        .when(js.isNull() | jp.isNull(), F.lit("missing_key"))
-        .when(~finite(F.col("_price")), F.lit("bad_price"))
-        .when(F.col("_volume").isNull(), F.lit("bad_volume"))
-        .when(
-            jt.isNotNull() & ~P.is_json_null(jt) & F.col("_ts").isNull(), F.lit("bad_timestamp")
+
+
+def tag_messages(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Add ``reason`` and the bronze columns to each delivery; other columns stay."""
+    own = list(df.columns)
+    typed = project_ticks(decode_json(df, payload_col), own)
+    jt = F.col("_j_timestamp")
+    timestamp_ok = jt.isNull() | P.is_json_null(jt) | R.timestamp_is_iso(F.col("_ts"))
+    reason = R.first_failure(
+        [
+            (F.col("_obj"), "bad_json"),
+            (require_keys(F.col("_j_symbol"), F.col("_j_price")), "missing_key"),
+            (R.price_is_number(F.col("_price")), "bad_price"),
+            (R.volume_is_integer(F.col("_volume")), "bad_volume"),
+            (timestamp_ok, "bad_timestamp"),
+        ]
+    )
+    return materialize(
+        typed.select(
+            *own,
+            reason.alias("reason"),
+            F.col("_ts").alias("timestamp"),
+            P.text_value(F.col("_j_symbol")).alias("symbol"),
+            F.col("_price").alias("price"),
+            F.col("_volume").alias("volume"),
+            P.text_value(F.col("_j_exchange")).alias("exchange"),
+            P.text_value(F.col("_j_data_source")).alias("data_source"),
         )
     )
-    return materialize(typed.select(
-        *own,
-        reason.alias("reason"),
-        F.col("_ts").alias("timestamp"),
-        P.text_value(js).alias("symbol"),
-        F.col("_price").alias("price"),
-        F.col("_volume").alias("volume"),
-        P.text_value(F.col("_je")).alias("exchange"),
-        P.text_value(F.col("_jd")).alias("data_source"),
-    ))
 
 
 BRONZE_SELECT = ["timestamp", "symbol", "price", "volume", "exchange", "data_source"]
