@@ -39,6 +39,7 @@ def kind(x: Column) -> Column:
 
 
 def is_json_null(x: Column) -> Column:
+    """True for a variant holding JSON null (an absent key is SQL NULL instead)."""
     return F.is_variant_null(x)
 
 

@@ -31,6 +31,7 @@ def usable(ts: str = "timestamp", price: str = "price", volume: str = "volume")
 
 
 def usable_ticks(df: DataFrame) -> DataFrame:
+    """Only the rows a bar may use."""
     return df.where(usable())
 
 

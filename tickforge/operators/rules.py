@@ -50,6 +50,7 @@ def price_is_number(price: Column) -> Column:
 
 
 def price_positive(price: Column) -> Column:
+    """The price is above zero."""
     return price > 0
 
 
@@ -59,6 +60,7 @@ def volume_is_integer(volume: Column) -> Column:
 
 
 def volume_non_negative(volume: Column) -> Column:
+    """The volume is zero or more."""
     return volume >= 0
 
 
@@ -68,4 +70,5 @@ def timestamp_is_iso(ts: Column) -> Column:
 
 
 def has_timestamp(ts: Column) -> Column:
+    """The row has an event time."""
     return ts.isNotNull()

@@ -21,38 +21,47 @@ def _feed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Close return, log return and opening gap of each daily bar against the symbol's previous bar."""
     return S.daily_returns(silver_bars(spark, data_dir))
 
 
 def moving_average_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five- and twenty-bar simple moving averages of each symbol's daily close."""
     return S.moving_averages(silver_bars(spark, data_dir), 5, 20)
 
 
 def rolling_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Twenty-return rolling volatility of daily log returns, plain and annualised (252 days)."""
     return S.rolling_volatility(daily_returns(spark, data_dir), 20, 252)
 
 
 def ewma_close(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recursive exponentially weighted average of each symbol's daily close (span 10)."""
     return S.ewma(silver_bars(spark, data_dir), span=10)
 
 
 def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's largest fall of the daily close from its running peak, with peak and trough dates."""
     return S.max_drawdown(silver_bars(spark, data_dir))
 
 
 def up_day_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's longest run of consecutive rising daily closes and its dates."""
     return S.up_day_streaks(silver_bars(spark, data_dir))
 
 
 def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares line of each symbol's daily close against days since 2025-01-01."""
     return S.trend_slope(silver_bars(spark, data_dir), origin="2025-01-01")
 
 
 def missing_bar_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days inside a symbol's first..last bar range on which it has no bar."""
     return S.missing_bar_days(silver_bars(spark, data_dir))
 
 
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A close for every symbol and trading day from its first bar, carrying the last known close."""
     return S.forward_filled_closes(silver_bars(spark, data_dir))
 
 
@@ -90,6 +99,7 @@ def top_volume_symbols(spark: SparkSession, data_dir: str, top: int = 10) -> Dat
 
 
 def return_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of daily close returns for every pair of symbols sharing dates."""
     return ST.pairwise_return_correlation(daily_returns(spark, data_dir), "close_return")
 
 
@@ -108,29 +118,35 @@ def correlation_groups(spark: SparkSession, data_dir: str, min_days: int = 20, t
 
 
 def symbol_return_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """K-means peer groups of feed symbols by mean return, return volatility and liquidity."""
     feats = ST.return_profile_features(feed_bars(spark, data_dir), min_bars=10)
     return ST.kmeans_fixed_start(feats, "symbol", ["f_mean", "f_std", "f_liq"], k=k)
 
 
 def volume_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-day volume forecasts for the last ten feed dates, learned from earlier bars only."""
     return ST.volume_forecast(feed_bars(spark, data_dir), holdout_dates=10, lags=5)
 
 
 def sigma_clipped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol and day, price statistics after repeatedly removing ticks beyond three standard deviations."""
     used = silver_ticks(spark, data_dir).where(B.usable()).select(B.trade_date().alias("date"), "symbol", "price")
     return ST.sigma_clip_stats(used, ["date", "symbol"], k=3.0)
 
 
 def garch_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GARCH(1,1) next-day volatility per symbol from daily log returns of the silver bars."""
     return ST.garch_forecast(daily_returns(spark, data_dir))
 
 
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Robust z-scores of each feed tick's price (per symbol and day) and size (per symbol and hour)."""
     f = decoded_feed(tick_messages(spark, data_dir)).where(B.usable() & F.col("symbol").isNotNull())
     return ST.anomaly_scores(f)
 
 
 def cross_exchange_spread(spark: SparkSession, data_dir: str, tolerance_s: int = 60) -> DataFrame:
+    """Each NSE tick against the latest BSE tick of its symbol at most 60 seconds earlier."""
     used = silver_ticks(spark, data_dir).where(B.usable() & F.col("symbol").isNotNull())
     nse = used.where(F.col("exchange") == "NSE").select("timestamp", "symbol", F.col("price").alias("nse_price"))
     bse = used.where(F.col("exchange") == "BSE").select("timestamp", "symbol", "price")
@@ -146,6 +162,7 @@ def cross_exchange_spread(spark: SparkSession, data_dir: str, tolerance_s: int =
 
 
 def price_spike_ticks(spark: SparkSession, data_dir: str, threshold: float = 0.02) -> DataFrame:
+    """Ticks moving more than 2% from the previous tick of the same symbol and day."""
     used = silver_ticks(spark, data_dir).where(B.usable() & F.col("symbol").isNotNull())
     t = used.select("timestamp", "symbol", "price", "volume", B.trade_date().alias("date"))
     p = SQ.previous_price(t, ["symbol", "date"])
@@ -156,6 +173,7 @@ def price_spike_ticks(spark: SparkSession, data_dir: str, threshold: float = 0.0
 
 
 def intraday_gaps(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Stretches over fifteen minutes without a tick, per symbol and trading day."""
     used = silver_ticks(spark, data_dir).where(B.usable() & F.col("symbol").isNotNull())
     distinct = used.select("symbol", B.trade_date().alias("date"), "timestamp").distinct()
     p = SQ.previous_time(distinct, ["symbol", "date"], bucket_seconds=900)

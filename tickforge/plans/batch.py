@@ -26,20 +26,24 @@ from tickforge.sources import tables as T
 
 # ----------------------------------------------------------------- inputs
 def silver_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The silver table with its seven columns."""
     return T.read_table(use_utc(spark), data_dir, "silver_ticks").select(*SILVER_COLUMNS)
 
 
 def tick_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed deliveries: id, publish time and payload bytes."""
     return T.read_table(use_utc(spark), data_dir, "tick_messages").select(
         "message_id", "publish_time", "payload"
     )
 
 
 def price_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw CSV lines with their file and line number."""
     return T.read_table(use_utc(spark), data_dir, "price_lines").select("source_file", "line_no", "line")
 
 
 def prior_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The existing gold table as left by earlier runs."""
     return T.read_table(use_utc(spark), data_dir, "daily_bars_prior").select(*GOLD_COLUMNS)
 
 
@@ -119,18 +123,22 @@ def bronze_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --------------------------------------------------------------- rejects
 def csv_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every CSV line the cleansing job drops, with its first failing rule and the line as stored."""
     return rejected_lines(tag_price_lines(price_lines(spark, data_dir)))
 
 
 def message_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed delivery the ingest drops, with its first failing rule and readable payload."""
     return rejected_messages(tag_messages(tick_messages(spark, data_dir)))
 
 
 def bar_input_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Silver rows the daily summary ignores, with the reason and the whole row as JSON text."""
     return Q.rejected_bar_inputs(silver_ticks(spark, data_dir))
 
 
 def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per stage and reason across CSV cleansing, message ingest and the daily summary."""
     return Q.reject_counts(
         csv_rejects(spark, data_dir), message_rejects(spark, data_dir), bar_input_rejects(spark, data_dir)
     )
@@ -138,6 +146,7 @@ def reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ bar reports
 def daily_bars_from_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars of every feed symbol from accepted messages, one delivery per message id."""
     return feed_bars(spark, data_dir)
 
 
@@ -148,6 +157,7 @@ def daily_bars_deduped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-minute OHLC bars per symbol from usable silver rows."""
     ticks = silver_ticks(spark, data_dir)
     bars = B.ohlc(
         ticks,
@@ -159,6 +169,7 @@ def minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def interval_bars_by_exchange(spark: SparkSession, data_dir: str, minutes: int = 15) -> DataFrame:
+    """Fifteen-minute OHLC bars per symbol and exchange from the de-duplicated feed."""
     width = minutes * 60 * 1_000_000
     start = F.timestamp_micros(F.floor(F.unix_micros("timestamp") / F.lit(width)).cast("bigint") * F.lit(width))
     bars = B.ohlc(
@@ -182,6 +193,7 @@ def interval_bars_by_exchange(spark: SparkSession, data_dir: str, minutes: int =
 
 
 def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume-weighted average price per UTC date and symbol from usable silver rows."""
     used = silver_ticks(spark, data_dir).where(B.usable())
     agg = used.groupBy(B.trade_date().alias("date"), "symbol").agg(
         F.sum(F.col("price") * F.col("volume")).alias("pv"),
@@ -198,16 +210,19 @@ def daily_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars rolled up to ISO weeks starting on Monday."""
     out = B.roll_up_bars(silver_bars(spark, data_dir), F.date_trunc("week", "date").cast("date"), "week_start")
     return out.select("symbol", "week_start", "open_price", "high_price", "low_price", "close_price", "total_volume", "trading_days")
 
 
 def monthly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars rolled up to calendar months."""
     out = B.roll_up_bars(silver_bars(spark, data_dir), F.trunc("date", "month"), "month_start")
     return out.select("symbol", "month_start", "open_price", "high_price", "low_price", "close_price", "total_volume", "trading_days")
 
 
 def exchange_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily volume split between NSE, BSE and other venues, with BSE's share."""
     used = silver_ticks(spark, data_dir).where(B.usable())
     ex = F.col("exchange")
 
@@ -224,6 +239,7 @@ def exchange_volume_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and ticks by symbol and exchange, per symbol and overall, told apart by level."""
     used = silver_ticks(spark, data_dir).where(B.usable())
     agg = used.rollup("symbol", "exchange").agg(
         F.grouping_id().alias("gid"),
@@ -235,6 +251,7 @@ def volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume and ticks over every subset of date, symbol and exchange, told apart by grouping_id."""
     used = silver_ticks(spark, data_dir).where(B.usable()).withColumn("date", B.trade_date())
     agg = used.cube("date", "symbol", "exchange").agg(
         F.grouping_id().cast("int").alias("grouping_id"),
@@ -266,6 +283,7 @@ def volume_by_time_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_layer(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The first rows of silver in ascending order of every column, for a quick look."""
     return T.preview(silver_ticks(spark, data_dir), n)
 
 
@@ -304,6 +322,7 @@ def source_bar_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every failed check of every row of the existing gold table."""
     return Q.gold_checks(prior_gold(spark, data_dir))
 
 
@@ -375,30 +394,37 @@ def encode_tick_messages(
 
 # --------------------------------------------------------- de-duplication
 def dedup_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per message id with the number of times the broker delivered it."""
     return FD.redelivered_messages(tick_messages(spark, data_dir))
 
 
 def dedup_silver_reloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per distinct silver tick with its first load time and number of copies."""
     return FD.silver_reload_copies(silver_ticks(spark, data_dir))
 
 
 def publisher_retry_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payloads published under two or more message ids (publisher retries)."""
     return FD.publisher_retries(tick_messages(spark, data_dir))
 
 
 def resent_file_detection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landing files whose content repeats a file with a smaller name."""
     return FD.resent_files(price_lines(spark, data_dir))
 
 
 def file_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per landing file: lines, headers, accepted and rejected lines and the most common reject reason."""
     return FD.file_audit(price_lines(spark, data_dir))
 
 
 def redelivery_rate_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily deliveries, distinct ids and redelivery rate by UTC publish date."""
     return FD.redelivery_rate(tick_messages(spark, data_dir))
 
 
 def message_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per top-level JSON key of the feed: how many messages carry it, by value kind."""
     return FD.schema_profile(FD.parsed_objects(tick_messages(spark, data_dir)))
 
 
@@ -432,6 +458,7 @@ def _timed_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def arrival_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily minimum, average and maximum of publish time minus event time, and late counts."""
     f = _timed_feed(spark, data_dir).withColumn("lat", FD.latency_seconds("publish_time", "timestamp"))
     return f.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -443,6 +470,7 @@ def arrival_latency_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_message_report(spark: SparkSession, data_dir: str, threshold_s: float = 3600.0) -> DataFrame:
+    """Feed messages published more than an hour after their event time."""
     f = _timed_feed(spark, data_dir).withColumn("latency_s", FD.latency_seconds("publish_time", "timestamp"))
     return f.where(F.col("latency_s") > threshold_s).select(
         "message_id", "symbol", "timestamp", "publish_time", "latency_s", F.to_date("timestamp").alias("event_date")
@@ -450,6 +478,7 @@ def late_message_report(spark: SparkSession, data_dir: str, threshold_s: float =
 
 
 def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per symbol, its latest event and publish times and how stale it is against the newest message."""
     msgs = tick_messages(spark, data_dir)
     # One scalar: the newest publish time of the whole feed.
     newest = msgs.agg(F.max("publish_time")).first()[0]
@@ -464,6 +493,7 @@ def data_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per date in the raw, bronze, silver and gold layers."""
     raw = tick_messages(spark, data_dir).select(F.lit("raw").alias("layer"), F.to_date("publish_time").alias("date"))
     bronze = bronze_ticks(spark, data_dir).select(F.lit("bronze").alias("layer"), F.to_date("timestamp").alias("date"))
     silver = silver_ticks(spark, data_dir).select(F.lit("silver").alias("layer"), F.to_date("timestamp").alias("date"))
@@ -477,6 +507,7 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- sketches
 def approx_distinct_symbols_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages and an HLL estimate of distinct symbols per UTC event date."""
     f = _timed_feed(spark, data_dir).where(F.col("symbol").isNotNull())
     return f.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -485,6 +516,7 @@ def approx_distinct_symbols_daily(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 95th and 99th percentile of feed latency per UTC event date."""
     f = _timed_feed(spark, data_dir).withColumn("lat", FD.latency_seconds("publish_time", "timestamp"))
     agg = f.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("messages"),
@@ -496,6 +528,7 @@ def approx_latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_median_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median price per UTC date and symbol from usable silver rows."""
     used = silver_ticks(spark, data_dir).where(B.usable())
     return used.groupBy(B.trade_date().alias("date"), "symbol").agg(
         F.count(F.lit(1)).alias("ticks"), F.percentile_approx("price", 0.5, 10000).alias("median_price")
@@ -519,6 +552,7 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str, min_share: float =
 
 
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliveries and HLL estimates of distinct ids and distinct payloads per publish date."""
     m = tick_messages(spark, data_dir)
     return m.groupBy(F.to_date("publish_time").alias("date")).agg(
         F.count(F.lit(1)).alias("deliveries"),

@@ -42,12 +42,14 @@ def ingest_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected deliveries per reason, kept current by a stream over the feed."""
     root = run_folder(spark, "stream-rejects")
     J.run_to_end(lambda: J.reject_counts(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
     return _snapshot(spark, f"{root}/table", "reason string, deliveries bigint")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed with each message id passed once, de-duplicated in a stream."""
     root = run_folder(spark, "stream-dedup")
     J.run_to_end(lambda: J.dedup_messages(_feed(spark, data_dir), f"{root}/out", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/out").select("message_id", "publish_time", "payload")
@@ -70,6 +72,7 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Used messages published more than ten minutes after their event time, as a side table."""
     root = run_folder(spark, "stream-late")
     J.run_to_end(lambda: J.late_ticks(_feed(spark, data_dir), f"{root}/out", f"{root}/_checkpoint"))
     return spark.read.parquet(f"{root}/out").select(
@@ -86,6 +89,7 @@ def _snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame:
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily bars kept current by a stream, from messages at most one hour late."""
     root = run_folder(spark, "stream-daily-bars")
     J.run_to_end(lambda: J.daily_bars(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
     return _snapshot(
@@ -97,18 +101,21 @@ def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest price by event time, upserted by a stream."""
     root = run_folder(spark, "stream-latest")
     J.run_to_end(lambda: J.latest_price(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
     return _snapshot(spark, f"{root}/table", "symbol string, last_timestamp timestamp, last_price double, messages bigint")
 
 
 def stream_running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, ticks and last publish time per date and symbol, upserted by a stream."""
     root = run_folder(spark, "stream-volume")
     J.run_to_end(lambda: J.running_volume(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
     return _snapshot(spark, f"{root}/table", "date date, symbol string, total_volume bigint, ticks bigint, last_publish timestamp")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Messages moving more than 5% from their symbol's previous message in event time."""
     root = run_folder(spark, "stream-alerts")
     J.run_to_end(
         lambda: J.price_alerts(_feed(spark, data_dir), f"{root}/history", f"{root}/alerts", f"{root}/_checkpoint")

@@ -30,6 +30,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw Parquet table of ``data_dir`` by name."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -123,6 +124,7 @@ def register_layers(spark: SparkSession, lake: Lake, database: str) -> list[str]
 
 
 def read_layer(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
+    """A layer table with its declared columns, in order."""
     schema = LAYER_SCHEMAS[layer]
     df = spark.read.schema(schema).parquet(lake.path(layer))
     return df.select(*[f.name for f in schema.fields])
@@ -137,6 +139,7 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 
 def append_gold(bars: DataFrame, lake: Lake) -> None:
+    """Append bars to gold, partitioned by date."""
     append(bars.select(*GOLD_COLUMNS), lake.gold, partition_by="date")
 
 
@@ -172,6 +175,7 @@ def clear_gold_date(spark: SparkSession, lake: Lake, day: str) -> None:
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
+    """Join condition matching ``keys`` with NULL equal to NULL."""
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(right[k])

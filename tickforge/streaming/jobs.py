@@ -136,6 +136,7 @@ def dedup_by_id(stream: DataFrame, horizon: str = RETENTION) -> DataFrame:
 
 
 def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each message id once downstream, appending to a Parquet table."""
     out = dedup_by_id(stream).where(not_marker()).select("message_id", "publish_time", "payload")
     w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).outputMode(
         "append"

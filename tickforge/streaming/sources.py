@@ -56,6 +56,7 @@ def message_stream(
 
 
 def not_marker() -> Column:
+    """True for every row except the end-of-stream marker."""
     return F.col("message_id") != F.lit(END_MARKER_ID)
 
 
