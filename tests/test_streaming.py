@@ -153,3 +153,46 @@ def test_dedup_stream(spark, feed_dir):
     _run(spark, feed_dir, lambda s: J.dedup_messages(s, f"{root}/o", f"{root}/ck"))
     got = spark.read.parquet(f"{root}/o")
     assert got.count() == got.select("message_id").distinct().count() == _batch_frame(spark).select("message_id").distinct().count()
+
+
+def test_landing_stream_restart(spark):
+    import os
+
+    from tickforge.session import local_path
+
+    root = run_folder(spark, "t-landing")
+    landing = local_path(f"{root}/landing")
+    os.makedirs(landing)
+
+    def drop_file(k, n):
+        # Made-up export for the test: a header, n ticks and one bad line.
+        lines = ["timestamp,symbol,price,volume,exchange,data_source"]
+        lines += [f"2025-03-03 09:{k:02d}:{i:02d},TCS,{100 + i}.5,{i},NSE,f{k}\r" for i in range(n)]
+        lines.append(f"2025-03-03 09:{k:02d}:59,TCS,abc,1,NSE,f{k}")
+        path = os.path.join(landing, f"prices_{k}.csv")
+        with open(path, "w", encoding="utf-8") as fh:
+            fh.write("\n".join(lines))
+        os.utime(path, (1_700_000_000 + k, 1_700_000_000 + k))
+
+    def run():
+        J.run_to_end(
+            lambda: J.cleanse_landing(
+                J.landing_lines(spark, landing, 1), f"{root}/silver", f"{root}/rejects", f"{root}/ck"
+            )
+        )
+
+    for k in range(3):
+        drop_file(k, 5)
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    run()
+    drop_file(3, 4)
+    run()
+    silver = spark.read.parquet(f"{root}/silver")
+    assert silver.count() == 19
+    assert silver.select("timestamp", "data_source").distinct().count() == 19
+    per_batch = silver.groupBy("batch_id").agg(F.countDistinct("processed_at").alias("n"), F.min("processed_at").alias("t"))
+    assert all(r["n"] == 1 and r["t"] >= started for r in per_batch.collect())
+    assert per_batch.count() == 4
+    assert {r["data_source"] for r in silver.collect()} == {"f0", "f1", "f2", "f3"}
+    rejects = spark.read.parquet(f"{root}/rejects")
+    assert rejects.count() == 4 and {r["reason"] for r in rejects.collect()} == {"bad_price"}
