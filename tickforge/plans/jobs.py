@@ -40,7 +40,7 @@ def cleanse_lines(
     observed during the silver write, without a pass of their own, and
     returned as ``{"header": n, "accepted": n, <reason>: n, ...}``.
     """
-    T.create_layers(spark, lake)
+    T.create_layers(spark, lake, ("silver", "rejects"))
     stamp = run_time(processed_at)
     tagged = tag_price_lines(lines, line_col)
     observation = Observation("csv_cleanse")
@@ -56,7 +56,7 @@ def cleanse_lines(
 
 def ingest_messages_batch(spark: SparkSession, messages: DataFrame, lake: T.Lake) -> None:
     """Decode deliveries into bronze and write their rejects (stage ``message``)."""
-    T.create_layers(spark, lake)
+    T.create_layers(spark, lake, ("bronze", "rejects"))
     tagged = tag_messages(messages)
     T.append(bronze_rows(tagged), lake.bronze)
     T.append(rejected_messages(tagged), lake.rejects)
@@ -66,7 +66,7 @@ def promote_bronze(
     spark: SparkSession, bronze: DataFrame, lake: T.Lake, processed_at: dt.datetime | None = None
 ) -> None:
     """Apply the cleansing rules to bronze rows; passing rows go to silver."""
-    T.create_layers(spark, lake)
+    T.create_layers(spark, lake, ("silver", "rejects"))
     stamp = run_time(processed_at)
     tagged = bronze.select(*BRONZE_COLUMNS, promote_reason().alias("reason"))
     T.append(
@@ -90,7 +90,7 @@ def summarize_daily(spark: SparkSession, silver: DataFrame, lake: T.Lake, mode:
     did); ``replace_dates`` overwrites each date the new bars cover;
     ``upsert`` merges by (date, symbol).
     """
-    T.create_layers(spark, lake)
+    T.create_layers(spark, lake, ("gold",))
     bars = daily_bars(silver.select(*SILVER_COLUMNS))
     if mode == "append":
         T.append_gold(bars, lake)
@@ -108,7 +108,7 @@ def summarize_one_day(spark: SparkSession, silver: DataFrame, lake: T.Lake, day:
     The date filter is a timestamp range, so it reaches the Parquet scan.
     With no usable row on that date, the date is removed from gold.
     """
-    T.create_layers(spark, lake)
+    T.create_layers(spark, lake, ("gold",))
     start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     rows = silver.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
@@ -121,5 +121,5 @@ def summarize_one_day(spark: SparkSession, silver: DataFrame, lake: T.Lake, day:
 
 def seed_gold(spark: SparkSession, gold: DataFrame, lake: T.Lake) -> None:
     """Load an existing gold table (such as a previous run's output) into the lake."""
-    T.create_layers(spark, lake)
+    T.create_layers(spark, lake, ("gold",))
     T.append_gold(gold, lake)

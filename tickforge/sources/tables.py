@@ -73,9 +73,11 @@ LAYER_SCHEMAS: dict[str, StructType] = {
 }
 
 
-def create_layers(spark: SparkSession, lake: Lake) -> Lake:
-    """Create every missing layer table, typed and empty; existing ones are kept."""
+def create_layers(spark: SparkSession, lake: Lake, layers: tuple[str, ...] | None = None) -> Lake:
+    """Create the missing layer tables (all, or those named), typed and empty; existing ones are kept."""
     for layer, schema in LAYER_SCHEMAS.items():
+        if layers is not None and layer not in layers:
+            continue
         empty = spark.createDataFrame([], schema)
         writer = empty.write.mode("ignore")
         if layer == "gold":
