@@ -509,9 +509,10 @@ def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_symbols_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages and an HLL estimate of distinct symbols per UTC event date."""
     f = _timed_feed(spark, data_dir).where(F.col("symbol").isNotNull())
+    # HLL sketch with 2^14 registers: relative standard error about 0.8%.
     return f.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("messages"),
-        F.approx_count_distinct("symbol", 0.01).alias("est_symbols"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("symbol", 14)).alias("est_symbols"),
     )
 
 
@@ -554,10 +555,12 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str, min_share: float =
 def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliveries and HLL estimates of distinct ids and distinct payloads per publish date."""
     m = tick_messages(spark, data_dir)
+    # HLL sketches with 2^16 registers: relative standard error about 0.4%.  The
+    # sketches are mergeable, so daily sketches could also be unioned over weeks.
     return m.groupBy(F.to_date("publish_time").alias("date")).agg(
         F.count(F.lit(1)).alias("deliveries"),
-        F.approx_count_distinct("message_id", 0.005).alias("est_ids"),
-        F.approx_count_distinct("payload", 0.005).alias("est_payloads"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("message_id", 16)).alias("est_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("payload", 16)).alias("est_payloads"),
     )
 
 

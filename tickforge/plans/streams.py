@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickforge.schemas import BRONZE, REJECTS
-from tickforge.session import run_folder, use_utc
+from tickforge.session import path_exists, run_folder, use_utc
 from tickforge.sources.tables import table_path
 from tickforge.streaming import jobs as J
 from tickforge.streaming.snapshots import read_keyed
@@ -21,12 +21,9 @@ from tickforge.streaming.sources import close_stream, message_stream
 
 def read_output(spark: SparkSession, path: str, schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:
     """Read a job's output folder; an output with no rows yet is an empty frame."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception:  # nothing written yet
-        if schema is None:
-            raise
+    if not path_exists(spark, path) and schema is not None:
         return spark.createDataFrame([], schema)
+    df = spark.read.parquet(path)
     return df.select(*(columns or [f.name for f in schema.fields]))
 
 

@@ -19,13 +19,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickforge.session import path_exists
+
 
 def read_keyed(spark: SparkSession, path: str) -> DataFrame | None:
     """The table, or None before its first write."""
-    try:
-        return spark.read.parquet(path)
-    except Exception:  # nothing written yet
+    if not path_exists(spark, path):
         return None
+    return spark.read.parquet(path)
 
 
 def upsert(
