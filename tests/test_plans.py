@@ -79,3 +79,17 @@ def test_no_sort_aggregates_or_pair_joins(spark, sf001):
         if found:
             bad[name] = found
     assert bad == {}
+
+
+def test_day_run_prunes_silver_partitions(spark, sf001):
+    from tickforge.plans import jobs
+    from tickforge.session import run_folder
+    from tickforge.sources import tables as T
+
+    lake = T.Lake(run_folder(spark, "t-prune"))
+    jobs.cleanse_lines(spark, batch.price_lines(spark, sf001), lake, dt.datetime(2025, 4, 1, tzinfo=dt.timezone.utc))
+    silver = T.read_layer(spark, lake, "silver", keep_partition=True)
+    day = dt.date(2025, 1, 20)
+    rows = silver.where(F.col("date") == F.lit(day))
+    formatted = spark._jvm.PythonSQLUtils.explainString(daily_bars(rows)._jdf.queryExecution(), "formatted")
+    assert "PartitionFilters: [isnotnull(date" in formatted and "= 2025-01-20" in formatted

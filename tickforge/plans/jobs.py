@@ -49,8 +49,8 @@ def cleanse_lines(
     observed = tagged.observe(
         observation, *[F.sum((outcome == F.lit(n)).cast("long")).alias(n) for n in names]
     )
-    T.append(accepted_lines(observed, stamp), lake.silver)
-    T.append(rejected_lines(tagged, line_col), lake.rejects)
+    T.append_layer(accepted_lines(observed, stamp), lake, "silver")
+    T.append_layer(rejected_lines(tagged, line_col), lake, "rejects")
     return {k: int(v or 0) for k, v in observation.get.items()}
 
 
@@ -58,8 +58,8 @@ def ingest_messages_batch(spark: SparkSession, messages: DataFrame, lake: T.Lake
     """Decode deliveries into bronze and write their rejects (stage ``message``)."""
     T.create_layers(spark, lake, ("bronze", "rejects"))
     tagged = tag_messages(messages)
-    T.append(bronze_rows(tagged), lake.bronze)
-    T.append(rejected_messages(tagged), lake.rejects)
+    T.append_layer(bronze_rows(tagged), lake, "bronze")
+    T.append_layer(rejected_messages(tagged), lake, "rejects")
 
 
 def promote_bronze(
@@ -69,17 +69,19 @@ def promote_bronze(
     T.create_layers(spark, lake, ("silver", "rejects"))
     stamp = run_time(processed_at)
     tagged = bronze.select(*BRONZE_COLUMNS, promote_reason().alias("reason"))
-    T.append(
+    T.append_layer(
         tagged.where(F.col("reason").isNull()).select(*BRONZE_COLUMNS, stamp.alias("processed_at")),
-        lake.silver,
+        lake,
+        "silver",
     )
-    T.append(
+    T.append_layer(
         tagged.where(F.col("reason").isNotNull()).select(
             F.lit("promote").alias("stage"),
             "reason",
             F.to_json(F.struct(*BRONZE_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"),
         ),
-        lake.rejects,
+        lake,
+        "rejects",
     )
 
 
@@ -105,13 +107,17 @@ def summarize_daily(spark: SparkSession, silver: DataFrame, lake: T.Lake, mode:
 def summarize_one_day(spark: SparkSession, silver: DataFrame, lake: T.Lake, day: dt.date) -> None:
     """Scheduled run for one date: replace that date in gold with fresh bars.
 
-    The date filter is a timestamp range, so it reaches the Parquet scan.
-    With no usable row on that date, the date is removed from gold.
+    The date filter is a timestamp range, so it reaches the Parquet scan; a
+    silver layer read with its ``date`` partition column is also pruned to
+    that one folder.  With no usable row on that date, the date is removed
+    from gold.
     """
     T.create_layers(spark, lake, ("gold",))
     start = dt.datetime.combine(day, dt.time(0), tzinfo=dt.timezone.utc)
     end = start + dt.timedelta(days=1)
     rows = silver.where((F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end)))
+    if "date" in silver.columns:
+        rows = rows.where(F.col("date") == F.lit(day))
     bars = daily_bars(rows.select(*SILVER_COLUMNS)).checkpoint(eager=True)
     if bars.isEmpty():
         T.clear_gold_date(spark, lake, day.isoformat())

@@ -4,10 +4,12 @@ A ``Lake`` is a folder holding one Parquet table per layer:
 
 * ``bronze``  typed ticks decoded from feed messages (append only);
 * ``silver``  cleansed ticks with their load time (append only);
-* ``gold``    daily bars, partitioned by ``date`` so a rerun can replace whole
-              dates with Spark's dynamic partition overwrite;
+* ``gold``    daily bars; a rerun can replace whole dates with Spark's dynamic
+              partition overwrite;
 * ``rejects`` dropped rows with their stage and first failing rule.
 
+Bronze, silver and gold are partitioned by (event or trading) ``date``, so
+date-scoped jobs prune whole folders instead of reading every file footer.
 Tables are created typed and empty when missing, then appended to, so the
 jobs can run against a fresh folder or one that earlier runs filled.
 """
@@ -73,19 +75,36 @@ LAYER_SCHEMAS: dict[str, StructType] = {
 }
 
 
+# Layers partitioned by date; bronze and silver take it from the event time.
+DATE_PARTITIONED = ("bronze", "silver", "gold")
+
+
+def with_date_partition(df: DataFrame, layer: str) -> DataFrame:
+    """Add the ``date`` partition column a layer is stored by (gold already has it)."""
+    if layer in ("bronze", "silver"):
+        return df.withColumn("date", F.to_date("timestamp"))
+    return df
+
+
 def create_layers(spark: SparkSession, lake: Lake, layers: tuple[str, ...] | None = None) -> Lake:
     """Create the missing layer tables (all, or those named), typed and empty; existing ones are kept."""
     for layer, schema in LAYER_SCHEMAS.items():
         if layers is not None and layer not in layers:
             continue
-        empty = spark.createDataFrame([], schema)
+        empty = with_date_partition(spark.createDataFrame([], schema), layer)
         writer = empty.write.mode("ignore")
-        if layer == "gold":
+        if layer in DATE_PARTITIONED:
             writer = writer.partitionBy("date")
         writer.parquet(lake.path(layer))
     return lake
 
 
+def append_layer(df: DataFrame, lake: Lake, layer: str) -> None:
+    """Append rows with the layer's columns, in its partition layout."""
+    rows = with_date_partition(df.select(*[f.name for f in LAYER_SCHEMAS[layer].fields]), layer)
+    append(rows, lake.path(layer), partition_by="date" if layer in DATE_PARTITIONED else None)
+
+
 # Column descriptions stored as catalog comments when layers are registered.
 COLUMN_COMMENTS = {
     "timestamp": "Event time of the tick (UTC)",
@@ -125,11 +144,17 @@ def register_layers(spark: SparkSession, lake: Lake, database: str) -> list[str]
     return names
 
 
-def read_layer(spark: SparkSession, lake: Lake, layer: str) -> DataFrame:
-    """A layer table with its declared columns, in order."""
-    schema = LAYER_SCHEMAS[layer]
-    df = spark.read.schema(schema).parquet(lake.path(layer))
-    return df.select(*[f.name for f in schema.fields])
+def read_layer(spark: SparkSession, lake: Lake, layer: str, keep_partition: bool = False) -> DataFrame:
+    """A layer table with its declared columns, in order.
+
+    With ``keep_partition`` the ``date`` partition column of bronze and silver
+    is kept too, so callers can filter on it and prune whole folders.
+    """
+    names = [f.name for f in LAYER_SCHEMAS[layer].fields]
+    df = spark.read.parquet(lake.path(layer))
+    if keep_partition and layer in ("bronze", "silver"):
+        names = names + ["date"]
+    return df.select(*names)
 
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
@@ -142,7 +167,7 @@ def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
 
 def append_gold(bars: DataFrame, lake: Lake) -> None:
     """Append bars to gold, partitioned by date."""
-    append(bars.select(*GOLD_COLUMNS), lake.gold, partition_by="date")
+    append_layer(bars, lake, "gold")
 
 
 def replace_gold_dates(spark: SparkSession, bars: DataFrame, lake: Lake) -> None:
