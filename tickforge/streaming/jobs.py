@@ -31,6 +31,7 @@ from tickforge.operators import bars as B
 from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_price_lines
 from tickforge.operators.feed import latency_seconds
 from tickforge.operators.messages import BRONZE_SELECT, tag_messages
+from tickforge.sources.tables import with_date_partition
 from tickforge.streaming.snapshots import upsert
 from tickforge.streaming.sources import not_marker
 
@@ -73,14 +74,15 @@ def ingest(
 ) -> StreamingQuery:
     """Decode deliveries into bronze and write rejects, in one pass per micro-batch.
 
-    Both outputs of batch N go to ``batch_id=N`` folders; a replay overwrites
-    them, so every delivery lands exactly once.
+    Both outputs of batch N go to ``batch_id=N`` folders (bronze further split
+    by event date); a replay overwrites them, so every delivery lands exactly once.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = decoded(batch).persist()
         try:
-            tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT).write.mode("overwrite").parquet(
+            bronze = tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT)
+            with_date_partition(bronze, "bronze").write.mode("overwrite").partitionBy("date").parquet(
                 _per_batch_folder(bronze_path, batch_id)
             )
             tagged.where(F.col("reason").isNotNull()).select(
@@ -109,7 +111,8 @@ def cleanse_landing(
         stamp = F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp")
         tagged = tag_price_lines(batch, "value").persist()
         try:
-            accepted_lines(tagged, stamp).write.mode("overwrite").parquet(_per_batch_folder(silver_path, batch_id))
+            silver = with_date_partition(accepted_lines(tagged, stamp), "silver")
+            silver.write.mode("overwrite").partitionBy("date").parquet(_per_batch_folder(silver_path, batch_id))
             rejected_lines(tagged, "value").write.mode("overwrite").parquet(
                 _per_batch_folder(rejects_path, batch_id)
             )
