@@ -97,5 +97,8 @@ def test_register_layers_with_comments(spark, lake):
     cols = {c.name: c.description for c in spark.catalog.listColumns("tickforge_test.stock_prices_cleaned")}
     assert cols["processed_at"].startswith("When the row was loaded")
     assert spark.table("tickforge_test.stock_prices_cleaned").count() == 0
+    jobs.cleanse_lines(spark, spark.createDataFrame([("2025-03-03 09:15:00,TCS,1.5,1,NSE,f",)], "line string"), lake)
+    spark.sql("MSCK REPAIR TABLE tickforge_test.stock_prices_cleaned")
+    assert spark.table("tickforge_test.stock_prices_cleaned").where("date = DATE'2025-03-03'").count() == 1
     for n in names:
         spark.sql(f"DROP TABLE {n}")

@@ -129,7 +129,12 @@ LAYER_TABLES = {"bronze": "stock_prices_raw", "silver": "stock_prices_cleaned",
 
 
 def register_layers(spark: SparkSession, lake: Lake, database: str) -> list[str]:
-    """Create the layers (if missing) and register them as catalog tables with column comments."""
+    """Create the layers (if missing) and register them as catalog tables with column comments.
+
+    Jobs write the layers by path, so after a write adds new dates, run
+    ``MSCK REPAIR TABLE`` (or ``ALTER TABLE ... RECOVER PARTITIONS``) for the
+    catalog to see them.
+    """
     create_layers(spark, lake)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
     names = []
@@ -137,9 +142,13 @@ def register_layers(spark: SparkSession, lake: Lake, database: str) -> list[str]
         cols = ", ".join(
             f"{f.name} {f.dataType.simpleString()} COMMENT '{COLUMN_COMMENTS.get(f.name, '')}'" for f in schema.fields
         )
-        part = " PARTITIONED BY (date)" if layer == "gold" else ""
+        if layer in ("bronze", "silver"):
+            cols += ", date date COMMENT 'UTC date of the event time (partition)'"
+        part = " PARTITIONED BY (date)" if layer in DATE_PARTITIONED else ""
         name = f"{database}.{LAYER_TABLES[layer]}"
         spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet{part} LOCATION '{lake.path(layer)}'")
+        if part:
+            spark.sql(f"MSCK REPAIR TABLE {name}")
         names.append(name)
     return names
 
