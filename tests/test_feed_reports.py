@@ -1,6 +1,5 @@
 """Feed reports checked against pandas over payloads decoded in plain Python."""
 
-import datetime as dt
 
 import numpy as np
 import pandas as pd
