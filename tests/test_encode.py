@@ -3,6 +3,8 @@
 import datetime as dt
 import json
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from tickforge.functions.encode import tick_message
@@ -41,9 +43,11 @@ def test_matches_python_writer(spark):
     assert got == [_python_payload(*r) for r in ROWS]
 
 
-def test_round_trip(spark, sf001):
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_round_trip(spark, data_root, which):
     from tickforge.plans.batch import encode_tick_messages, silver_ticks
 
+    sf001 = f"{data_root}/{which}"
     enc = encode_tick_messages(spark, sf001).select(F.encode("value", "UTF-8").alias("payload"))
     back = tag_messages(enc)
     assert back.where(F.col("reason").isNotNull()).count() == 0
