@@ -78,3 +78,18 @@ def test_price_code_is_the_bit_pattern(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "p double")
     got = [r["c"] for r in df.select(positive_double_code(F.col("p")).alias("c")).collect()]
     assert got == [_bits(v) for v in values]
+
+
+def test_text_measures_are_coerced(spark):
+    text_rows = [
+        (None if r[0] is None else r[0].isoformat(sep=" "), r[1], None if r[2] != r[2] else repr(r[2]), str(r[3]), r[4])
+        for r in ROWS
+    ]
+    text_rows.append(("2025-03-03 15:00:00", "TCS", "1.5d", "1", "NSE"))
+    text_rows.append(("2025-03-03 15:00:00", "TCS", "130", "1.5", "NSE"))
+    df = spark.createDataFrame(text_rows, "timestamp string, symbol string, price string, volume string, exchange string")
+    got = {
+        (r["date"], r["symbol"]): (r["open_price"], r["high_price"], r["low_price"], r["close_price"], r["total_volume"])
+        for r in daily_bars(df).collect()
+    }
+    assert got == EXPECTED

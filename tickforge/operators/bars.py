@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickforge.functions.ordering import first_key, last_key
-from tickforge.functions.text import finite
+from tickforge.functions.text import finite, parse_price_text, parse_timestamp_text, parse_volume_text
 from tickforge.operators import rules as R
 from tickforge.schemas import GOLD_COLUMNS
 
@@ -30,6 +30,30 @@ def usable(ts: str = "timestamp", price: str = "price", volume: str = "volume")
     return F.col(ts).isNotNull() & finite(p) & (p > 0) & v.isNotNull() & (v >= 0)
 
 
+def coerce_measures(df: DataFrame) -> DataFrame:
+    """Type ``timestamp``, ``price`` and ``volume`` for aggregation.
+
+    Typed columns pass through unchanged (the casts fold away).  Text columns,
+    as in a cleaned layer stored without types, go through the same strict
+    parsers as the cleansing job, so text that does not convert becomes NULL
+    and the row is then not usable for a bar.
+    """
+    types = dict(df.dtypes)
+    parsers = {
+        "timestamp": (parse_timestamp_text, "timestamp"),
+        "price": (parse_price_text, "double"),
+        "volume": (parse_volume_text, "bigint"),
+    }
+    cols = []
+    for name in df.columns:
+        c = F.col(name)
+        if name in parsers:
+            parse, sql_type = parsers[name]
+            c = (parse(c) if types[name] == "string" else c.cast(sql_type)).alias(name)
+        cols.append(c)
+    return df.select(*cols)
+
+
 def usable_ticks(df: DataFrame) -> DataFrame:
     """Only the rows a bar may use."""
     return df.where(usable())
@@ -77,7 +101,7 @@ def ohlc(
 
 def daily_bars(ticks: DataFrame, ticks_name: str | None = None) -> DataFrame:
     """Gold bars per UTC date and symbol; bars with high below low are dropped."""
-    bars = ohlc(ticks, [trade_date().alias("date"), F.col("symbol")], ticks_name=ticks_name)
+    bars = ohlc(coerce_measures(ticks), [trade_date().alias("date"), F.col("symbol")], ticks_name=ticks_name)
     cols = GOLD_COLUMNS + ([ticks_name] if ticks_name else [])
     return bars.where(F.col("high_price") >= F.col("low_price")).select(*cols)
 
