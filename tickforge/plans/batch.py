@@ -612,3 +612,47 @@ def promote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason",
         F.to_json(F.struct(*bronze.columns), {"ignoreNullFields": "false"}).alias("payload"),
     )
+
+
+def gold_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per (date, symbol) of the existing gold table or a recomputation from silver: what
+    a repair should do.
+
+    ``insert`` a recomputed bar with no stored row; ``delete`` stored rows of a
+    recomputed date that has no such bar; ``replace`` stored rows that repeat or
+    differ from the recomputed bar; ``keep`` a single matching row, or stored rows
+    of dates the recomputation does not cover.  NULL symbols match NULL.
+    """
+    prior = prior_gold(spark, data_dir)
+    new = silver_bars(spark, data_dir)
+    vals = ["open_price", "high_price", "low_price", "close_price", "total_volume"]
+    p = prior.groupBy("date", "symbol").agg(
+        F.count(F.lit(1)).alias("prior_rows"),
+        *[F.min(v).alias(f"p_min_{v}") for v in vals],
+        *[F.max(v).alias(f"p_max_{v}") for v in vals],
+        *[F.count(v).alias(f"p_n_{v}") for v in vals],
+    )
+    n = new.select(F.col("date").alias("n_date"), F.col("symbol").alias("n_symbol"), *[F.col(v).alias(f"n_{v}") for v in vals])
+    covered = new.select(F.col("date").alias("c_date")).distinct()
+    j = p.join(n, (p["date"] == n["n_date"]) & p["symbol"].eqNullSafe(n["n_symbol"]), "full_outer")
+    j = j.join(covered, F.coalesce(j["date"], j["n_date"]) == covered["c_date"], "left")
+    same = None
+    for v in vals:
+        # A single stored row equals the new bar when its value matches (NULL = NULL).
+        s = F.when(F.col(f"p_n_{v}") == 0, F.col(f"n_{v}").isNull()).otherwise(
+            F.col(f"p_min_{v}").eqNullSafe(F.col(f"n_{v}"))
+        )
+        same = s if same is None else same & s
+    action = (
+        F.when(F.col("date").isNull(), F.lit("insert"))
+        .when(F.col("n_date").isNull() & F.col("c_date").isNotNull(), F.lit("delete"))
+        .when(F.col("n_date").isNull(), F.lit("keep"))
+        .when((F.col("prior_rows") == 1) & same, F.lit("keep"))
+        .otherwise(F.lit("replace"))
+    )
+    return j.select(
+        F.coalesce("date", "n_date").alias("date"),
+        F.when(F.col("date").isNull(), F.col("n_symbol")).otherwise(F.col("symbol")).alias("symbol"),
+        action.alias("action"),
+        F.coalesce(F.col("prior_rows"), F.lit(0)).cast("bigint").alias("prior_rows"),
+    )
