@@ -38,36 +38,6 @@ def pairwise_return_correlation(returns: DataFrame, value: str = "close_return")
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label each vertex with the smallest vertex of its component.
-
-    Min-label propagation over an undirected edge list ``(src, dst)``; each
-    round is a join and a group-by, checkpointed so lineage stays short.  Only
-    the number of changed labels reaches the driver.
-    """
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.distinct().checkpoint(eager=True)
-    labels = both.groupBy("src").agg(F.least(F.min("dst"), F.min("src")).alias("label")).withColumnRenamed(
-        "src", "v"
-    )
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        proposed = (
-            both.join(labels.withColumnRenamed("v", "dst").withColumnRenamed("label", "nl"), "dst")
-            .groupBy("src")
-            .agg(F.min("nl").alias("nl"))
-            .withColumnRenamed("src", "v")
-        )
-        updated = labels.join(proposed, "v", "left").select(
-            "v", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("ch")
-        ).checkpoint(eager=True)
-        changed = updated.where("ch").count()
-        labels = updated.select("v", "label")
-        if changed == 0:
-            break
-    return labels
-
-
 def kmeans_fixed_start(
     features: DataFrame, id_col: str, cols: list[str], k: int = 4, max_rounds: int = 100
 ) -> DataFrame:

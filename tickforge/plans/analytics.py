@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickforge.operators.components import connected_components
 from tickforge.operators import bars as B
 from tickforge.operators import series as S
 from tickforge.operators import sequences as SQ
@@ -110,7 +111,7 @@ def correlation_groups(spark: SparkSession, data_dir: str, min_days: int = 20, t
     edges = corr.where((F.col("n_days") >= min_days) & (F.col("correlation") >= threshold)).select(
         F.col("symbol_a").alias("src"), F.col("symbol_b").alias("dst")
     )
-    labels = ST.connected_components(edges)
+    labels = connected_components(edges)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias("symbol"), F.col("label").alias("group_id"), F.col("group_size").cast("bigint")
