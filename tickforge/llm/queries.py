@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tickforge.llm import token_files
+from tickforge.llm import simhash, token_files
 from tickforge.sources.tables import read_table
 
 #: Marks the end of each document in token files.
@@ -26,3 +27,15 @@ def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     docs = read_table(spark, data_dir, "documents")
     return token_files.token_file_round_trip(spark, docs, tokenizer_path(), END_ID)
+
+
+def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link all documents whose fingerprints of 3-word shingles differ in at most 3 bits.
+
+    Returns doc_id, fingerprint (16 hexadecimal digits) and component_id, the smallest
+    doc_id that links lead to.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    found = simhash.near_duplicates(spark, docs, shingle_words=3, max_distance=3)
+    digits = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
+    return found.select("doc_id", digits.alias("fingerprint"), "component_id")
