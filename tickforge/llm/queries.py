@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import simhash, token_files
+from tickforge.llm import edit_fingerprints, mixing, secrets, simhash, token_files, warc
 from tickforge.sources.tables import read_table
 
 #: Marks the end of each document in token files.
@@ -39,3 +39,54 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     found = simhash.near_duplicates(spark, docs, shingle_words=3, max_distance=3)
     digits = F.lower(F.lpad(F.hex("simhash"), 16, "0"))
     return found.select("doc_id", digits.alias("fingerprint"), "component_id")
+
+
+def warc_archive_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages as compressed WARC records and list what the archives hold.
+
+    Returns page_id, payload_bytes and payload_digest (of the full payload), record_type
+    and, for pages that repeat another page's payload, refers_to.
+    """
+    found = warc.archive_round_trip(spark, read_table(spark, data_dir, "pages"))
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mix all documents to source weights 5, 2, 1 at 150% of the corpus's words.
+
+    Returns doc_id, size, source_size, target (of its source) and taken (words, repeats counted).
+    """
+    found = mixing.mix_sources(spark, read_table(spark, data_dir, "documents"), weights=(5, 2, 1), share=1.5, max_epochs=2)
+    return found.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in all documents, with sources as owners and documents as repositories.
+
+    Returns doc_id, the number of named assignments, access keys and hexadecimal keys, the
+    hash of their spans, and ``spans``, which also lists bare keys that one owner holds.
+    ``n_live`` counts the spans whose value looks live.
+    """
+    found = secrets.secret_spans(spark, read_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x.kind, x.start, x.end)), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda x: x.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    named = F.filter("spans", lambda x: x.kind != "bare")
+    return found.select(
+        "doc_id", number("assign"), number("access"), number("hex"),
+        F.sha2(listed(named), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda x: x.live)).cast("long").alias("n_live"),
+    )
+
+
+def edit_fingerprints_of_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents and of a copy whose last third comes from the next document.
+
+    Shows how far the fingerprints' likeness follows an edit: near_edited compares a document
+    with its edited copy, near_next with the next document in descending doc_id order.
+    """
+    return edit_fingerprints.edited_neighbours(spark, read_table(spark, data_dir, "documents"))

@@ -23,12 +23,11 @@ from pyspark.sql import functions as F
 
 from tickforge.llm import text as tx
 from tickforge.llm.files import shared_folder, stored
+from tickforge.llm.hamming import close_links
 from tickforge.operators.components import connected_components
 
 #: Fingerprints that a shard of the tree holds on average.
 SHARD_ROWS = 2000
-#: Fingerprints compared with all others of their shard at a time.
-BLOCK_ROWS = 256
 BIT_GROUPS = np.array([0xFFFF << k for k in (0, 16, 32, 48)], dtype=np.uint64)
 
 
@@ -121,34 +120,6 @@ def routes(prints: np.ndarray, tree: tuple[np.ndarray, ...], max_distance: int)
     return row, shard, home
 
 
-def close_links(home: np.ndarray, visitors: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
-    """Links that join all fingerprints of a shard which chains of close pairs join.
-
-    Each of the shard's own fingerprints is compared with all others, but a large group of
-    close ones gets links in proportion to its size, not to its pairs: every fingerprint
-    carries the label of the group it is in, and a link is made when labels meet.
-    """
-    everyone = np.concatenate([home, visitors])
-    label = np.arange(len(everyone))
-    left, right = [label[:0]], [label[:0]]
-    for k in range(0, len(home), BLOCK_ROWS):
-        close = np.bitwise_count(home[k : k + BLOCK_ROWS, None] ^ everyone) <= max_distance
-        close = close[close.sum(axis=1) > 1]
-        columns = np.flatnonzero(close.any(axis=0))
-        close = close[:, columns]
-        while len(columns):
-            old = label[columns]
-            lowest = np.where(close, old, len(everyone)).min(axis=1)
-            new = np.minimum(old, np.where(close, lowest[:, None], len(everyone)).min(axis=0))
-            moved = new < old
-            if not moved.any():
-                break
-            left.append(old[moved])
-            right.append(new[moved])
-            label[columns] = new
-    return everyone[np.concatenate(left)], everyone[np.concatenate(right)]
-
-
 def links(prints: DataFrame, max_distance: int = 3, shard_rows: int = SHARD_ROWS) -> DataFrame:
     """Links ``src``, ``dst`` that join all fingerprints which chains of close pairs join.
 
@@ -168,8 +139,9 @@ def links(prints: DataFrame, max_distance: int = 3, shard_rows: int = SHARD_ROWS
     def compare(key: tuple, shard: pa.Table) -> pa.Table:
         home = shard.column("home").to_numpy()
         all_prints = shard.column("simhash").to_numpy().view(np.uint64)
-        src, dst = close_links(all_prints[home], all_prints[~home], max_distance)
-        return pa.table({"src": src.view(np.int64), "dst": dst.view(np.int64)})
+        src, dst = close_links(all_prints[home, None], all_prints[~home, None], max_distance)
+        src, dst = (np.concatenate([all_prints[home], all_prints[~home]])[x].view(np.int64) for x in (src, dst))
+        return pa.table({"src": src, "dst": dst})
 
     routed = prints.select("simhash").mapInArrow(route, "shard long, home boolean, simhash long")
     return routed.groupBy("shard").applyInArrow(compare, "src long, dst long")
