@@ -81,18 +81,19 @@ def ngram_features(words: tx.Words) -> tuple[np.ndarray, np.ndarray]:
     return np.stack(out, axis=1), heads
 
 
-def lexicon_features(words: tx.Words) -> np.ndarray:
-    return (words.hashes(seed=3) >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+def lexicon_features(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
 
 
 def emissions(model: Model, words: tx.Words) -> np.ndarray:
-    """The weight of each word's features for each language."""
-    total = model.lexicon[lexicon_features(words)]
+    """The weight of each word's features for each language; equal words are scored once."""
+    hashes, example, which = np.unique(words.hashes(), return_index=True, return_inverse=True)
+    total = model.lexicon[lexicon_features(hashes)]
     if len(total):
-        grams, heads = ngram_features(words)
+        grams, heads = ngram_features(tx.Words(words.data, words.starts[example], words.ends[example], words.first))
         summed = sum(model.ngrams[k][grams[:, k]] for k in range(len(NGRAMS)))
         total = total + np.add.reduceat(summed, heads, axis=0)
-    return total
+    return total[which]
 
 
 def forward_backward(scores: np.ndarray, first: np.ndarray, transitions: np.ndarray) -> np.ndarray:
@@ -132,7 +133,7 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> Model:
     languages = sorted(set(labels))
     words = words_of(pa.array(texts, pa.string()))
     grams, heads = ngram_features(words)
-    heads, lexicon = np.append(heads, len(grams)), lexicon_features(words)
+    heads, lexicon = np.append(heads, len(grams)), lexicon_features(words.hashes())
     random = np.random.default_rng(seed)
     runs = [
         np.stack([np.arange(a, b - RUN_WORDS + 1, RUN_WORDS), np.full(max(0, (b - a) // RUN_WORDS), languages.index(label))])

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import edit_fingerprints, mixing, secrets, simhash, token_files, warc
+from tickforge.llm import chat, decontaminate, edit_fingerprints, language, mixing, secrets, simhash, token_files, warc
 from tickforge.sources.tables import read_table
 
 #: Marks the end of each document in token files.
@@ -90,3 +90,22 @@ def edit_fingerprints_of_neighbours(spark: SparkSession, data_dir: str) -> DataF
     with its edited copy, near_next with the next document in descending doc_id order.
     """
     return edit_fingerprints.edited_neighbours(spark, read_table(spark, data_dir, "documents"))
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that contain a benchmark item, whole or in moved parts, with the item and its coverage."""
+    docs, items = (read_table(spark, data_dir, x) for x in ("documents", "benchmark"))
+    return decontaminate.contaminated(spark, docs, items)
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from three quarters of the labelled ones.
+
+    Returns doc_id, held_out (not learned from), lang_pred (``und`` without letters) and score.
+    """
+    return language.identify_languages(spark, read_table(spark, data_dir, "documents"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations with their turn order repaired at least cost, formatted turn by turn."""
+    return chat.format_chats(spark, read_table(spark, data_dir, "conversations"))
