@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import chat, decontaminate, edit_fingerprints, language, mixing, secrets, simhash, token_files, warc
+from tickforge.llm import chat, decontaminate, edit_fingerprints, language, mixing, secrets, simhash, substrings, token_files, warc
 from tickforge.sources.tables import read_table
 
 #: Marks the end of each document in token files.
@@ -109,3 +109,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All conversations with their turn order repaired at least cost, formatted turn by turn."""
     return chat.format_chats(spark, read_table(spark, data_dir, "conversations"))
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove passages of 13 or more words that a document with a smaller doc_id also has.
+
+    Returns doc_id, n_words, n_removed and the hash of the kept words joined by one space.
+    """
+    found = substrings.remove_repeats(spark, read_table(spark, data_dir, "documents"), window_words=13)
+    return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))

@@ -62,14 +62,18 @@ def _power_table(n: int, base: int) -> np.ndarray:
     return table[:n]
 
 
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int = _MULTIPLIER) -> np.ndarray:
+    """A 64-bit hash of each range of ``values``, from running sums of one polynomial over all of them."""
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * _power_table(len(values), base), out=sums[1:])
+    inverse = _power_table(len(values) + 1, pow(base, -1, 2**64))
+    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+
+
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: int = 0) -> np.ndarray:
-    """A 64-bit hash of each byte span, from running sums of a polynomial over all bytes."""
+    """A 64-bit hash of each byte span; other seeds give independent hashes."""
     values = mix(np.arange(1, 257, dtype=np.uint64) + np.uint64(seed * 1_000_003))
-    base = (_MULTIPLIER + 2 * seed) % 2**64
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(values[data] * _power_table(len(data), base), out=sums[1:])
-    inverse = _power_table(len(data) + 1, pow(base, -1, 2**64))
-    return mix((sums[ends] - sums[starts]) * inverse[starts] + (ends - starts).astype(np.uint64))
+    return range_hashes(values[data], starts, ends, (_MULTIPLIER + 2 * seed) % 2**64)
 
 
 @dataclass
