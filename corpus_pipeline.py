@@ -29,7 +29,7 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     have to move any text.
     """
     ids = stored(ids.select(F.col("doc_id").alias("dropped")).distinct(), shared_folder(docs.sparkSession, "dropped"), "ids")
-    return docs.join(ids, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti").select(*COLUMNS)
+    return docs.select(*COLUMNS).join(ids, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti").select(*COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     mix = mix.withColumnsRenamed({"doc_id": "mixed_id", "text_hash": "mixed_hash"})
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("mixed_hash"))
     copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size"))))
-    copies = docs.join(mix, same).select(*COLUMNS, "taken", "size", copy.alias("copy"))
+    copies = docs.select(*COLUMNS).join(mix, same).select(*COLUMNS, "taken", "size", copy.alias("copy"))
     words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
     start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(mixing.WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
     copies = copies.withColumn("part", F.when(words < F.col("size"), start))

@@ -19,6 +19,7 @@ import hashlib
 import math
 import uuid
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from itertools import compress
 
 import numpy as np
@@ -29,7 +30,7 @@ from pyspark.sql import functions as F
 from tickforge.llm import text as tx
 from tickforge.llm.files import open_store, shared_folder, stored
 
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 6 << 20
 #: Hashes that one task compares at a time, on average.
 BUCKET_HASHES = 2_000_000
 PAIR_ROUNDS = 3
@@ -81,28 +82,29 @@ class Block:
         store, inner = open_store(path)
         with store.open_input_file(inner) as file:
             rows = pa.ipc.open_file(file).read_all().combine_chunks()
-        self.size = size
-        self.doc_ids = rows.column("doc_id")
-        self.texts = rows.column("text").combine_chunks()
-        self.words = tx.split_words(self.texts)
-        self.hashes = self.words.hashes()
-        self.order = np.repeat(self.doc_ids.fill_null(NO_ID).to_numpy(), self.words.counts)
-
+        self.size, self.doc_ids, self.texts = size, rows.column("doc_id"), rows.column("text")
+        parts = [tx.split_words(x.column("text")) for x in tx.chunks(rows.to_batches()[0], max_bytes=1 << 19)] if len(rows) else []
+        self.hashes = np.concatenate([np.zeros(0, np.uint64), *(x.hashes() for x in parts)])
+        self.counts = np.concatenate([np.zeros(0, np.int64), *(x.counts for x in parts)])
+        self.first = np.concatenate([[0], np.cumsum(self.counts)])
+        self.order = np.repeat(self.doc_ids.combine_chunks().fill_null(NO_ID).to_numpy(), self.counts)
+
+    @cached_property
     def symbols(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and hash of each symbol's words, if a window can contain them."""
-        low, high = symbols(self.hashes, self.words.first)
+        low, high = symbols(self.hashes, self.first)
         fits = high - low <= self.size
         low, high = low[fits], high[fits]
         return low, high, tx.range_hashes(self.hashes, low, high)
 
     def candidates(self, shared: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         """First words of the windows in which every symbol is shared with another document."""
-        low, high, keys = self.symbols()
+        low, high, keys = self.symbols
         alone = ~shared(keys)
         ruled_out = np.zeros(len(self.hashes) + 2, dtype=np.int64)
-        np.add.at(ruled_out, np.maximum(high[alone] - self.size, 0), 1)
-        np.add.at(ruled_out, low[alone] + 1, -1)
-        at = tx.windows(self.words.first, self.size)
+        ruled_out += np.bincount(np.maximum(high[alone] - self.size, 0), minlength=len(ruled_out))
+        ruled_out -= np.bincount(low[alone] + 1, minlength=len(ruled_out))
+        at = tx.windows(self.first, self.size)
         return at[np.cumsum(ruled_out)[at] == 0]
 
 
@@ -184,7 +186,7 @@ def window_keys(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct windows that start at ``at``, sorted, and the one that each place has."""
     found = np.empty(len(at), dtype=WINDOW)
     found["key"] = tx.window_hashes(block.hashes, at, block.size)
-    found["check"] = tx.window_hashes(block.words.hashes(seed=1), at, block.size) >> np.uint64(32)
+    found["check"] = tx.window_hashes(tx.mix(block.hashes + np.uint64(1)), at, block.size) >> np.uint64(32)
     found["first"] = block.order[at]
     order = np.lexsort((found["first"], found["check"], found["key"]))
     ranked = found[order]
@@ -197,7 +199,7 @@ def window_keys(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def local_symbols(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """The distinct symbol hashes of a block, sorted, and whether several of its documents have them."""
-    low, _, keys = block.symbols()
+    low, _, keys = block.symbols
     owner = block.order[low]
     order = np.lexsort((owner, keys))
     keys, owner = keys[order], owner[order]
@@ -276,7 +278,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, window_words: int = 13)
 
 def kept_words(block: Block, keep: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Results for the documents of a block, a few at a time."""
-    first, texts = block.words.first, block.texts.cast(pa.large_string()).cast(pa.large_binary())
+    first, texts = block.first, block.texts.combine_chunks().cast(pa.large_string()).cast(pa.large_binary())
     removed = np.concatenate([[0], np.cumsum(~keep)])
     gone = np.diff(removed[first])
     for k in range(0, len(texts), 500):
@@ -285,6 +287,6 @@ def kept_words(block: Block, keep: np.ndarray) -> Iterator[pa.RecordBatch]:
             words = text.split()
             kept.append(b" ".join(compress(words, keep[first[i] : first[i + 1]].tolist()) if gone[i] else words))
         yield pa.RecordBatch.from_arrays(
-            [block.doc_ids[k : k + 500].combine_chunks(), pa.array(block.words.counts[k : k + 500]), pa.array(gone[k : k + 500]), pa.array(kept, pa.binary())],
+            [block.doc_ids[k : k + 500].combine_chunks(), pa.array(block.counts[k : k + 500]), pa.array(gone[k : k + 500]), pa.array(kept, pa.binary())],
             ["doc_id", "n_words", "n_removed", "kept"],
         )
