@@ -87,7 +87,7 @@ class ArchiveWriter:
     def __init__(self, uri: str, dictionary: bytes):
         store, path = open_store(uri)
         store.create_dir(path.rsplit("/", 1)[0], recursive=True)
-        self.out, self.payload_bytes, self.records = store.open_output_stream(path), 0, 0
+        self.out, self.payload_bytes, self.records = store.open_output_stream(path, compression=None), 0, 0
         self.out.write(struct.pack("<II", DICTIONARY_FRAME, len(dictionary)) + dictionary)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         self.frames = zstandard.ZstdCompressor(level=3, dict_data=shared, write_checksum=True)
@@ -108,7 +108,7 @@ def read_archive(uri: str) -> Iterator[Record]:
     with wrong headers or lengths.
     """
     store, path = open_store(uri)
-    with store.open_input_stream(path) as file:
+    with store.open_input_stream(path, compression=None) as file:
         magic, size = struct.unpack("<II", file.read(8).ljust(8, b"\0"))
         dictionary = file.read(size) if magic == DICTIONARY_FRAME else b""
         if magic != DICTIONARY_FRAME or len(dictionary) != size:
