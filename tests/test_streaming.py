@@ -1,6 +1,7 @@
 """Streaming jobs over several micro-batches and restarts equal their batch definitions."""
 
 import datetime as dt
+import random
 
 import pytest
 from pyspark.sql import Window
@@ -13,7 +14,6 @@ from tickforge.operators.messages import decoded_feed, tag_messages
 from tickforge.schemas import TICK_MESSAGES
 from tickforge.session import run_folder
 from tickforge.streaming import jobs as J
-from tickforge.streaming.snapshots import read_keyed
 from tickforge.streaming.sources import close_stream, message_stream
 
 T0 = dt.datetime(2025, 3, 3, 9, 0, tzinfo=dt.timezone.utc)
@@ -118,18 +118,18 @@ def test_keyed_tables(spark, feed_dir):
         F.max_by("price", last_key(F.col("timestamp"), F.col("price"))).alias("last_price"),
         F.count(F.lit(1)).alias("messages"),
     )
-    got = read_keyed(spark, f"{root}/lp")
+    got = J.latest_price_table().read(spark, f"{root}/lp")
     assert diff(_rows(got), _rows(want), want.columns) is None
 
     _run(spark, feed_dir, lambda s: J.running_volume(s, f"{root}/rv", f"{root}/ck2"))
     want = used.groupBy(F.to_date("timestamp").alias("date"), "symbol").agg(
         F.sum("volume").alias("total_volume"), F.count(F.lit(1)).alias("ticks"), F.max("publish_time").alias("last_publish")
     )
-    got = read_keyed(spark, f"{root}/rv")
+    got = J.running_volume_table().read(spark, f"{root}/rv")
     assert diff(_rows(got), _rows(want), want.columns) is None
 
     _run(spark, feed_dir, lambda s: J.reject_counts(s, f"{root}/rc", f"{root}/ck3"))
-    got = {r["reason"]: r["deliveries"] for r in read_keyed(spark, f"{root}/rc").collect()}
+    got = {r["reason"]: r["deliveries"] for r in J.reject_count_table().read(spark, f"{root}/rc").collect()}
     assert got == {"bad_json": 1, "bad_price": 1}
 
 
@@ -143,11 +143,51 @@ def test_alerts_judge_late_messages_in_event_order(spark, feed_dir):
         .withColumn("change", F.col("price") / F.col("prev_price") - 1)
         .where("prev_price is not null and abs(change) > 0.05")
     )
-    got = read_keyed(spark, f"{root}/a").select(*want.columns)
+    got = J.read_alerts(spark, f"{root}/a").select(*want.columns)
     assert diff(_rows(got), _rows(want), want.columns) is None
     assert 900 in {r["message_id"] for r in want.collect()}
 
 
+def test_streams_do_not_depend_on_arrival_order(spark):
+    """A made-up feed in shuffled files, with a far-future tick and a quiet first file, equals the batch result."""
+    root, rows = run_folder(spark, "t-shuffled"), _messages()
+    rows.append((903, T0 + dt.timedelta(minutes=2), _payload(T0 + dt.timedelta(days=300), "TCS", 101.0, 3)))
+    rows.append((904, T0 - dt.timedelta(days=10), _payload(T0 - dt.timedelta(days=10), "INFY", 99.0, 4)))
+    quiet = [r for r in rows if r[0] == 902]
+    rest = random.Random(7).sample([r for r in rows if r[0] != 902], len(rows) - 1)
+    for k, part in enumerate([quiet, rest[::3], rest[1::3], rest[2::3]]):
+        spark.createDataFrame(part, TICK_MESSAGES).coalesce(1).write.parquet(f"{root}/in/part{k}")
+    feed, control = f"{root}/in/*", f"{root}/control"
+    used = decoded_feed(spark.createDataFrame(rows, TICK_MESSAGES)).where(B.usable())
+
+    def on_time(lag):
+        return used.where(F.col("publish_time") <= F.col("timestamp") + F.expr(f"INTERVAL {lag}"))
+
+    def same(got, want):
+        assert diff(_rows(got), _rows(want.select(*got.columns)), got.columns) is None
+
+    _run(spark, feed, lambda s: J.daily_bars(s, f"{root}/db", f"{root}/ck1"))
+    same(J.daily_bar_table().read(spark, f"{root}/db"), B.ohlc(on_time("1 hour"), [B.trade_date().alias("date"), F.col("symbol")], ticks_name="ticks"))
+    _run(spark, feed, lambda s: J.running_volume(s, f"{root}/rv", f"{root}/ck2"))
+    assert J.running_volume_table().read(spark, f"{root}/rv").agg(F.sum("ticks")).first()[0] == used.count()
+    _run(spark, feed, lambda s: J.dedup_messages(s, f"{root}/dd", f"{root}/ck3"))
+    assert sorted(r[0] for r in spark.read.parquet(f"{root}/dd").select("message_id").collect()) == sorted({r[0] for r in rows})
+
+    def minutes():
+        return J.minute_bars(message_stream(spark, feed, control, 1), f"{root}/mb", f"{root}/ck4", settle="30 days")
+
+    J.run_to_end(minutes)
+    close_stream(spark, control)
+    J.run_to_end(minutes)
+    want = B.ohlc(on_time("10 minutes"), [F.date_trunc("minute", "timestamp").alias("window_start"), F.col("symbol")], "volume", "ticks")
+    same(spark.read.parquet(f"{root}/mb").drop("batch_id", "window_end"), want)
+
+    _run(spark, feed, lambda s: J.price_alerts(s, f"{root}/h", f"{root}/a", f"{root}/ck5"))
+    w = Window.partitionBy("symbol").orderBy("timestamp", "message_id")
+    want = used.withColumn("prev_price", F.lag("price").over(w)).withColumn("change", F.col("price") / F.col("prev_price") - 1)
+    same(J.read_alerts(spark, f"{root}/a"), want.where("abs(change) > 0.05"))
+
+
 def test_dedup_stream(spark, feed_dir):
     root = run_folder(spark, "t-dedup")
     _run(spark, feed_dir, lambda s: J.dedup_messages(s, f"{root}/o", f"{root}/ck"))

@@ -12,19 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tickforge.schemas import BRONZE, REJECTS
-from tickforge.session import path_exists, run_folder, use_utc
+from tickforge.session import run_folder, use_utc
 from tickforge.sources.tables import table_path
 from tickforge.streaming import jobs as J
-from tickforge.streaming.snapshots import read_keyed
+from tickforge.streaming.parts import read_parts
 from tickforge.streaming.sources import close_stream, message_stream
 
 
-def read_output(spark: SparkSession, path: str, schema: StructType | None = None, columns: list[str] | None = None) -> DataFrame:
-    """Read a job's output folder; an output with no rows yet is an empty frame."""
-    if not path_exists(spark, path) and schema is not None:
-        return spark.createDataFrame([], schema)
-    df = spark.read.parquet(path)
-    return df.select(*(columns or [f.name for f in schema.fields]))
+def read_output(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A job's output table with its declared columns; without rows yet it is an empty frame."""
+    return read_parts(spark, path, ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)).drop("batch_id")
 
 
 def _feed(spark: SparkSession, data_dir: str, control: str | None = None) -> DataFrame:
@@ -42,14 +39,14 @@ def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected deliveries per reason, kept current by a stream over the feed."""
     root = run_folder(spark, "stream-rejects")
     J.run_to_end(lambda: J.reject_counts(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
-    return _snapshot(spark, f"{root}/table", "reason string, deliveries bigint")
+    return J.reject_count_table().read(spark, f"{root}/table")
 
 
 def stream_dedup_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed with each message id passed once, de-duplicated in a stream."""
     root = run_folder(spark, "stream-dedup")
     J.run_to_end(lambda: J.dedup_messages(_feed(spark, data_dir), f"{root}/out", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/out").select("message_id", "publish_time", "payload")
+    return read_parts(spark, f"{root}/out", "message_id bigint, publish_time timestamp, payload binary").drop("batch_id")
 
 
 def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,52 +60,40 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     control = f"{root}/control"
     close_stream(spark, control)
     J.run_to_end(lambda: J.minute_bars(_feed(spark, data_dir, control), f"{root}/out", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/out").select(
-        "symbol", "window_start", "window_end", "open_price", "high_price", "low_price", "close_price", "volume", "ticks"
+    bars = (
+        "symbol string, window_start timestamp, window_end timestamp, open_price double, high_price double, low_price double,"
+        " close_price double, volume bigint, ticks bigint"
     )
+    return read_parts(spark, f"{root}/out", bars).drop("batch_id")
 
 
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used messages published more than ten minutes after their event time, as a side table."""
     root = run_folder(spark, "stream-late")
     J.run_to_end(lambda: J.late_ticks(_feed(spark, data_dir), f"{root}/out", f"{root}/_checkpoint"))
-    return spark.read.parquet(f"{root}/out").select(
-        "message_id", "symbol", "timestamp", "publish_time", "price", "volume", "lag_s"
-    )
-
-
-def _snapshot(spark: SparkSession, path: str, ddl: str) -> DataFrame:
-    snap = read_keyed(spark, path)
-    if snap is None:
-        return spark.createDataFrame([], ddl)
-    cols = [c.strip().split(" ")[0] for c in ddl.split(",")]
-    return snap.select(*cols)
+    late = "message_id bigint, symbol string, timestamp timestamp, publish_time timestamp, price double, volume bigint, lag_s double"
+    return read_parts(spark, f"{root}/out", late).drop("batch_id")
 
 
 def stream_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily bars kept current by a stream, from messages at most one hour late."""
     root = run_folder(spark, "stream-daily-bars")
     J.run_to_end(lambda: J.daily_bars(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
-    return _snapshot(
-        spark,
-        f"{root}/table",
-        "date date, symbol string, open_price double, high_price double, low_price double, close_price double,"
-        " total_volume bigint, ticks bigint",
-    )
+    return J.daily_bar_table().read(spark, f"{root}/table")
 
 
 def stream_latest_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest price by event time, upserted by a stream."""
     root = run_folder(spark, "stream-latest")
     J.run_to_end(lambda: J.latest_price(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
-    return _snapshot(spark, f"{root}/table", "symbol string, last_timestamp timestamp, last_price double, messages bigint")
+    return J.latest_price_table().read(spark, f"{root}/table")
 
 
 def stream_running_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume, ticks and last publish time per date and symbol, upserted by a stream."""
     root = run_folder(spark, "stream-volume")
     J.run_to_end(lambda: J.running_volume(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
-    return _snapshot(spark, f"{root}/table", "date date, symbol string, total_volume bigint, ticks bigint, last_publish timestamp")
+    return J.running_volume_table().read(spark, f"{root}/table")
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,11 +102,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     J.run_to_end(
         lambda: J.price_alerts(_feed(spark, data_dir), f"{root}/history", f"{root}/alerts", f"{root}/_checkpoint")
     )
-    return _snapshot(
-        spark,
-        f"{root}/alerts",
-        "message_id bigint, symbol string, timestamp timestamp, price double, prev_price double, change double",
-    )
+    return J.read_alerts(spark, f"{root}/alerts")
 
 
 def message_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,40 +4,36 @@ Every job reads deliveries as a stream, decodes them with the same operators
 as the batch jobs, and writes with a checkpoint so a restart neither repeats
 nor loses input:
 
-* append-only outputs use Spark's Parquet file sink (exactly-once through its
-  commit log);
-* outputs with two tables use ``foreachBatch`` and write one folder per batch
-  id, which a replayed batch overwrites;
-* keyed tables take each batch's changed rows and replace rows by key,
-  rewriting only the partitions the batch touches.
-
-De-duplication by message id keeps per-id state only within a watermark on
-the publish time; broker redeliveries arrive within the topic's retention, so
-the de-duplication horizon equals that retention.
+* every output table has one folder per batch id, which a replayed batch
+  overwrites;
+* keyed tables hold what each batch adds to a key, such as its first and last
+  price and its volume; reading the table merges these parts, so the result
+  does not depend on the order in which messages arrive.
+
+Message ids are looked up in a stored table of seen ids, so a redelivery is
+recognised however late it comes.  No watermark drops messages.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickforge.functions.ordering import last_key, time_id_key
+from tickforge.functions.ordering import first_key, last_key, time_id_key
 from tickforge.operators.sequences import previous_by_key
 from tickforge.operators import bars as B
 from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_price_lines
 from tickforge.operators.feed import latency_seconds
 from tickforge.operators.messages import BRONZE_SELECT, tag_messages
 from tickforge.sources.tables import with_date_partition
-from tickforge.streaming.snapshots import upsert
+from tickforge.streaming.parts import new_messages, read_parts, write_part
 from tickforge.streaming.sources import not_marker
 
-RETENTION = "7 days"  # how long the broker may redeliver a message
-
-
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -59,10 +55,6 @@ def used_messages(stream: DataFrame) -> DataFrame:
     )
 
 
-def _per_batch_folder(path: str, batch_id: int) -> str:
-    return f"{path.rstrip('/')}/batch_id={batch_id}"
-
-
 # ------------------------------------------------------------------ ingest
 def ingest(
     stream: DataFrame,
@@ -82,14 +74,12 @@ def ingest(
         tagged = decoded(batch).persist()
         try:
             bronze = tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT)
-            with_date_partition(bronze, "bronze").write.mode("overwrite").partitionBy("date").parquet(
-                _per_batch_folder(bronze_path, batch_id)
-            )
-            tagged.where(F.col("reason").isNotNull()).select(
+            write_part(with_date_partition(bronze, "bronze"), bronze_path, batch_id, "date")
+            write_part(tagged.where(F.col("reason").isNotNull()).select(
                 F.lit("message").alias("stage"),
                 "reason",
                 F.make_valid_utf8(F.col("payload").cast("string")).alias("payload"),
-            ).write.mode("overwrite").parquet(_per_batch_folder(rejects_path, batch_id))
+            ), rejects_path, batch_id)
         finally:
             tagged.unpersist()
 
@@ -112,10 +102,8 @@ def cleanse_landing(
         tagged = tag_price_lines(batch, "value").persist()
         try:
             silver = with_date_partition(accepted_lines(tagged, stamp), "silver")
-            silver.write.mode("overwrite").partitionBy("date").parquet(_per_batch_folder(silver_path, batch_id))
-            rejected_lines(tagged, "value").write.mode("overwrite").parquet(
-                _per_batch_folder(rejects_path, batch_id)
-            )
+            write_part(silver, silver_path, batch_id, "date")
+            write_part(rejected_lines(tagged, "value"), rejects_path, batch_id)
         finally:
             tagged.unpersist()
 
@@ -133,162 +121,210 @@ def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 # ------------------------------------------------------- de-duplication
-def dedup_by_id(stream: DataFrame, horizon: str = RETENTION) -> DataFrame:
-    """Pass each message id once; id state expires after ``horizon`` of publish time."""
-    return stream.withWatermark("publish_time", horizon).dropDuplicatesWithinWatermark(["message_id"])
+Write = Callable[[DataFrame, int], None]
 
 
-def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Pass each message id once downstream, appending to a Parquet table."""
-    out = dedup_by_id(stream).where(not_marker()).select("message_id", "publish_time", "payload")
-    w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).outputMode(
-        "append"
-    )
-    return _start(w, available_now, None)
+def _per_message(stream: DataFrame, checkpoint: str, write: Write, available_now: bool) -> StreamingQuery:
+    """Call ``write`` with each micro-batch's new messages, every message id once."""
 
+    def run(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_messages(batch, batch_id, f"{checkpoint.rstrip('/')}-ids")
+        try:
+            write(fresh, batch_id)
+        finally:
+            fresh.unpersist()
 
-# ----------------------------------------------------------------- bars
-def _bar_aggs(volume_name: str):
-    return B.ohlc_columns(volume_name=volume_name, ticks_name="ticks")
+    return _start(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), available_now, None)
 
 
-def minute_bars(
-    stream: DataFrame,
-    out_path: str,
-    checkpoint: str,
-    max_lag: str = "10 minutes",
-    watermark_delay: str = "15 minutes",
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Final one-minute bars, each written once when its window closes.
+def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Pass each message id once downstream, appending to a Parquet table."""
 
-    A message is on time when published at most ``max_lag`` after its event
-    time; later ones are left to the late-tick side output.  The watermark on
-    event time trails the newest event by ``watermark_delay`` (the lag plus an
-    allowance for clock skew and arrival order), which bounds both the window
-    state and the per-id de-duplication state.
-    """
-    used = used_messages(stream)
-    on_time = used.where(F.col("publish_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_lag}"))
-    wm = on_time.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(["message_id"])
-    bars = (
-        wm.where(not_marker())
-        .groupBy(F.window("timestamp", "1 minute").alias("w"), "symbol")
-        .agg(*_bar_aggs("volume"))
-    )
-    out = bars.select(
-        "symbol",
-        F.col("w.start").alias("window_start"),
-        F.col("w.end").alias("window_end"),
-        "open_price",
-        "high_price",
-        "low_price",
-        "close_price",
-        "volume",
-        "ticks",
-    )
-    w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).outputMode(
-        "append"
-    )
-    return _start(w, available_now, None)
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        write_part(fresh.where(not_marker()).select("message_id", "publish_time", "payload"), out_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
 
 
 def late_ticks(
     stream: DataFrame, out_path: str, checkpoint: str, max_lag: str = "10 minutes", available_now: bool = True
 ) -> StreamingQuery:
     """Side output: used messages published more than ``max_lag`` after their event time."""
-    used = dedup_by_id(used_messages(stream)).where(not_marker())
-    late = used.where(F.col("publish_time") > F.col("timestamp") + F.expr(f"INTERVAL {max_lag}"))
-    out = late.select(
-        "message_id",
-        "symbol",
-        "timestamp",
-        "publish_time",
-        "price",
-        "volume",
-        latency_seconds("publish_time", "timestamp").alias("lag_s"),
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        used = used_messages(fresh).where(not_marker() & ~_on_time(max_lag))
+        lag = latency_seconds("publish_time", "timestamp").alias("lag_s")
+        write_part(used.select("message_id", "symbol", "timestamp", "publish_time", "price", "volume", lag), out_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
+
+
+def _on_time(max_lag: str) -> Column:
+    return F.col("publish_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_lag}")
+
+
+# --------------------------------------------------------- keyed tables
+@dataclass(frozen=True)
+class KeyedTable:
+    """Totals by key: how one batch's rows are summed up, and how the sums are merged."""
+
+    keys: str
+    parts: str
+    sums: tuple[Column, ...]
+    merged: tuple[Column, ...]
+
+    def write(self, rows: DataFrame, path: str, batch_id: int) -> None:
+        keys = [k.split()[0] for k in self.keys.split(", ")]
+        write_part(rows.groupBy(*keys).agg(*self.sums), path, batch_id)
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        """The table as of the last batch, one row per key."""
+        keys = [k.split()[0] for k in self.keys.split(", ")]
+        return read_parts(spark, path, f"{self.keys}, {self.parts}").groupBy(*keys).agg(*self.merged)
+
+
+def bar_table(keys: str, volume_name: str) -> KeyedTable:
+    """Bars by ``keys``; open and close keep the order keys of their ticks."""
+    first, last = (key(F.col("timestamp"), F.col("price")) for key in (first_key, last_key))
+    return KeyedTable(
+        keys,
+        "first_key decimal(38,0), last_key decimal(38,0), open_price double, high_price double, low_price double, "
+        f"close_price double, {volume_name} bigint, ticks bigint",
+        (F.min(first).alias("first_key"), F.max(last).alias("last_key"), *B.ohlc_columns(volume_name=volume_name, ticks_name="ticks")),
+        (
+            F.min_by("open_price", "first_key").alias("open_price"),
+            F.max("high_price").alias("high_price"),
+            F.min("low_price").alias("low_price"),
+            F.max_by("close_price", "last_key").alias("close_price"),
+            F.sum(volume_name).alias(volume_name),
+            F.sum("ticks").alias("ticks"),
+        ),
     )
-    w = out.writeStream.format("parquet").option("path", out_path).option("checkpointLocation", checkpoint).outputMode(
-        "append"
+
+
+def daily_bar_table() -> KeyedTable:
+    return bar_table("date date, symbol string", "total_volume")
+
+
+def latest_price_table() -> KeyedTable:
+    last = last_key(F.col("timestamp"), F.col("price"))
+    return KeyedTable(
+        "symbol string",
+        "last_key decimal(38,0), last_timestamp timestamp, last_price double, messages bigint",
+        (
+            F.max(last).alias("last_key"),
+            F.max("timestamp").alias("last_timestamp"),
+            F.max_by("price", last).alias("last_price"),
+            F.count(F.lit(1)).alias("messages"),
+        ),
+        (
+            F.max("last_timestamp").alias("last_timestamp"),
+            F.max_by("last_price", "last_key").alias("last_price"),
+            F.sum("messages").alias("messages"),
+        ),
     )
-    return _start(w, available_now, None)
 
 
-def _keyed_table(
-    updates: DataFrame,
-    path: str,
-    keys: list[str],
-    checkpoint: str,
-    available_now: bool,
-    partition_by: str | None = None,
-) -> StreamingQuery:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        upsert(batch, path, keys, partition_by=partition_by)
+def running_volume_table() -> KeyedTable:
+    return KeyedTable(
+        "date date, symbol string",
+        "total_volume bigint, ticks bigint, last_publish timestamp",
+        (F.sum("volume").cast("bigint").alias("total_volume"), F.count(F.lit(1)).alias("ticks"), F.max("publish_time").alias("last_publish")),
+        (F.sum("total_volume").alias("total_volume"), F.sum("ticks").alias("ticks"), F.max("last_publish").alias("last_publish")),
+    )
 
-    w = updates.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, available_now, None)
+
+def reject_count_table() -> KeyedTable:
+    return KeyedTable(
+        "reason string", "deliveries bigint", (F.count(F.lit(1)).alias("deliveries"),), (F.sum("deliveries").alias("deliveries"),)
+    )
 
 
 def daily_bars(
-    stream: DataFrame,
-    table_path: str,
-    checkpoint: str,
-    max_lag: str = "1 hour",
-    watermark_delay: str = "65 minutes",
-    available_now: bool = True,
+    stream: DataFrame, table_path: str, checkpoint: str, max_lag: str = "1 hour", available_now: bool = True
 ) -> StreamingQuery:
-    """Daily bars kept current in a keyed table; messages over ``max_lag`` late are dropped."""
-    used = used_messages(stream)
-    on_time = used.where(F.col("publish_time") <= F.col("timestamp") + F.expr(f"INTERVAL {max_lag}"))
-    wm = on_time.withWatermark("timestamp", watermark_delay).dropDuplicatesWithinWatermark(["message_id"])
-    bars = (
-        wm.where(not_marker())
-        .groupBy(F.window("timestamp", "1 day").alias("w"), "symbol")
-        .agg(*_bar_aggs("total_volume"))
-        .select(
-            F.to_date(F.col("w.start")).alias("date"),
-            "symbol",
-            "open_price",
-            "high_price",
-            "low_price",
-            "close_price",
-            "total_volume",
-            "ticks",
-        )
-    )
-    return _keyed_table(bars, table_path, ["date", "symbol"], checkpoint, available_now, partition_by="date")
+    """Daily bars kept current in a keyed table; messages published over ``max_lag`` late are dropped."""
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        used = used_messages(fresh).where(not_marker() & _on_time(max_lag))
+        daily_bar_table().write(used.withColumn("date", B.trade_date()), table_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
 
 
 def latest_price(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Each symbol's latest price by event time; late messages count but never overwrite."""
-    used = dedup_by_id(used_messages(stream)).where(not_marker() & F.col("symbol").isNotNull())
-    key = last_key(F.col("timestamp"), F.col("price"))
-    agg = used.groupBy("symbol").agg(
-        F.max("timestamp").alias("last_timestamp"),
-        F.max_by("price", key).alias("last_price"),
-        F.count(F.lit(1)).alias("messages"),
-    )
-    return _keyed_table(agg, table_path, ["symbol"], checkpoint, available_now)
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        latest_price_table().write(used_messages(fresh).where(not_marker() & F.col("symbol").isNotNull()), table_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
 
 
 def running_volume(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Volume, ticks and last publish time per (date, symbol), with no lateness limit."""
-    used = dedup_by_id(used_messages(stream)).where(not_marker())
-    agg = used.groupBy(F.to_date("timestamp").alias("date"), "symbol").agg(
-        F.sum("volume").cast("bigint").alias("total_volume"),
-        F.count(F.lit(1)).alias("ticks"),
-        F.max("publish_time").alias("last_publish"),
-    )
-    return _keyed_table(agg, table_path, ["date", "symbol"], checkpoint, available_now, partition_by="date")
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        used = used_messages(fresh).where(not_marker()).withColumn("date", B.trade_date())
+        running_volume_table().write(used, table_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
 
 
 def reject_counts(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Rejected deliveries per reason (every delivery counts)."""
-    t = decoded(stream.where(not_marker()))
-    agg = t.where(F.col("reason").isNotNull()).groupBy("reason").agg(F.count(F.lit(1)).alias("deliveries"))
-    return _keyed_table(agg, table_path, ["reason"], checkpoint, available_now)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        rejected = decoded(batch.where(not_marker())).where(F.col("reason").isNotNull())
+        reject_count_table().write(rejected, table_path, batch_id)
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, None)
+
+
+# ---------------------------------------------------------- minute bars
+def minute_bars(
+    stream: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    max_lag: str = "10 minutes",
+    settle: str = "7 days",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Final one-minute bars, each written once when its window is final.
+
+    A message is on time when published at most ``max_lag`` after its event time.  A
+    window is final once some message was published ``max_lag`` and ``settle`` after its
+    end; only publish times count, so a wrong event time can't close windows early.  Until
+    then each batch's share of a window waits in a table by date, not in memory.  On-time
+    messages that arrive after their window was written go to the table ``<out_path>-late``.
+    """
+    table, waiting = bar_table("symbol string, window_start timestamp", "volume"), f"{checkpoint.rstrip('/')}-windows"
+    final_at = F.col("window_start") + F.expr(f"INTERVAL 1 minute + INTERVAL {max_lag} + INTERVAL {settle}")
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        spark, clock = fresh.sparkSession, f"{checkpoint.rstrip('/')}-clock"
+        write_part(fresh.agg(F.max("publish_time").alias("published")), clock, batch_id)
+        times = read_parts(spark, clock, "published timestamp").where(F.col("batch_id") <= batch_id)
+        before = F.max(F.when(F.col("batch_id") < batch_id, F.col("published")))
+        # Two scalars, as micros: publish times run to the year 9999 when a replay is closed.
+        before, now = times.agg(F.unix_micros(before), F.unix_micros(F.max("published"))).first()
+        due = F.unix_micros(final_at)
+        written = due <= F.lit(before) if before is not None else F.lit(False)
+
+        used = used_messages(fresh).where(not_marker() & _on_time(max_lag))
+        used = used.withColumn("window_start", F.date_trunc("minute", "timestamp"))
+        write_part(used.where(written).drop("window_start"), f"{out_path.rstrip('/')}-late", batch_id)
+        table.write(used.where(~written), waiting, batch_id)
+        parts = read_parts(spark, waiting, f"{table.keys}, {table.parts}").where(F.col("batch_id") <= batch_id)
+        ready = parts.where(~written & (due <= F.lit(now))) if now is not None else parts.limit(0)
+        bars = ready.groupBy("symbol", "window_start").agg(*table.merged)
+        end = (F.col("window_start") + F.expr("INTERVAL 1 minute")).alias("window_end")
+        write_part(
+            bars.select("symbol", "window_start", end, "open_price", "high_price", "low_price", "close_price", "volume", "ticks"),
+            out_path, batch_id,
+        )
+
+    return _per_message(stream, checkpoint, write, available_now)
 
 
 # --------------------------------------------------------------- alerts
@@ -310,18 +346,19 @@ def price_alerts(
     plus ``lookback_days`` to find each symbol's preceding message; only
     symbols without one there trigger a read of older dates.  The previous
     message is found per (symbol, minute) with a carried value across minutes,
-    so a busy symbol is spread over many tasks.  Judgements replace the alert
-    rows of their messages, so a replayed batch rewrites the same rows.
+    so a busy symbol is spread over many tasks.  Every judgement is stored,
+    and ``read_alerts`` takes the last one, so a late message can clear an alert.
     """
-    used = dedup_by_id(used_messages(stream)).where(not_marker() & F.col("symbol").isNotNull())
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        rows = batch.select("message_id", "symbol", "timestamp", "price", F.to_date("timestamp").alias("date"))
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        spark = fresh.sparkSession
+        used = used_messages(fresh).where(not_marker() & F.col("symbol").isNotNull())
+        rows = used.select("message_id", "symbol", "timestamp", "price", F.to_date("timestamp").alias("date"))
         if rows.isEmpty():
             return
-        rows.write.mode("overwrite").partitionBy("date").parquet(_per_batch_folder(history_path, batch_id))
-        history = spark.read.parquet(history_path).where(F.col("batch_id") <= batch_id).drop("batch_id")
+        write_part(rows, history_path, batch_id, "date")
+        history = read_parts(spark, history_path, "message_id bigint, symbol string, timestamp timestamp, price double, date date")
+        history = history.where(F.col("batch_id") <= batch_id).drop("batch_id")
         lows = rows.groupBy("symbol").agg(F.min("timestamp").alias("lo"))
         # One scalar: the earliest event date any symbol is re-judged from.
         first_day = lows.agg(F.min(F.to_date("lo"))).first()[0]
@@ -352,13 +389,22 @@ def price_alerts(
             "price",
             "prev_price",
             change.alias("change"),
-            F.to_date("timestamp").alias("date"),
             F.coalesce(F.col("prev_price").isNotNull() & (F.abs(change) > threshold), F.lit(False)).alias("alert"),
         )
-        upsert(verdict, alerts_path, ["message_id"], partition_by="date", keep="alert")
+        write_part(verdict, alerts_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
+
+
+ALERTS = "message_id bigint, symbol string, timestamp timestamp, price double, prev_price double, change double"
+
 
-    w = used.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, available_now, None)
+def read_alerts(spark: SparkSession, alerts_path: str) -> DataFrame:
+    """The alerts that stand: each message's last judgement counts."""
+    judged = read_parts(spark, alerts_path, f"{ALERTS}, alert boolean")
+    names = [x.split()[0] for x in ALERTS.split(", ")]
+    last = judged.groupBy("message_id").agg(F.max_by(F.struct(*names, "alert"), "batch_id").alias("last"))
+    return last.where("last.alert").select(*[f"last.{x}" for x in names])
 
 
 def run_to_end(start: Callable[[], StreamingQuery]) -> None:
