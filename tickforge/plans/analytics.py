@@ -5,13 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.components import connected_components
 from tickforge.operators import bars as B
 from tickforge.operators import series as S
 from tickforge.operators import sequences as SQ
 from tickforge.operators import stats as ST
+from tickforge.operators.components import connected_components
 from tickforge.operators.messages import decoded_feed
 from tickforge.plans.batch import feed_bars, silver_bars, silver_ticks, tick_messages
+from tickforge.session import computed_once
 
 
 def _feed_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,12 +59,12 @@ def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_bar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading days inside a symbol's first..last bar range on which it has no bar."""
-    return S.missing_bar_days(silver_bars(spark, data_dir))
+    return S.missing_bar_days(computed_once(silver_bars(spark, data_dir)))
 
 
 def forward_filled_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A close for every symbol and trading day from its first bar, carrying the last known close."""
-    return S.forward_filled_closes(silver_bars(spark, data_dir))
+    return S.forward_filled_closes(computed_once(silver_bars(spark, data_dir)))
 
 
 def top_movers_daily(spark: SparkSession, data_dir: str, top: int = 3) -> DataFrame:
@@ -120,13 +121,13 @@ def correlation_groups(spark: SparkSession, data_dir: str, min_days: int = 20, t
 
 def symbol_return_clusters(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     """K-means peer groups of feed symbols by mean return, return volatility and liquidity."""
-    feats = ST.return_profile_features(feed_bars(spark, data_dir), min_bars=10)
+    feats = ST.return_profile_features(computed_once(feed_bars(spark, data_dir)), min_bars=10)
     return ST.kmeans_fixed_start(feats, "symbol", ["f_mean", "f_std", "f_liq"], k=k)
 
 
 def volume_forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day volume forecasts for the last ten feed dates, learned from earlier bars only."""
-    return ST.volume_forecast(feed_bars(spark, data_dir), holdout_dates=10, lags=5)
+    return ST.volume_forecast(computed_once(feed_bars(spark, data_dir)), holdout_dates=10, lags=5)
 
 
 def sigma_clipped_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,7 +144,7 @@ def garch_volatility_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def tick_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust z-scores of each feed tick's price (per symbol and day) and size (per symbol and hour)."""
     f = decoded_feed(tick_messages(spark, data_dir)).where(B.usable() & F.col("symbol").isNotNull())
-    return ST.anomaly_scores(f)
+    return ST.anomaly_scores(computed_once(f))
 
 
 def cross_exchange_spread(spark: SparkSession, data_dir: str, tolerance_s: int = 60) -> DataFrame:

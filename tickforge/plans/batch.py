@@ -20,7 +20,7 @@ from tickforge.operators.csv_lines import rejected_lines, tag_price_lines
 from tickforge.operators.messages import bronze_rows, decoded_feed, rejected_messages, tag_messages
 from tickforge.plans import jobs
 from tickforge.schemas import GOLD_COLUMNS, SILVER_COLUMNS, TRACKED_SYMBOLS
-from tickforge.session import run_folder, use_utc
+from tickforge.session import computed_once, run_folder, use_utc
 from tickforge.sources import tables as T
 
 
@@ -329,7 +329,7 @@ def gold_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def stale_gold_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prior gold bars that disagree with a recomputation, on dates both cover."""
     prior = prior_gold(spark, data_dir)
-    new = silver_bars(spark, data_dir)
+    new = computed_once(silver_bars(spark, data_dir))
     common = prior.select("date").distinct().join(new.select("date").distinct(), "date")
     p = prior.join(common, "date", "left_semi")
     n = new.join(common, "date", "left_semi")
@@ -544,7 +544,7 @@ def heavy_hitter_symbols(spark: SparkSession, data_dir: str, min_share: float =
     universe, not by the message count; the counts are exact.
     """
     f = decoded_feed(tick_messages(spark, data_dir)).where(F.col("symbol").isNotNull())
-    counts = f.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_messages"))
+    counts = computed_once(f.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_messages")))
     # One scalar: the number of messages with a symbol.
     total = counts.agg(F.sum("est_messages")).first()[0] or 0
     return counts.select(
@@ -565,8 +565,14 @@ def approx_distinct_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sampled_ticks(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each silver row kept independently with ``fraction``."""
-    return silver_ticks(spark, data_dir).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Bernoulli sample: each silver row kept independently with ``fraction``.
+
+    A row's draw is a hash of the seed, its file's name and its place in the file, so it
+    doesn't depend on how the files are split into tasks.
+    """
+    rows = T.read_table(use_utc(spark), data_dir, "silver_ticks")
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 53)) / F.lit(2.0**53)
+    return rows.where(draw < fraction).select(*SILVER_COLUMNS)
 
 
 # ------------------------------------------------------- further reports
@@ -587,9 +593,16 @@ def silver_load_delay(spark: SparkSession, data_dir: str, gap: str = "1 hour") -
     several loads was loaded more than once, which inflates volumes in the
     daily summary unless reload copies are removed.
     """
-    s = silver_ticks(spark, data_dir).where(F.col("timestamp").isNotNull())
-    per_load = s.groupBy(B.trade_date().alias("date"), F.session_window("processed_at", gap).alias("load")).agg(
-        F.count(F.lit(1)).alias("rows"), F.min("processed_at").alias("load_start"), F.max("processed_at").alias("load_end")
+    s = silver_ticks(spark, data_dir).where(F.col("timestamp").isNotNull() & F.col("processed_at").isNotNull())
+    # Rows are summed up by minute before a date's minutes meet in one task.
+    minutes = s.groupBy(B.trade_date().alias("date"), F.date_trunc("minute", "processed_at").alias("minute")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("processed_at").alias("first"), F.max("processed_at").alias("last")
+    )
+    in_order = Window.partitionBy("date").orderBy("minute")
+    starts = F.coalesce(F.col("first") > F.lag("last").over(in_order) + F.expr(f"INTERVAL {gap}"), F.lit(False))
+    minutes = minutes.withColumn("starts", starts.cast("int")).withColumn("load", F.sum("starts").over(in_order))
+    per_load = minutes.groupBy("date", "load").agg(
+        F.sum("n").alias("rows"), F.min("first").alias("load_start"), F.max("last").alias("load_end")
     )
     day_end = F.unix_micros(F.date_add("date", 1).cast("timestamp"))
     loads_per_day = F.count(F.lit(1)).over(Window.partitionBy("date"))
@@ -624,7 +637,7 @@ def gold_repair_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     of dates the recomputation does not cover.  NULL symbols match NULL.
     """
     prior = prior_gold(spark, data_dir)
-    new = silver_bars(spark, data_dir)
+    new = computed_once(silver_bars(spark, data_dir))
     vals = ["open_price", "high_price", "low_price", "close_price", "total_volume"]
     p = prior.groupBy("date", "symbol").agg(
         F.count(F.lit(1)).alias("prior_rows"),

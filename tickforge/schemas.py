@@ -22,17 +22,18 @@ EXCHANGES = ("NSE", "BSE")
 # Column names of the six tick fields, in CSV field order.
 TICK_FIELDS = ("timestamp", "symbol", "price", "volume", "exchange", "data_source")
 
+# The patterns end with \z because $ also matches before a final line feed.
 # Price text: optional sign, digits with an optional point (or a leading point),
 # optional exponent.  Anything else (``1.5d``, ``0x1p3``, ``nan``, ``inf``) is refused.
-PRICE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+PRICE_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 
 # Volume text: an optional sign and ASCII digits only.
-VOLUME_PATTERN = r"^[+-]?\d+$"
+VOLUME_PATTERN = r"^[+-]?\d+\z"
 
 # ISO-8601 instants: a date, optionally a time to hours, minutes, seconds and
 # fractions, and a zone only after the seconds.  No zone means UTC.
 TIMESTAMP_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?)?)?)?$"
+    r"^\d{4}-\d{2}-\d{2}([T ]\d{2}(:\d{2}(:\d{2}(\.\d+)?(Z|[+-]\d{2}(:?\d{2})?)?)?)?)?\z"
 )
 
 # Header lines of the CSV exports start with this text (checked before trimming).

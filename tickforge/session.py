@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def use_utc(spark: SparkSession) -> SparkSession:
@@ -46,6 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or configured
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it in the shared folder, for results that are used several times."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint()
+
+
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared checkpoint folder."""
     root = checkpoint_root(spark)

@@ -21,9 +21,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tickforge.schemas import BRONZE, GOLD, GOLD_COLUMNS, REJECTS, SILVER
+from tickforge.session import computed_once
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -160,7 +161,10 @@ def read_layer(spark: SparkSession, lake: Lake, layer: str, keep_partition: bool
     is kept too, so callers can filter on it and prune whole folders.
     """
     names = [f.name for f in LAYER_SCHEMAS[layer].fields]
-    df = spark.read.parquet(lake.path(layer))
+    schema = LAYER_SCHEMAS[layer]
+    if layer in ("bronze", "silver"):
+        schema = StructType([*schema.fields, StructField("date", DateType())])
+    df = spark.read.schema(schema).parquet(lake.path(layer))
     if keep_partition and layer in ("bronze", "silver"):
         names = names + ["date"]
     return df.select(*names)
@@ -168,6 +172,9 @@ def read_layer(spark: SparkSession, lake: Lake, layer: str, keep_partition: bool
 
 def append(df: DataFrame, path: str, partition_by: str | None = None) -> None:
     """Append rows to a Parquet table (a rerun appends again, as in the source jobs)."""
+    if partition_by:
+        # Rows of a partition meet first, so it gets few files; large ones are split again.
+        df = df.hint("rebalance", partition_by)
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -187,6 +194,7 @@ def replace_gold_dates(spark: SparkSession, bars: DataFrame, lake: Lake) -> None
     """
     (
         bars.select(*GOLD_COLUMNS)
+        .hint("rebalance", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -226,7 +234,7 @@ def upsert_gold(spark: SparkSession, bars: DataFrame, lake: Lake) -> None:
     checkpointed to the shared folder first, because the overwrite replaces
     the files the merge reads.
     """
-    new = bars.select(*GOLD_COLUMNS)
+    new = computed_once(bars.select(*GOLD_COLUMNS))
     current = read_layer(spark, lake, "gold")
     touched = new.select("date").distinct()
     prior = current.join(touched, "date", "left_semi")
