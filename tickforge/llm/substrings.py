@@ -15,7 +15,6 @@ passages that very many documents share cost no more than others.
 
 from __future__ import annotations
 
-import hashlib
 import math
 import uuid
 from collections.abc import Callable, Iterator
