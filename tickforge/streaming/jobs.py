@@ -75,11 +75,10 @@ def ingest(
         try:
             bronze = tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT)
             write_part(with_date_partition(bronze, "bronze"), bronze_path, batch_id, "date")
-            write_part(tagged.where(F.col("reason").isNotNull()).select(
-                F.lit("message").alias("stage"),
-                "reason",
-                F.make_valid_utf8(F.col("payload").cast("string")).alias("payload"),
-            ), rejects_path, batch_id)
+            rejects = tagged.where(F.col("reason").isNotNull()).select(
+                F.lit("message").alias("stage"), "reason", F.make_valid_utf8(F.col("payload").cast("string")).alias("payload")
+            )
+            write_part(rejects, rejects_path, batch_id)
         finally:
             tagged.unpersist()
 
