@@ -55,6 +55,20 @@ def message_stream(
     return feed.unionByName(control.select("message_id", "publish_time", "payload"))
 
 
+def topic_messages(records: DataFrame) -> DataFrame:
+    """Records of one broker topic as ``(message_id, publish_time, payload)``.
+
+    ``records`` has the columns of Spark's Kafka source, as a stream or a batch.  Partition
+    and offset name a record for good, so together they make its id (offsets below 2**44):
+    a record that is read again after a restart keeps it.
+    """
+    return records.select(
+        F.shiftleft(F.col("partition").cast("long"), 44).bitwiseOR(F.col("offset")).alias("message_id"),
+        F.col("timestamp").alias("publish_time"),
+        F.col("value").alias("payload"),
+    )
+
+
 def not_marker() -> Column:
     """True for every row except the end-of-stream marker."""
     return F.col("message_id") != F.lit(END_MARKER_ID)
