@@ -31,7 +31,10 @@ BITS = 512
 CLOCK = 1 << 12
 #: Characters are told apart by one of this many classes.
 CLASSES = 256
-CHUNK_CHARS = 4 << 20
+#: Characters, and texts, that a task embeds at a time.
+CHUNK_CHARS, CHUNK_TEXTS = 1 << 20, 2048
+#: Fingerprints of one band that a task holds; larger bands are compared block by block.
+BAND_ROWS = 4096
 #: Below this many walks, one at a time is faster than all together.
 FEW_WALKS = 48
 
@@ -148,10 +151,12 @@ def band_keys(prints: np.ndarray, bands: int, bits_per_band: int, seed: int = 11
 
 
 def near_copies(prints: DataFrame, least_likeness: float = 0.9, bands: int = 8, bits_per_band: int = 40) -> DataFrame:
-    """Label each distinct ``fingerprint`` that has near copies with the smallest of its group.
+    """Label each distinct ``fingerprint`` that has near copies with its group, ``near_group``.
 
     Fingerprints that share a band are compared bit by bit; those of at least
-    ``least_likeness`` are linked, and chains of links form a group.
+    ``least_likeness`` are linked, and chains of links form a group.  A band that many
+    fingerprints share is dealt into blocks, and every pair of blocks is a group of its own,
+    so no task holds more than two blocks.  Returns v, the fingerprint's 64-bit hash.
     """
     most = int(BITS * np.arccos(least_likeness) / np.pi)
 
@@ -161,18 +166,27 @@ def near_copies(prints: DataFrame, least_likeness: float = 0.9, bands: int = 8,
                 prints = np.frombuffer(b"".join(batch.column("fingerprint").to_pylist()), np.uint8).reshape(batch.num_rows, -1)
                 keys = band_keys(prints, bands, bits_per_band)
                 for band in range(bands):
-                    yield pa.RecordBatch.from_arrays([pa.array(keys[:, band].view(np.int64)), batch.column("fingerprint")], ["band", "fingerprint"])
-
-    def compare(key: tuple, rows: pa.Table) -> pa.Table:
-        found = rows.column("fingerprint").combine_chunks()
-        words = np.frombuffer(b"".join(found.to_pylist()), np.uint64).reshape(len(found), -1)
-        src, dst = close_links(words, words[:0], most)
-        return pa.table({"src": found.take(pa.array(src)), "dst": found.take(pa.array(dst))})
-
-    rows = prints.select("fingerprint").distinct().mapInArrow(banded, "band long, fingerprint binary")
-    shared = rows.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    links = rows.join(shared, "band").groupBy("band").applyInArrow(compare, "src binary, dst binary")
-    return connected_components(links).withColumnsRenamed({"v": "fingerprint", "label": "group"})
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(keys[:, band].view(np.int64)), batch.column("v"), batch.column("fingerprint")], ["band", "v", "fingerprint"]
+                    )
+
+    def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        words = np.frombuffer(b"".join(rows.column("fingerprint").to_pylist()), np.uint64).reshape(rows.num_rows, -1)
+        at_home = rows.column("block").to_numpy() == key[1].as_py()
+        names = rows.column("v").to_numpy()
+        src, dst = close_links(words[at_home], words[~at_home], most)
+        names = np.concatenate([names[at_home], names[~at_home]])
+        return pa.table({"src": names[src], "dst": names[dst]})
+
+    rows = prints.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("v"), "fingerprint")
+    rows = rows.mapInArrow(banded, "band long, v long, fingerprint binary")
+    blocks = F.ceil(F.count("*") / BAND_ROWS).alias("blocks")
+    shared = rows.groupBy("band").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
+    dealt = rows.join(shared, "band").withColumn("block", F.pmod(F.hash("v"), "blocks"))
+    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    pairs = dealt.select("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "v", "fingerprint")
+    links = pairs.groupBy("band", "one", "two").applyInArrow(compare, "src long, dst long")
+    return connected_components(links).withColumnRenamed("label", "near_group")
 
 
 EDITED = (
@@ -186,7 +200,7 @@ def _edited(doc_ids: list, texts: list[str], shard: int) -> Iterator[pa.RecordBa
     start = 0
     while start < len(texts) - 1:
         stop, held = start, 0
-        while stop < len(texts) - 1 and (stop == start or held < CHUNK_CHARS):
+        while stop < len(texts) - 1 and (stop == start or held < CHUNK_CHARS and stop - start < CHUNK_TEXTS):
             held += len(texts[stop])
             stop += 1
         own = texts[start : stop + 1]
@@ -263,7 +277,6 @@ def edited_neighbours(spark: SparkSession, docs: DataFrame) -> DataFrame:
 
     inner = found.where("edge is null").unionByName(pairs.mapInArrow(meet, EDITED)).drop("shard", "edge", "text")
     inner = stored(inner, folder, "fingerprints")
-    groups = near_copies(inner).withColumn("near_group", F.xxhash64("group")).drop("group")
-    return inner.join(groups, "fingerprint", "left").withColumns(
+    return inner.withColumn("v", F.xxhash64("fingerprint")).join(near_copies(inner), "v", "left").withColumns(
         {x: F.lower(F.hex(x)) for x in ("fingerprint", "edited_fingerprint")}
     ).select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next", "near_group")
