@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -227,3 +227,37 @@ def forward_filled_closes(bars: DataFrame) -> DataFrame:
         F.last("bar_date", ignorenulls=True).over(w).alias("source_date"),
         F.col("bar_date").isNull().alias("filled"),
     )
+
+
+def crossover_backtest(bars: DataFrame, shorts: tuple[int, int] = (2, 10), longs: tuple[int, int] = (11, 30)) -> DataFrame:
+    """Growth from holding a symbol while its short moving average is above its long one.
+
+    Every length from ``shorts[0]`` to ``shorts[1]`` is tried with every one of ``longs``.  A
+    decision uses closes up to its own bar and holds until the next one; decisions start at the
+    first bar with all averages.  Symbols without a bar after that are left out.  All grid
+    points of a bar are judged in one pass over the bars.
+    """
+    first, days = longs[1], Window.partitionBy("symbol").orderBy("date")
+    means = F.array(*[F.avg("close_price").over(days.rowsBetween(1 - k, 0)) for k in range(shorts[0], first + 1)])
+    closes = bars.select(
+        "symbol", "date", "close_price",
+        F.row_number().over(days).alias("n"),
+        F.lead("close_price").over(days).alias("next_close"),
+        means.alias("means"),
+    )
+    closes = closes.withColumn("means_before", F.when(F.col("n") > first, F.lag("means").over(days)))
+    grid = closes.where((F.col("n") >= first) & F.col("next_close").isNotNull())
+    grid = grid.withColumn("short_bars", F.explode(F.sequence(*map(F.lit, shorts))))
+    grid = grid.withColumn("long_bars", F.explode(F.sequence(*map(F.lit, longs))))
+
+    def above(column: str) -> Column:
+        short, long = (F.element_at(column, F.col(x) - (shorts[0] - 1)) for x in ("short_bars", "long_bars"))
+        return F.coalesce(short - long > 1e-9 * F.greatest(short, long), F.lit(False))
+
+    held = above("means")
+    return grid.groupBy("symbol", "short_bars", "long_bars").agg(
+        F.count_if(held).alias("bars_held"),
+        F.count_if(held & ~above("means_before")).alias("trades"),
+        F.coalesce(F.product(F.when(held, F.col("next_close") / F.col("close_price"))), F.lit(1.0)).alias("strategy_growth"),
+        (F.max_by("next_close", "n") / F.min_by("close_price", "n")).alias("hold_growth"),
+    )

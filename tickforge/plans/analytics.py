@@ -57,6 +57,11 @@ def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.trend_slope(silver_bars(spark, data_dir), origin="2025-01-01")
 
 
+def crossover_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Moving-average crossover trading on every feed symbol, over a grid of average lengths."""
+    return S.crossover_backtest(feed_bars(spark, data_dir).where(F.col("symbol").isNotNull()))
+
+
 def missing_bar_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trading days inside a symbol's first..last bar range on which it has no bar."""
     return S.missing_bar_days(computed_once(silver_bars(spark, data_dir)))

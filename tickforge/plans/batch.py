@@ -108,6 +108,22 @@ def csv_to_gold_daily(spark: SparkSession, data_dir: str, processed_at: dt.datet
     return T.read_layer(spark, lake, "gold")
 
 
+def audit_then_publish_bars(spark: SparkSession, data_dir: str, max_rejected: float = 0.01) -> DataFrame:
+    """Publish the bars of dates that pass an audit of their silver rows; returns the audit by date."""
+    lake = _lake(spark, "audited")
+    jobs.seed_gold(spark, prior_gold(spark, data_dir), lake)
+    audit = jobs.publish_audited_bars(spark, silver_ticks(spark, data_dir), lake, max_rejected)
+    kept = T.read_layer(spark, lake, "gold").groupBy("date").agg(F.count("*").alias("gold_rows"))
+    return audit.join(kept, "date", "left").fillna(0, ["gold_rows"])
+
+
+def feed_bars_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every revision that scheduled daily runs over the feed make to the daily bars."""
+    path = f"{run_folder(spark, 'feed-runs')}/bar_parts"
+    jobs.take_in_feed(tick_messages(spark, data_dir), path)
+    return jobs.bar_revisions(spark, path)
+
+
 def promote_bronze_to_silver(spark: SparkSession, data_dir: str, processed_at: dt.datetime | None = None) -> DataFrame:
     """Feed messages -> bronze -> silver with the cleansing rules."""
     lake = _lake(spark, "promote")

@@ -8,15 +8,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickforge.operators.bars import daily_bars
+from tickforge.operators.bars import daily_bars, trade_date, usable
 from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_price_lines
-from tickforge.operators.messages import bronze_rows, rejected_messages, tag_messages
-from tickforge.operators.quality import promote_reason
-from tickforge.schemas import BRONZE_COLUMNS, CSV_REASONS, SILVER_COLUMNS
+from tickforge.operators.messages import bronze_rows, decoded_feed, rejected_messages, tag_messages
+from tickforge.operators.quality import promote_reason, tag_bar_inputs
+from tickforge.schemas import BRONZE_COLUMNS, CSV_REASONS, GOLD_COLUMNS, SILVER_COLUMNS, TRACKED_SYMBOLS
+from tickforge.session import computed_once
 from tickforge.sources import tables as T
+from tickforge.streaming.jobs import bar_table
 
 
 def run_time(at: dt.datetime | None = None) -> Column:
@@ -129,3 +131,80 @@ def seed_gold(spark: SparkSession, gold: DataFrame, lake: T.Lake) -> None:
     """Load an existing gold table (such as a previous run's output) into the lake."""
     T.create_layers(spark, lake, ("gold",))
     T.append_gold(gold, lake)
+
+
+def publish_audited_bars(spark: SparkSession, silver: DataFrame, lake: T.Lake, max_rejected: float = 0.01) -> DataFrame:
+    """Replace in gold only the dates whose silver data passes an audit; returns the audit.
+
+    A date passes when every tracked symbol has a bar and at most ``max_rejected`` of its rows
+    are unusable.  Bars of the other dates go to the table ``held_bars`` of the lake, for repair,
+    and gold keeps what it has of them.
+    """
+    T.create_layers(spark, lake, ("gold",))
+    bars = computed_once(daily_bars(silver.select(*SILVER_COLUMNS)))
+    rows = tag_bar_inputs(silver).where(F.col("timestamp").isNotNull()).groupBy(trade_date().alias("date"))
+    rows = rows.agg(F.count("*").alias("silver_rows"), F.count("reason").alias("rejected_rows"))
+    found = bars.where(F.col("symbol").isin(*TRACKED_SYMBOLS)).groupBy("date").agg(F.count("*").alias("found"))
+    missing = F.lit(len(TRACKED_SYMBOLS)) - F.coalesce("found", F.lit(0))
+    audit = rows.join(found, "date", "left").select("date", "silver_rows", "rejected_rows", missing.cast("long").alias("missing_symbols"))
+    passed = (F.col("missing_symbols") == 0) & (F.col("rejected_rows") / F.col("silver_rows") <= max_rejected)
+    audit = computed_once(audit.withColumn("published", passed))
+    good = audit.where("published").select("date")
+    bars.join(good, "date", "left_anti").select(*GOLD_COLUMNS).write.mode("overwrite").parquet(lake.path("held_bars"))
+    T.replace_gold_dates(spark, bars.join(good, "date", "left_semi"), lake)
+    return audit
+
+
+# A scheduled feed run takes place at this time of day (UTC).
+FEED_RUN_TIME = dt.time(3, 30)
+
+
+def feed_run_date() -> Column:
+    """Date of the first scheduled run after a message was published."""
+    since_midnight = F.make_dt_interval(hours=F.lit(FEED_RUN_TIME.hour), mins=F.lit(FEED_RUN_TIME.minute))
+    return F.date_add(F.to_date(F.col("publish_time") - since_midnight), 1)
+
+
+def take_in_feed(
+    messages: DataFrame, path: str, first_run: dt.date | None = None, last_run: dt.date | None = None
+) -> None:
+    """Add what the runs from ``first_run`` to ``last_run`` take in to the table of bar parts at ``path``.
+
+    A run takes in the messages published since the run before and stores their share of each
+    daily bar under its own run date, so a repeated run replaces its share and nothing else.
+    Without dates, all runs that the messages call for are made up at once.
+    """
+    if first_run:
+        run_before = dt.datetime.combine(first_run - dt.timedelta(days=1), FEED_RUN_TIME, tzinfo=dt.timezone.utc)
+        messages = messages.where(F.col("publish_time") >= F.lit(run_before))
+    if last_run:
+        messages = messages.where(F.col("publish_time") < F.lit(dt.datetime.combine(last_run, FEED_RUN_TIME, tzinfo=dt.timezone.utc)))
+    table = bar_table("run_date date, date date, symbol string", "total_volume")
+    used = decoded_feed(messages).where(usable()).withColumns({"run_date": feed_run_date(), "date": trade_date()})
+    parts = used.groupBy("run_date", "date", "symbol").agg(*table.sums).hint("rebalance", "run_date")
+    parts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_date").parquet(path)
+
+
+def bar_revisions(spark: SparkSession, path: str) -> DataFrame:
+    """Every revision of every daily bar: what it was after each run that added to it."""
+    table = bar_table("run_date date, date date, symbol string", "total_volume")
+    parts = spark.read.schema(f"{table.keys}, {table.parts}").parquet(path)
+    runs = Window.partitionBy("date", "symbol").orderBy("run_date")
+    so_far = runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.select(
+        "run_date", "date", "symbol",
+        F.row_number().over(runs).cast("long").alias("revision"),
+        F.min_by("open_price", "first_key").over(so_far).alias("open_price"),
+        F.max("high_price").over(so_far).alias("high_price"),
+        F.min("low_price").over(so_far).alias("low_price"),
+        F.max_by("close_price", "last_key").over(so_far).alias("close_price"),
+        F.sum("total_volume").over(so_far).alias("total_volume"),
+        F.sum("ticks").over(so_far).alias("ticks"),
+    )
+
+
+def current_bars(revisions: DataFrame) -> DataFrame:
+    """The last revision of each daily bar."""
+    names = [c for c in revisions.columns if c not in ("date", "symbol")]
+    last = revisions.groupBy("date", "symbol").agg(F.max_by(F.struct(*names), "revision").alias("last"))
+    return last.select("date", "symbol", "last.*")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tickforge.plans.batch import silver_bars
 from tickforge.schemas import BRONZE, REJECTS
 from tickforge.session import run_folder, use_utc
 from tickforge.sources.tables import table_path
@@ -67,6 +68,47 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parts(spark, f"{root}/out", bars).drop("batch_id")
 
 
+def stream_interval_bars_by_exchange(spark: SparkSession, data_dir: str, settle: str = "36500 days") -> DataFrame:
+    """Final fifteen-minute bars per symbol and exchange, from messages at most ten minutes late.
+
+    ``settle`` is how far arrival may stray from the order of publishing; the default waits for
+    the end of the replay.
+    """
+    root = run_folder(spark, "stream-interval-bars")
+    control, by = f"{root}/control", "symbol string, exchange string"
+    close_stream(spark, control)
+    J.run_to_end(
+        lambda: J.minute_bars(
+            _feed(spark, data_dir, control), f"{root}/out", f"{root}/_checkpoint", settle=settle, minutes=15, by=by
+        )
+    )
+    bars = (
+        f"{by}, window_start timestamp, window_end timestamp, open_price double, high_price double, low_price double,"
+        " close_price double, volume bigint, ticks bigint"
+    )
+    return read_parts(spark, f"{root}/out", bars).drop("batch_id")
+
+
+def stream_market_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest price and day so far, with the change since its previous close in gold."""
+    root = run_folder(spark, "stream-board")
+    J.run_to_end(lambda: J.market_board(_feed(spark, data_dir), f"{root}/table", f"{root}/_checkpoint"))
+    board = J.read_market_board(spark, f"{root}/table", silver_bars(spark, data_dir))
+    return board.select(
+        "symbol", "date", "last_timestamp", "last_price", "open_price", "high_price", "low_price", "total_volume", "prev_close", "change"
+    )
+
+
+def ingest_topic(spark: SparkSession, records: DataFrame, partitions: int) -> DataFrame:
+    """Ingest a stream of topic records to the end of its input; returns the accepted ticks."""
+    root = run_folder(use_utc(spark), "topic")
+    J.run_to_end(lambda: J.ingest_topic(records, partitions, f"{root}/bronze", f"{root}/rejects", f"{root}/_checkpoint"))
+    ticks = "partition int, offset bigint, message_id bigint, publish_time timestamp, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in BRONZE.fields
+    )
+    return read_parts(spark, f"{root}/bronze", ticks).drop("batch_id")
+
+
 def stream_late_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Used messages published more than ten minutes after their event time, as a side table."""
     root = run_folder(spark, "stream-late")

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,7 +32,8 @@ from tickforge.operators.feed import latency_seconds
 from tickforge.operators.messages import BRONZE_SELECT, tag_messages
 from tickforge.sources.tables import with_date_partition
 from tickforge.streaming.parts import new_messages, read_parts, write_part
-from tickforge.streaming.sources import not_marker
+from tickforge.streaming.sources import not_marker, topic_messages
+
 
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
@@ -86,6 +87,30 @@ def ingest(
     return _start(w, available_now, processing_time)
 
 
+def ingest_topic(
+    records: DataFrame, partitions: int, bronze_path: str, rejects_path: str, checkpoint: str, available_now: bool = True
+) -> StreamingQuery:
+    """Decode a topic's records into bronze, each (partition, offset) once.
+
+    ``records`` has the columns of Spark's Kafka source.  Accepted ticks and rejects both keep
+    partition and offset, so a record can be read again from the topic.
+    """
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        partition = f"pmod(message_id, {partitions})"
+        place = [F.expr(f"int({partition}) AS partition"), F.expr(f"(message_id - {partition}) div {partitions} AS offset")]
+        tagged = decoded(fresh).persist()
+        try:
+            ticks = tagged.where(F.col("reason").isNull()).select(*place, "message_id", "publish_time", *BRONZE_SELECT)
+            write_part(with_date_partition(ticks, "bronze"), bronze_path, batch_id, "date")
+            text = F.make_valid_utf8(F.col("payload").cast("string")).alias("payload")
+            write_part(tagged.where(F.col("reason").isNotNull()).select(*place, "reason", text), rejects_path, batch_id)
+        finally:
+            tagged.unpersist()
+
+    return _per_message(topic_messages(records, partitions), checkpoint, write, available_now)
+
+
 def cleanse_landing(
     stream_lines: DataFrame,
     silver_path: str,
@@ -280,7 +305,38 @@ def reject_counts(stream: DataFrame, table_path: str, checkpoint: str, available
     return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, None)
 
 
-# ---------------------------------------------------------- minute bars
+def market_board_table() -> KeyedTable:
+    bars = daily_bar_table()
+    return replace(
+        bars,
+        parts=f"{bars.parts}, last_timestamp timestamp",
+        sums=(*bars.sums, F.max("timestamp").alias("last_timestamp")),
+        merged=(*bars.merged, F.max("last_timestamp").alias("last_timestamp")),
+    )
+
+
+def market_board(stream: DataFrame, table_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Each symbol's days so far, kept current for ``read_market_board``."""
+
+    def write(fresh: DataFrame, batch_id: int) -> None:
+        used = used_messages(fresh).where(not_marker() & F.col("symbol").isNotNull())
+        market_board_table().write(used.withColumn("date", B.trade_date()), table_path, batch_id)
+
+    return _per_message(stream, checkpoint, write, available_now)
+
+
+def read_market_board(spark: SparkSession, table_path: str, gold: DataFrame) -> DataFrame:
+    """Each symbol's latest day, with the change since its last close before that day in ``gold``."""
+    shown = ["date", "last_timestamp", F.col("close_price").alias("last_price"), "open_price", "high_price", "low_price", "total_volume"]
+    days = market_board_table().read(spark, table_path)
+    board = days.groupBy("symbol").agg(F.max_by(F.struct(*shown), "date").alias("day")).select("symbol", "day.*")
+    closes = gold.select("symbol", F.col("date").alias("gold_date"), "close_price")
+    earlier = closes.join(board.select("symbol", "date"), "symbol").where("gold_date < date")
+    previous = earlier.groupBy("symbol").agg(F.max_by("close_price", "gold_date").alias("prev_close"))
+    return board.join(previous, "symbol", "left").withColumn("change", F.col("last_price") / F.col("prev_close") - 1)
+
+
+# ------------------------------------------------------------ final bars
 def minute_bars(
     stream: DataFrame,
     out_path: str,
@@ -288,8 +344,10 @@ def minute_bars(
     max_lag: str = "10 minutes",
     settle: str = "7 days",
     available_now: bool = True,
+    minutes: int = 1,
+    by: str = "symbol string",
 ) -> StreamingQuery:
-    """Final one-minute bars, each written once when its window is final.
+    """Final bars of ``minutes`` for each group of ``by``, each written once when its window is final.
 
     A message is on time when published at most ``max_lag`` after its event time.  A
     window is final once some message was published ``max_lag`` and ``settle`` after its
@@ -297,8 +355,9 @@ def minute_bars(
     then each batch's share of a window waits in a table by date, not in memory.  On-time
     messages that arrive after their window was written go to the table ``<out_path>-late``.
     """
-    table, waiting = bar_table("symbol string, window_start timestamp", "volume"), f"{checkpoint.rstrip('/')}-windows"
-    final_at = F.col("window_start") + F.expr(f"INTERVAL 1 minute + INTERVAL {max_lag} + INTERVAL {settle}")
+    table, waiting = bar_table(f"{by}, window_start timestamp", "volume"), f"{checkpoint.rstrip('/')}-windows"
+    groups, width = [x.split()[0] for x in by.split(", ")], minutes * 60
+    final_at = F.col("window_start") + F.expr(f"INTERVAL {minutes} minute + INTERVAL {max_lag} + INTERVAL {settle}")
 
     def write(fresh: DataFrame, batch_id: int) -> None:
         spark, clock = fresh.sparkSession, f"{checkpoint.rstrip('/')}-clock"
@@ -311,15 +370,15 @@ def minute_bars(
         written = due <= F.lit(before) if before is not None else F.lit(False)
 
         used = used_messages(fresh).where(not_marker() & _on_time(max_lag))
-        used = used.withColumn("window_start", F.date_trunc("minute", "timestamp"))
+        used = used.withColumn("window_start", F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / width) * width))
         write_part(used.where(written).drop("window_start"), f"{out_path.rstrip('/')}-late", batch_id)
         table.write(used.where(~written), waiting, batch_id)
         parts = read_parts(spark, waiting, f"{table.keys}, {table.parts}").where(F.col("batch_id") <= batch_id)
         ready = parts.where(~written & (due <= F.lit(now))) if now is not None else parts.limit(0)
-        bars = ready.groupBy("symbol", "window_start").agg(*table.merged)
-        end = (F.col("window_start") + F.expr("INTERVAL 1 minute")).alias("window_end")
+        bars = ready.groupBy(*groups, "window_start").agg(*table.merged)
+        end = (F.col("window_start") + F.expr(f"INTERVAL {minutes} minute")).alias("window_end")
         write_part(
-            bars.select("symbol", "window_start", end, "open_price", "high_price", "low_price", "close_price", "volume", "ticks"),
+            bars.select(*groups, "window_start", end, "open_price", "high_price", "low_price", "close_price", "volume", "ticks"),
             out_path, batch_id,
         )
 

@@ -55,15 +55,21 @@ def message_stream(
     return feed.unionByName(control.select("message_id", "publish_time", "payload"))
 
 
-def topic_messages(records: DataFrame) -> DataFrame:
+def topic_messages(records: DataFrame, partitions: int | None = None) -> DataFrame:
     """Records of one broker topic as ``(message_id, publish_time, payload)``.
 
     ``records`` has the columns of Spark's Kafka source, as a stream or a batch.  Partition
     and offset name a record for good, so together they make its id (offsets below 2**44):
-    a record that is read again after a restart keeps it.
+    a record that is read again after a restart keeps it.  For a topic whose number of
+    ``partitions`` is fixed, ids count through the partitions: partitions * offset + partition.
     """
+    partition = F.col("partition").cast("long")
+    if partitions:
+        message_id = F.col("offset") * F.lit(partitions) + partition
+    else:
+        message_id = F.shiftleft(partition, 44).bitwiseOR(F.col("offset"))
     return records.select(
-        F.shiftleft(F.col("partition").cast("long"), 44).bitwiseOR(F.col("offset")).alias("message_id"),
+        message_id.alias("message_id"),
         F.col("timestamp").alias("publish_time"),
         F.col("value").alias("payload"),
     )
