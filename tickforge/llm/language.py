@@ -176,8 +176,12 @@ def fit(texts: list[str], labels: list[str], seed: int = 5) -> Model:
 def training_sample(docs: DataFrame, usable: Column, per_language: int = TRAINING_DOCS) -> tuple[list[str], list[str]]:
     """Up to ``per_language`` labelled texts of each language: the only rows that reach the driver."""
     rows = docs.where(usable & F.col("text").isNotNull() & F.col("lang").isNotNull())
-    pick = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id"))
-    ids = [r[0] for r in rows.select("doc_id", "lang", pick.alias("n")).where(F.col("n") <= per_language).collect()]
+    # Input partitions are ranked in groups first, so that no task ranks all texts of a frequent language.
+    picked = rows.select("doc_id", "lang", (F.spark_partition_id() % 512).alias("share"))
+    for group in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy(F.xxhash64("doc_id"), "doc_id"))
+        picked = picked.withColumn("place", place).where(F.col("place") <= per_language).drop("place")
+    ids = [r.doc_id for r in picked.select("doc_id").collect()]
     # Long texts only contribute a random stretch, so the sample's size is bounded as well.
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - 4000, F.lit(1))) + 1
     stretch = F.substring(F.col("text"), start.cast("int"), F.lit(4000))
