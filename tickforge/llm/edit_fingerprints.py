@@ -13,6 +13,7 @@ bands of sampled bits and verified by their Hamming distance.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,6 +36,8 @@ CLASSES = 256
 CHUNK_CHARS, CHUNK_TEXTS = 1 << 20, 2048
 #: Fingerprints of one band that a task holds; larger bands are compared block by block.
 BAND_ROWS = 4096
+#: Fingerprints that share the bits of a band on average, if bits were even.
+SHARED_ROWS = 1000
 #: Below this many walks, one at a time is faster than all together.
 FEW_WALKS = 48
 
@@ -139,26 +142,39 @@ def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.clip(np.cos(np.pi * differing), 0, 1)
 
 
+def band_plan(n: int, most: int, least_recall: float) -> tuple[int, int]:
+    """Bands, and bits of each, that let fingerprints with ``most`` differing bits meet with chance ``least_recall``.
+
+    Bits grow with the number ``n`` of fingerprints, so that about ``SHARED_ROWS`` share a
+    band's bits; bands grow with the bits, so that the chance stays.  Few fingerprints are
+    all compared with one another.
+    """
+    bits = max(0, math.ceil(math.log2(max(n, 1) / SHARED_ROWS)))
+    agree = math.comb(BITS - most, bits) / math.comb(BITS, bits)
+    return (math.ceil(math.log(1 - least_recall) / math.log(1 - agree)) if agree < 1 else 1), bits
+
+
 def band_keys(prints: np.ndarray, bands: int, bits_per_band: int, seed: int = 11) -> np.ndarray:
-    """For each fingerprint and band, a hash of the ``bits_per_band`` bits sampled for the band."""
+    """For each fingerprint and band, the band's number and the ``bits_per_band`` bits sampled for it."""
     bits, sampler = np.unpackbits(prints, axis=1), np.random.default_rng(seed)
-    keys = np.empty((len(prints), bands), dtype=np.uint64)
-    for band in range(bands):
-        sample = np.zeros((len(prints), 64), dtype=np.uint8)
-        sample[:, :bits_per_band] = bits[:, sampler.choice(BITS, bits_per_band, replace=False)]
-        keys[:, band] = tx.mix(np.packbits(sample, axis=1).view("<u8").ravel() ^ np.uint64(band + 1 << 56))
-    return keys
+    places = 1 << np.arange(bits_per_band, dtype=np.int64)
+    samples = [bits[:, sampler.choice(BITS, bits_per_band, replace=False)] @ places for _ in range(bands)]
+    return np.stack(samples, axis=1) + (np.arange(bands, dtype=np.int64) << bits_per_band)
 
 
-def near_copies(prints: DataFrame, least_likeness: float = 0.9, bands: int = 8, bits_per_band: int = 40) -> DataFrame:
+def near_copies(prints: DataFrame, least_likeness: float = 0.9, least_recall: float = 0.98) -> DataFrame:
     """Label each distinct ``fingerprint`` that has near copies with its group, ``near_group``.
 
     Fingerprints that share a band are compared bit by bit; those of at least
-    ``least_likeness`` are linked, and chains of links form a group.  A band that many
+    ``least_likeness`` are linked, and chains of links form a group.  A pair that is just
+    alike enough shares a band with chance ``least_recall``, closer pairs more often.  A band that many
     fingerprints share is dealt into blocks, and every pair of blocks is a group of its own,
     so no task holds more than two blocks.  Returns v, the fingerprint's 64-bit hash.
     """
     most = int(BITS * np.arccos(least_likeness) / np.pi)
+    folder = shared_folder(prints.sparkSession, "near-copies")
+    rows = stored(prints.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("v"), "fingerprint"), folder, "distinct")
+    bands, bits_per_band = band_plan(rows.count(), most, least_recall)
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -167,25 +183,27 @@ def near_copies(prints: DataFrame, least_likeness: float = 0.9, bands: int = 8,
                 keys = band_keys(prints, bands, bits_per_band)
                 for band in range(bands):
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys[:, band].view(np.int64)), batch.column("v"), batch.column("fingerprint")], ["band", "v", "fingerprint"]
+                        [pa.array(keys[:, band]), batch.column("v"), batch.column("fingerprint")], ["band", "v", "fingerprint"]
                     )
 
     def compare(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         words = np.frombuffer(b"".join(rows.column("fingerprint").to_pylist()), np.uint64).reshape(rows.num_rows, -1)
         at_home = rows.column("block").to_numpy() == key[1].as_py()
         names = rows.column("v").to_numpy()
-        src, dst = close_links(words[at_home], words[~at_home], most)
+        # Column by column in memory, fingerprints are compared about three times as fast.
+        src, dst = close_links(np.asfortranarray(words[at_home]), np.asfortranarray(words[~at_home]), most)
         names = np.concatenate([names[at_home], names[~at_home]])
         return pa.table({"src": names[src], "dst": names[dst]})
 
-    rows = prints.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("v"), "fingerprint")
     rows = rows.mapInArrow(banded, "band long, v long, fingerprint binary")
+    # Only bands of several blocks are listed, so the list is short and no fingerprint moves to meet it.
     blocks = F.ceil(F.count("*") / BAND_ROWS).alias("blocks")
-    shared = rows.groupBy("band").agg(F.count("*").alias("n"), blocks).where("n > 1").drop("n")
-    dealt = rows.join(shared, "band").withColumn("block", F.pmod(F.hash("v"), "blocks"))
+    large = stored(rows.groupBy("band").agg(blocks).where("blocks > 1"), folder, "large-bands")
+    dealt = rows.join(large, "band", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1).cast("long")))
+    dealt = dealt.withColumn("block", F.pmod(F.hash("v"), "blocks"))
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = dealt.select("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "v", "fingerprint")
-    links = pairs.groupBy("band", "one", "two").applyInArrow(compare, "src long, dst long")
+    links = stored(pairs.groupBy("band", "one", "two").applyInArrow(compare, "src long, dst long"), folder, "links")
     return connected_components(links).withColumnRenamed("label", "near_group")
 
 
