@@ -163,7 +163,7 @@ def band_keys(prints: np.ndarray, bands: int, bits_per_band: int, seed: int = 11
 
 
 def near_copies(prints: DataFrame, least_likeness: float = 0.9, least_recall: float = 0.98) -> DataFrame:
-    """Label each distinct ``fingerprint`` that has near copies with its group, ``near_group``.
+    """Label each distinct ``fingerprint`` that has exact or near copies with its group, ``near_group``.
 
     Fingerprints that share a band are compared bit by bit; those of at least
     ``least_likeness`` are linked, and chains of links form a group.  A pair that is just
@@ -173,7 +173,10 @@ def near_copies(prints: DataFrame, least_likeness: float = 0.9, least_recall: fl
     """
     most = int(BITS * np.arccos(least_likeness) / np.pi)
     folder = shared_folder(prints.sparkSession, "near-copies")
-    rows = stored(prints.select("fingerprint").distinct().select(F.xxhash64("fingerprint").alias("v"), "fingerprint"), folder, "distinct")
+    rows = prints.groupBy("fingerprint").agg(F.count("*").alias("n"))
+    rows = stored(rows.select(F.xxhash64("fingerprint").alias("v"), "fingerprint", "n"), folder, "distinct")
+    # A fingerprint of several documents is in a group with itself.
+    repeated = rows.where("n > 1").select(F.col("v").alias("src"), F.col("v").alias("dst"))
     bands, bits_per_band = band_plan(rows.count(), most, least_recall)
 
     def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +198,7 @@ def near_copies(prints: DataFrame, least_likeness: float = 0.9, least_recall: fl
         names = np.concatenate([names[at_home], names[~at_home]])
         return pa.table({"src": names[src], "dst": names[dst]})
 
-    rows = rows.mapInArrow(banded, "band long, v long, fingerprint binary")
+    rows = rows.select("v", "fingerprint").mapInArrow(banded, "band long, v long, fingerprint binary")
     # Only bands of several blocks are listed, so the list is short and no fingerprint moves to meet it.
     blocks = F.ceil(F.count("*") / BAND_ROWS).alias("blocks")
     large = stored(rows.groupBy("band").agg(blocks).where("blocks > 1"), folder, "large-bands")
@@ -204,7 +207,7 @@ def near_copies(prints: DataFrame, least_likeness: float = 0.9, least_recall: fl
     dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     pairs = dealt.select("band", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "v", "fingerprint")
     links = stored(pairs.groupBy("band", "one", "two").applyInArrow(compare, "src long, dst long"), folder, "links")
-    return connected_components(links).withColumnRenamed("label", "near_group")
+    return connected_components(links.unionByName(repeated)).withColumnRenamed("label", "near_group")
 
 
 EDITED = (
@@ -257,7 +260,7 @@ def edited_neighbours(spark: SparkSession, docs: DataFrame) -> DataFrame:
     The next document has the next smaller doc_id; after the smallest comes the largest.
     Returns doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint, near_edited,
     near_next (likeness of the fingerprint from 0 to 1) and near_group, equal for documents
-    whose fingerprints are near copies.  Null texts are empty; null doc_ids come last; rows
+    whose fingerprints are exact or near copies and null for those without copies.  Null texts are empty; null doc_ids come last; rows
     with equal doc_ids are ordered by text; a single document is its own next one.
     """
     folder = shared_folder(spark, "edit-fingerprints")
