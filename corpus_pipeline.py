@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm import decontaminate, language, mixing, simhash, token_files
@@ -57,22 +57,22 @@ def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat, keep or leave out documents so that each source has its share of the words.
 
-    A document comes once for each epoch that takes it; the one at the end of a source's
-    budget is cut to the words that are left.
+    A document comes once for each epoch that takes it.  The one at the end of a source's
+    budget comes whole or not at all, whichever brings the source nearer to its share.
     """
-    mix = mixing.mix_sources(spark, docs).where("taken > 0")
-    # Equal rows share what the mix takes of them.
-    mix = mix.groupBy("doc_id", "text_hash").agg(F.avg("taken").cast("long").alias("taken"), F.max("size").alias("size"))
-    mix = mix.withColumnsRenamed({"doc_id": "mixed_id", "text_hash": "mixed_hash"})
+    folder = shared_folder(spark, "mix")
+    mix = mixing.mix_sources(spark, docs).where("size > 0")
+    # Equal rows share the copies that the mix takes of them; some may get one more than others.
+    copies = F.sum(F.round(F.col("taken") / F.col("size"))).cast("long").alias("copies")
+    mix = mix.groupBy(F.col("doc_id").alias("mixed_id"), F.col("text_hash").alias("mixed_hash")).agg(copies, F.count("*").alias("n"))
+    mix = stored(mix.where("copies > 0").selectExpr("mixed_id", "mixed_hash", "copies div n as each", "copies % n as more"), folder, "copies")
+    uneven = stored(mix.where("more > 0").drop("each"), folder, "uneven")
     same = F.col("doc_id").eqNullSafe(F.col("mixed_id")) & (F.xxhash64(F.coalesce("text", F.lit(""))) == F.col("mixed_hash"))
-    copy = F.explode(F.sequence(F.lit(1), F.ceil(F.col("taken") / F.col("size"))))
-    copies = docs.select(*COLUMNS).join(mix, same).select(*COLUMNS, "taken", "size", copy.alias("copy"))
-    words = F.least("size", F.col("taken") - (F.col("copy") - 1) * F.col("size"))
-    start = F.array_join(F.slice(F.regexp_extract_all("text", F.lit(mixing.WORD), F.lit(0)), F.lit(1), words.cast("int")), " ")
-    copies = copies.withColumn("part", F.when(words < F.col("size"), start))
-    return copies.withColumns(
-        {"text": F.coalesce("part", "text"), "n_chars": F.coalesce(F.length("part").cast("long"), "n_chars")}
-    ).select(*COLUMNS)
+    rows = docs.select(*COLUMNS)
+    copy = F.explode(F.array_repeat(F.lit(1), F.col("each").cast("int")))
+    place = F.row_number().over(Window.partitionBy("mixed_id", "mixed_hash").orderBy("source", "lang", "n_chars"))
+    more = rows.join(uneven, same).withColumn("place", place).where("place <= more")
+    return rows.join(mix, same).select(*COLUMNS, copy.alias("copy")).select(*COLUMNS).unionByName(more.select(*COLUMNS))
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

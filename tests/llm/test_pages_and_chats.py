@@ -2,10 +2,11 @@
 
 import hashlib
 import random
+from collections import Counter
 
 import pytest
 
-from tickforge.llm import chat, warc
+from tickforge.llm import chat, mixing, warc
 
 
 def test_archives_round_trip(spark):
@@ -82,6 +83,20 @@ def test_pipeline_keeps_clean_documents(spark):
     ids = [r.doc_id for r in single.collect()]
     assert len(ids) == len(set(ids)) and 100 not in ids
     mixed = pipeline.mix_to_weights(spark, single, "")
-    words = [len(r.text.split()) for r in single.collect()]
-    assert sum(len(r.text.split()) for r in mixed.collect()) == pytest.approx(1.5 * sum(words), abs=3)
+    words = {r.text: len(r.text.split()) for r in single.collect()}
+    taken = Counter()
+    for r in mixed.collect():
+        taken[r.source] += words[r.text]  # every text is whole
+    targets = {r.source: r.target for r in mixing.mix_sources(spark, single).collect()}
+    assert sum(targets.values()) == pytest.approx(1.5 * sum(words.values()))
+    assert all(abs(taken[source] - target) <= max(words.values()) / 2 + 0.5 for source, target in targets.items())
     assert mixed.columns == list(pipeline.COLUMNS)
+
+
+def test_equal_rows_share_whole_copies(spark):
+    import corpus_pipeline as pipeline
+
+    text = "first line\nsecond  line\n"
+    docs = spark.createDataFrame([(None, text, "en", "a", 24)] * 5, "doc_id long, text string, lang string, source string, n_chars long")
+    got = [r.text for r in pipeline.mix_to_weights(spark, docs, "").collect()]
+    assert got in ([text] * 7, [text] * 8)  # 1.5 times five texts
