@@ -33,8 +33,13 @@ def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters and those in which no language stands out."""
-    found = language.identify_languages(spark, docs)
+    """Drop documents without letters and those in which no language stands out.
+
+    Without any labelled text no language is known, and only documents without letters go.
+    """
+    found = stored(language.identify_languages(spark, docs), shared_folder(spark, "languages"), "found")
+    if found.where(F.col("lang_pred") != language.UNKNOWN).isEmpty():
+        return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
 

@@ -100,3 +100,11 @@ def test_equal_rows_share_whole_copies(spark):
     docs = spark.createDataFrame([(None, text, "en", "a", 24)] * 5, "doc_id long, text string, lang string, source string, n_chars long")
     got = [r.text for r in pipeline.mix_to_weights(spark, docs, "").collect()]
     assert got in ([text] * 7, [text] * 8)  # 1.5 times five texts
+
+
+def test_unlabelled_documents_are_kept(spark):
+    import corpus_pipeline as pipeline
+
+    rows = [(1, "some words", None, "a", 10), (2, "12 34", None, "a", 5), (3, None, None, "a", None), (4, "\u00fc", None, "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    assert sorted(r.doc_id for r in pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
