@@ -2,14 +2,14 @@
 
 Each stage takes ``(spark, docs, data_dir)`` and returns the documents that it keeps, with
 the columns of ``documents``; the last one returns what its token files hold.  Rows with
-equal doc_ids are treated alike, and a null doc_id is an id like any other.
+equal doc_ids and texts are treated alike, and a null doc_id is an id like any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickforge.llm import decontaminate, language, mixing, simhash, token_files
@@ -22,14 +22,24 @@ COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 LEAST_LANGUAGE_SCORE = 0.3
 
 
+def row_key() -> Column:
+    """Tells rows apart by doc_id and text, also where ids are null or repeated."""
+    return F.xxhash64(F.coalesce(F.col("doc_id").cast("string"), F.lit("null")), F.coalesce("text", F.lit("")))
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with each row's key as its doc_id."""
+    return docs.withColumn("doc_id", row_key())
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose doc_id is in ``ids``.
+    """``docs`` without the rows whose key is a doc_id of ``ids``.
 
     The ids are stored first, so Spark knows their size and, if they are few, doesn't
     have to move any text.
     """
     ids = stored(ids.select(F.col("doc_id").alias("dropped")).distinct(), shared_folder(docs.sparkSession, "dropped"), "ids")
-    return docs.select(*COLUMNS).join(ids, F.col("doc_id").eqNullSafe(F.col("dropped")), "left_anti").select(*COLUMNS)
+    return docs.select(*COLUMNS).join(ids, row_key() == F.col("dropped"), "left_anti").select(*COLUMNS)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -37,8 +47,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
     Without any labelled text no language is known, and only documents without letters go.
     """
-    found = stored(language.identify_languages(spark, docs), shared_folder(spark, "languages"), "found")
-    if found.where(F.col("lang_pred") != language.UNKNOWN).isEmpty():
+    model = language.fit(*language.training_sample(docs, ~language.held_out()))
+    found = stored(language.identify(spark, keyed(docs), model), shared_folder(spark, "languages"), "found")
+    if not model.languages:
         return docs.select(*COLUMNS).where(F.col("text").rlike(r"\p{L}"))
     return without(docs, found.where((F.col("lang_pred") == language.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE)))
 
@@ -46,17 +57,21 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest doc_id of each group of near-duplicates."""
     folder = shared_folder(spark, "near-duplicates")
-    found = stored(simhash.near_duplicates(spark, docs, shingle_words=3, max_distance=3), folder, "components")
-    single = without(docs, found.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))))
-    # A document that was delivered several times is in a group with itself.
-    repeated = stored(found.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1"), folder, "repeated").select("doc_id")
-    again = single.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    found = stored(simhash.near_duplicates(spark, keyed(docs), shingle_words=3, max_distance=3), folder, "components")
+    rows = docs.groupBy(row_key().alias("doc_id")).agg(F.min("doc_id").alias("id"), F.count("*").alias("n"))
+    rows = stored(rows.join(found.select("doc_id", "component_id").distinct(), "doc_id"), folder, "rows")
+    first = rows.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id"))["doc_id"].alias("first"))
+    single = without(docs, rows.join(first, "component_id").where("doc_id <> first"))
+    # A row that was delivered several times is in a group with itself.
+    repeated = stored(rows.where("n > 1").select("doc_id"), folder, "repeated")
+    again = single.join(repeated.withColumnRenamed("doc_id", "key"), row_key() == F.col("key"), "left_semi")
+    again = again.withColumn("key", row_key()).dropDuplicates(["key"])
     return without(single, repeated).unionByName(again.select(*COLUMNS))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return without(docs, decontaminate.contaminated(spark, docs, read_table(spark, data_dir, "benchmark")))
+    return without(docs, decontaminate.contaminated(spark, keyed(docs), read_table(spark, data_dir, "benchmark")))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

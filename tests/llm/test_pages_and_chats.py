@@ -108,3 +108,16 @@ def test_unlabelled_documents_are_kept(spark):
     rows = [(1, "some words", None, "a", 10), (2, "12 34", None, "a", 5), (3, None, None, "a", None), (4, "\u00fc", None, "a", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
     assert sorted(r.doc_id for r in pipeline.keep_known_languages(spark, docs, "").collect()) == [1, 4]
+
+
+def test_different_texts_under_one_id_are_kept(spark):
+    import corpus_pipeline as pipeline
+
+    texts = ["a red fox ran over the old stone bridge at dawn", "nine ships left port before heavy rain reached town"]
+    rows = [(i, text, "en", "a", 50) for i in (None, None, 7) for text in texts] + [(8, "12 34", "en", "a", 5), (8, texts[0] * 2, "en", "a", 99)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    alone = docs.where("doc_id is null")
+    assert sorted(r.text for r in pipeline.drop_near_duplicates(spark, alone, "").collect()) == texts
+    single = pipeline.drop_near_duplicates(spark, docs.where("doc_id is null or doc_id = 7"), "").collect()
+    assert sorted((r.doc_id, r.text) for r in single) == [(7, text) for text in texts]
+    assert [r.text for r in pipeline.keep_known_languages(spark, docs.where("doc_id = 8"), "").collect()] == [texts[0] * 2]
