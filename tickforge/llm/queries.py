@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import os
+import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickforge.llm import chat, decontaminate, edit_fingerprints, language, mixing, secrets, simhash, substrings, token_files, warc
+from tickforge.llm import alignment, chat, decontaminate, edit_fingerprints, language, manifest, mixing, neighbours, secrets, simhash, substrings, token_files, warc
 from tickforge.sources.tables import read_table
 
 #: Marks the end of each document in token files.
 END_ID = 2
 
 
-def tokenizer_path() -> str:
-    """The byte-level vocabulary in the folder named by ``TOKENIZER_DIR``."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder named by ``TOKENIZER_DIR``, the byte-level one by default."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def packed_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -118,3 +119,35 @@ def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     found = substrings.remove_repeats(spark, read_table(spark, data_dir, "documents"), window_words=13)
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def manifest_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A hash tree over all documents, tested with a change to every third document.
+
+    Documents whose id's CRC-32 is divisible by 3 get their text's A-Z in lower case.  Returns
+    doc_id, leaf, subroot (of the document's language), root, proof_sha256 (of its siblings),
+    folded_root (the root that the changed document leads to) and verified (it is the root).
+    """
+    docs = read_table(spark, data_dir, "documents")
+    lower = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
+    text = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 0, lower).otherwise(F.col("text"))
+    leaf, changed = (manifest.row_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), x) for x in (F.col("text"), text))
+    return manifest.fold_changes(spark, docs, "lang", "doc_id", leaf, changed).withColumnRenamed("id", "doc_id")
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a sentence piece tokenizer cut all documents, and how usual each document's token pairs are.
+
+    Returns doc_id, n_a, n_b, n_groups, n_links, n_best, count_sum and groups_sha256.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    return alignment.align_corpus(spark, docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors by inner product for every twentieth id, searched among all embeddings.
+
+    Returns query_id, rank, vec_id and score.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    return neighbours.nearest(spark, rows, "vec_id", "embedding", F.col("vec_id") % 20 == 0, k=20)

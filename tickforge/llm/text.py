@@ -76,6 +76,31 @@ def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, seed: in
     return range_hashes(values[data], starts, ends, (_MULTIPLIER + 2 * seed) % 2**64)
 
 
+def distinct_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of an example of each distinct byte span, and which example every span equals.
+
+    Hashes find the candidates; every span is then compared with its example byte by byte.
+    """
+    hashes, which = np.unique(span_hashes(data, starts, ends), return_inverse=True)
+    example = np.empty(len(hashes), dtype=np.int64)
+    example[which] = np.arange(len(which))
+    size, other = ends - starts, example[which]
+    wrong = size != size[other]
+    size = np.where(wrong, 0, size)
+    here = ragged(starts, size)
+    unequal = np.flatnonzero(data[here] != data[here + np.repeat(starts[other] - starts, size)])
+    wrong[np.searchsorted(np.cumsum(size), unequal, "right")] = True
+    more: dict[bytes, int] = {}
+    for k in np.flatnonzero(wrong).tolist():
+        span = data[starts[k] : ends[k]].tobytes()
+        if span not in more:
+            more[span] = len(example) + len(more)
+            other[k] = k
+        which[k] = more[span]
+    added = [k for k in np.flatnonzero(wrong).tolist() if other[k] == k]
+    return np.concatenate([example, np.array(added, dtype=np.int64)]), which
+
+
 @dataclass
 class Words:
     """Words of a batch: byte spans in ``data`` and, per text, the index of its first word."""

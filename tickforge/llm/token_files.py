@@ -15,6 +15,7 @@ from __future__ import annotations
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,13 @@ from tokenizers import Tokenizer
 
 from tickforge.llm import text as tx
 from tickforge.llm.files import open_store, shared_folder, stored
+from tickforge.llm.pieces import PieceIds
 
 MAGIC = b"BITPACK1"
 FOOTER = struct.Struct("<8sQQQQ")
 BLOCK_IDS = 1 << 16
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_ids", pa.int64())])
 SHARDS = "path string, shard int, n_ids long, n_docs long"
-#: Distinct pieces of text whose ids one Python worker keeps.
-CACHED_PIECES = 1_500_000
 
 
 # ---- encoding -----------------------------------------------------------------
@@ -45,8 +45,9 @@ class Encoder:
     pieces are joined.  Tokenizers of other kinds get every text whole.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, plain: bool = False):
         self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = plain
         self.bits = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
         split = self.tokenizer.pre_tokenizer.__getstate__() if self.tokenizer.pre_tokenizer else b""
         self.cuts = self.tokenizer.normalizer is None and all(
@@ -62,13 +63,7 @@ class Encoder:
             inside = np.frombuffer(token.content.encode(), dtype=np.uint8)
             self.stop[inside] = False
             self.cuts &= b" " not in inside.tobytes()
-        self.clear()
-
-    def clear(self) -> None:
-        self.known = np.zeros(0, dtype=np.uint64)
-        self.at = np.zeros(0, dtype=np.int64)
-        self.n = np.zeros(0, dtype=np.int32)
-        self.ids = np.zeros(0, dtype=np.uint32)
+        self.pieces = PieceIds(self._pieces)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the number of ids of each text."""
@@ -85,36 +80,14 @@ class Encoder:
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
-        pieces, which = np.unique(tx.span_hashes(data, starts, ends), return_inverse=True)
-        example = np.empty(len(pieces), dtype=np.int64)
-        example[which] = np.arange(len(which))
-        at, n = self._look_up(pieces, data, starts[example], ends[example])
-        sizes = n[which].astype(np.int64)
+        ids, sizes = self.pieces(data, starts, ends)
         total = np.concatenate([[0], np.cumsum(sizes)])
-        return self.ids[tx.ragged(at[which], sizes)], np.diff(total[np.searchsorted(starts, offsets)])
-
-    def _look_up(self, pieces, data, starts, ends) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.known) > CACHED_PIECES:
-            self.clear()
-        spot = np.searchsorted(self.known, pieces)
-        new = np.ones(len(pieces), dtype=bool)
-        if len(self.known):
-            new = self.known[np.minimum(spot, len(self.known) - 1)] != pieces
-        if new.any():
-            raw = data.tobytes()
-            ids = self._pieces([raw[s:e].decode() for s, e in zip(starts[new].tolist(), ends[new].tolist())])
-            n = np.fromiter(map(len, ids), dtype=np.int32, count=len(ids))
-            at = len(self.ids) + np.cumsum(n, dtype=np.int64) - n
-            self.ids = np.concatenate([self.ids, np.fromiter((i for x in ids for i in x), np.uint32, int(n.sum()))])
-            self.known = np.insert(self.known, spot[new], pieces[new])
-            self.at = np.insert(self.at, spot[new], at)
-            self.n = np.insert(self.n, spot[new], n)
-            spot = np.searchsorted(self.known, pieces)
-        return self.at[spot], self.n[spot]
-
-    def _pieces(self, pieces: list[str]) -> list[list[int]]:
+        return ids, np.diff(total[np.searchsorted(starts, offsets)])
+
+    def _pieces(self, pieces: list[bytes]) -> list[list[int]]:
         """Ids of distinct pieces; a plain word goes straight to the tokenizer's model, where a space is written as \u0120."""
         model, found, rest = self.tokenizer.model, [], []
+        pieces = [x.decode() for x in pieces]
         for k, piece in enumerate(pieces):
             word = piece[1:] if piece[0] == " " else piece
             if word.isalpha() and word.isascii():
@@ -133,14 +106,13 @@ class Encoder:
         return out
 
 
-_encoders: dict[str, Encoder] = {}
+@cache
+def encoder(path: str, plain: bool = False) -> Encoder:
+    """The worker's encoder for a tokenizer file; it keeps what it has learned between tasks.
 
-
-def encoder(path: str) -> Encoder:
-    """The worker's encoder for a tokenizer file; it keeps what it has learned between tasks."""
-    if path not in _encoders:
-        _encoders[path] = Encoder(path)
-    return _encoders[path]
+    If ``plain``, the names of special tokens are ordinary text.
+    """
+    return Encoder(path, plain)
 
 
 # ---- files --------------------------------------------------------------------
