@@ -19,6 +19,7 @@ ROWS = [
     (T(2025, 1, 1), "INFY", -4.0, -7),
     (T(2025, 1, 1), "INFY", 0.0, 5),
     (T(2025, 1, 1), "INFY", 2.5, 5),
+    (T(2025, 1, 1), "TCS\n", 2.5, 5),
 ]
 
 

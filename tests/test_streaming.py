@@ -174,7 +174,7 @@ def test_streams_do_not_depend_on_arrival_order(spark):
     assert sorted(r[0] for r in spark.read.parquet(f"{root}/dd").select("message_id").collect()) == sorted({r[0] for r in rows})
 
     def minutes():
-        return J.minute_bars(message_stream(spark, feed, control, 1), f"{root}/mb", f"{root}/ck4", settle="30 days")
+        return J.minute_bars(message_stream(spark, feed, control, 1), f"{root}/mb", f"{root}/ck4")
 
     J.run_to_end(minutes)
     close_stream(spark, control)
@@ -236,3 +236,15 @@ def test_landing_stream_restart(spark):
     assert {r["data_source"] for r in silver.collect()} == {"f0", "f1", "f2", "f3"}
     rejects = spark.read.parquet(f"{root}/rejects")
     assert rejects.count() == 4 and {r["reason"] for r in rejects.collect()} == {"bad_price"}
+
+
+def test_merged_parts_bound_what_a_reader_opens(spark):
+    """Totals made up for the test, over enough batches for two levels of merging; one batch runs again."""
+    from tickforge.streaming.parts import covering_parts
+
+    table, path = J.reject_count_table(), f"{run_folder(spark, 't-merged')}/table"
+    assert table.read(spark, path).count() == 0 and covering_parts(spark, path) == []
+    for k in [*range(100), 99, *range(100, 113)]:
+        table.write(spark.createDataFrame([("bad_json",)] * (k % 3 + 1), "reason string"), path, k)
+    assert [f.split("/")[-2].removeprefix("table") for f in covering_parts(spark, path)] == ["-merged-2", "-merged-1", "", "", ""]
+    assert table.read(spark, path).first()["deliveries"] == sum(k % 3 + 1 for k in range(113))

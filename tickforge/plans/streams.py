@@ -68,18 +68,14 @@ def stream_minute_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_parts(spark, f"{root}/out", bars).drop("batch_id")
 
 
-def stream_interval_bars_by_exchange(spark: SparkSession, data_dir: str, settle: str = "36500 days") -> DataFrame:
-    """Final fifteen-minute bars per symbol and exchange, from messages at most ten minutes late.
-
-    ``settle`` is how far arrival may stray from the order of publishing; the default waits for
-    the end of the replay.
-    """
+def stream_interval_bars_by_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final fifteen-minute bars per symbol and exchange, from messages at most ten minutes late."""
     root = run_folder(spark, "stream-interval-bars")
     control, by = f"{root}/control", "symbol string, exchange string"
     close_stream(spark, control)
     J.run_to_end(
         lambda: J.minute_bars(
-            _feed(spark, data_dir, control), f"{root}/out", f"{root}/_checkpoint", settle=settle, minutes=15, by=by
+            _feed(spark, data_dir, control), f"{root}/out", f"{root}/_checkpoint", minutes=15, by=by
         )
     )
     bars = (

@@ -10,8 +10,8 @@ nor loses input:
   price and its volume; reading the table merges these parts, so the result
   does not depend on the order in which messages arrive.
 
-Message ids are looked up in a stored table of seen ids, so a redelivery is
-recognised however late it comes.  No watermark drops messages.
+State expires by the time since a message arrived, never by its publish or event time,
+so no late or early message closes a window or drops another message.
 """
 
 from __future__ import annotations
@@ -31,8 +31,8 @@ from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_pr
 from tickforge.operators.feed import latency_seconds
 from tickforge.operators.messages import BRONZE_SELECT, tag_messages
 from tickforge.sources.tables import with_date_partition
-from tickforge.streaming.parts import new_messages, read_parts, write_part
-from tickforge.streaming.sources import not_marker, topic_messages
+from tickforge.streaming.parts import covering_parts, merge_parts, read_parts, write_part
+from tickforge.streaming.sources import first_deliveries, not_marker, topic_messages
 
 
 def _start(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
@@ -145,6 +145,9 @@ def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger:
 
 
 # ------------------------------------------------------- de-duplication
+#: How long after a message's first delivery the broker may deliver it again.
+RETENTION = "7 days"
+
 Write = Callable[[DataFrame, int], None]
 
 
@@ -152,13 +155,15 @@ def _per_message(stream: DataFrame, checkpoint: str, write: Write, available_now
     """Call ``write`` with each micro-batch's new messages, every message id once."""
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_messages(batch, batch_id, f"{checkpoint.rstrip('/')}-ids")
+        fresh = batch.drop("arrived").persist()
         try:
+            fresh.count()  # Updates the state of all partitions once, whatever ``write`` reads.
             write(fresh, batch_id)
         finally:
             fresh.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), available_now, None)
+    fresh = first_deliveries(stream, RETENTION)
+    return _start(fresh.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint), available_now, None)
 
 
 def dedup_messages(stream: DataFrame, out_path: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -190,7 +195,7 @@ def _on_time(max_lag: str) -> Column:
 # --------------------------------------------------------- keyed tables
 @dataclass(frozen=True)
 class KeyedTable:
-    """Totals by key: how one batch's rows are summed up, and how the sums are merged."""
+    """Totals by key: how one batch's rows are summed up into ``parts``, and how parts are merged into one."""
 
     keys: str
     parts: str
@@ -198,13 +203,22 @@ class KeyedTable:
     merged: tuple[Column, ...]
 
     def write(self, rows: DataFrame, path: str, batch_id: int) -> None:
-        keys = [k.split()[0] for k in self.keys.split(", ")]
-        write_part(rows.groupBy(*keys).agg(*self.sums), path, batch_id)
+        schema = f"{self.keys}, {self.parts}"
+        write_part(rows.groupBy(*self.names).agg(*self.sums), path, batch_id)
+        merge_parts(rows.sparkSession, path, schema, batch_id, self.merge)
+
+    @property
+    def names(self) -> list[str]:
+        return [k.split()[0] for k in self.keys.split(", ")]
+
+    def merge(self, parts: DataFrame) -> DataFrame:
+        return parts.groupBy(*self.names).agg(*self.merged)
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         """The table as of the last batch, one row per key."""
-        keys = [k.split()[0] for k in self.keys.split(", ")]
-        return read_parts(spark, path, f"{self.keys}, {self.parts}").groupBy(*keys).agg(*self.merged)
+        schema, folders = f"{self.keys}, {self.parts}", covering_parts(spark, path)
+        parts = spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)
+        return self.merge(parts).drop("first_key", "last_key")
 
 
 def bar_table(keys: str, volume_name: str) -> KeyedTable:
@@ -216,6 +230,8 @@ def bar_table(keys: str, volume_name: str) -> KeyedTable:
         f"close_price double, {volume_name} bigint, ticks bigint",
         (F.min(first).alias("first_key"), F.max(last).alias("last_key"), *B.ohlc_columns(volume_name=volume_name, ticks_name="ticks")),
         (
+            F.min("first_key").alias("first_key"),
+            F.max("last_key").alias("last_key"),
             F.min_by("open_price", "first_key").alias("open_price"),
             F.max("high_price").alias("high_price"),
             F.min("low_price").alias("low_price"),
@@ -242,6 +258,7 @@ def latest_price_table() -> KeyedTable:
             F.count(F.lit(1)).alias("messages"),
         ),
         (
+            F.max("last_key").alias("last_key"),
             F.max("last_timestamp").alias("last_timestamp"),
             F.max_by("last_price", "last_key").alias("last_price"),
             F.sum("messages").alias("messages"),
@@ -342,47 +359,29 @@ def minute_bars(
     out_path: str,
     checkpoint: str,
     max_lag: str = "10 minutes",
-    settle: str = "7 days",
+    retention: str = RETENTION,
     available_now: bool = True,
     minutes: int = 1,
     by: str = "symbol string",
 ) -> StreamingQuery:
     """Final bars of ``minutes`` for each group of ``by``, each written once when its window is final.
 
-    A message is on time when published at most ``max_lag`` after its event time.  A
-    window is final once some message was published ``max_lag`` and ``settle`` after its
-    end; only publish times count, so a wrong event time can't close windows early.  Until
-    then each batch's share of a window waits in a table by date, not in memory.  On-time
-    messages that arrive after their window was written go to the table ``<out_path>-late``.
+    A message is on time when published at most ``max_lag`` after its event time, however
+    late it arrives.  The broker keeps messages for ``retention``: a window is written, and
+    its state dropped, when none has joined it for that long and all repeats are ruled out.
     """
-    table, waiting = bar_table(f"{by}, window_start timestamp", "volume"), f"{checkpoint.rstrip('/')}-windows"
     groups, width = [x.split()[0] for x in by.split(", ")], minutes * 60
-    final_at = F.col("window_start") + F.expr(f"INTERVAL {minutes} minute + INTERVAL {max_lag} + INTERVAL {settle}")
-
-    def write(fresh: DataFrame, batch_id: int) -> None:
-        spark, clock = fresh.sparkSession, f"{checkpoint.rstrip('/')}-clock"
-        write_part(fresh.agg(F.max("publish_time").alias("published")), clock, batch_id)
-        times = read_parts(spark, clock, "published timestamp").where(F.col("batch_id") <= batch_id)
-        before = F.max(F.when(F.col("batch_id") < batch_id, F.col("published")))
-        # Two scalars, as micros: publish times run to the year 9999 when a replay is closed.
-        before, now = times.agg(F.unix_micros(before), F.unix_micros(F.max("published"))).first()
-        due = F.unix_micros(final_at)
-        written = due <= F.lit(before) if before is not None else F.lit(False)
+    used = decoded(first_deliveries(stream, retention)).where(F.col("reason").isNull() & B.usable() & not_marker() & _on_time(max_lag))
+    start = F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / width) * width)
+    bars = used.withColumn("window_start", start).groupBy(*groups, "window_start", F.session_window("arrived", retention))
+    bars = bars.agg(*B.ohlc_columns(volume_name="volume", ticks_name="ticks"))
+    end = (F.col("window_start") + F.expr(f"INTERVAL {minutes} minute")).alias("window_end")
+    shown = bars.select(*groups, "window_start", end, "open_price", "high_price", "low_price", "close_price", "volume", "ticks")
 
-        used = used_messages(fresh).where(not_marker() & _on_time(max_lag))
-        used = used.withColumn("window_start", F.timestamp_seconds(F.floor(F.unix_seconds("timestamp") / width) * width))
-        write_part(used.where(written).drop("window_start"), f"{out_path.rstrip('/')}-late", batch_id)
-        table.write(used.where(~written), waiting, batch_id)
-        parts = read_parts(spark, waiting, f"{table.keys}, {table.parts}").where(F.col("batch_id") <= batch_id)
-        ready = parts.where(~written & (due <= F.lit(now))) if now is not None else parts.limit(0)
-        bars = ready.groupBy(*groups, "window_start").agg(*table.merged)
-        end = (F.col("window_start") + F.expr(f"INTERVAL {minutes} minute")).alias("window_end")
-        write_part(
-            bars.select(*groups, "window_start", end, "open_price", "high_price", "low_price", "close_price", "volume", "ticks"),
-            out_path, batch_id,
-        )
+    def write(batch: DataFrame, batch_id: int) -> None:
+        write_part(batch, out_path, batch_id)
 
-    return _per_message(stream, checkpoint, write, available_now)
+    return _start(shown.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, None)
 
 
 # --------------------------------------------------------------- alerts

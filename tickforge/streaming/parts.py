@@ -3,12 +3,17 @@
 A batch that runs again after a failure overwrites its own folder and nothing else, so a
 stop at any moment neither loses nor repeats rows.  Readers declare the schema, so a table
 without rows, or without a first batch, is an empty frame.
+
+Tables of totals are merged as they grow: ten parts become one, ten of those one more, so
+a reader opens a few folders for each digit of the last batch's number.  Merged parts stay
+where they are, for readers that have started.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tickforge.session import path_exists
 
@@ -33,19 +38,47 @@ def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*spark.createDataFrame([], schema).columns)
 
 
-def new_messages(batch: DataFrame, batch_id: int, ids_path: str) -> DataFrame:
-    """The messages of a micro-batch whose id no earlier batch had, each once.
+#: Parts of one level that are merged into a part of the next.
+MERGED_PARTS = 10
+
+
+def merged_folder(path: str, level: int, batch_id: int) -> str:
+    """The part that holds the ``MERGED_PARTS ** level`` batches from ``batch_id`` on."""
+    return part_folder(path if level == 0 else f"{path.rstrip('/')}-merged-{level}", batch_id)
+
 
-    Seen ids are kept in a table partitioned by publish date.  A redelivered message has its
-    first publish time, so only the batch's own dates are looked up: memory stays bounded, and
-    messages may arrive in any order and at any delay.  The result is persisted.
+def merge_parts(spark: SparkSession, path: str, schema: str, batch_id: int, merge: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the parts that batch ``batch_id`` completes: every tenth batch ten parts, every hundredth ten merged ones, and so on.
+
+    A batch that runs again merges the same parts again.
     """
-    rows = batch.dropDuplicates(["message_id"]).withColumn("publish_date", F.to_date("publish_time")).persist()
-    first, last = rows.agg(F.min("publish_date"), F.max("publish_date")).first()
-    seen = read_parts(batch.sparkSession, ids_path, "message_id bigint, publish_date date")
-    seen = seen.where((F.col("batch_id") < batch_id) & F.col("publish_date").between(F.lit(first), F.lit(last)))
-    same = rows.publish_date.eqNullSafe(seen.publish_date) & (rows.message_id == seen.message_id)
-    fresh = rows.join(seen, same, "left_anti").persist()
-    write_part(fresh.select("message_id", "publish_date"), ids_path, batch_id, "publish_date")
-    rows.unpersist()
-    return fresh.drop("publish_date")
+    level, size = 1, MERGED_PARTS
+    while (batch_id + 1) % size == 0:
+        first, step = batch_id + 1 - size, size // MERGED_PARTS
+        below = [merged_folder(path, level - 1, k) for k in range(first, batch_id + 1, step)]
+        merge(spark.read.schema(schema).parquet(*below)).write.mode("overwrite").parquet(merged_folder(path, level, first))
+        level, size = level + 1, size * MERGED_PARTS
+
+
+def covering_parts(spark: SparkSession, path: str) -> list[str]:
+    """The fewest complete folders that hold all batches; their number grows with the digits of the batch id."""
+
+    def complete(level: int, batch_id: int) -> bool:
+        return path_exists(spark, f"{merged_folder(path, level, batch_id)}/_SUCCESS")
+
+    written, beyond = 0, 1
+    while complete(0, beyond - 1):
+        written, beyond = beyond, 2 * beyond
+    while beyond - written > 1:
+        middle = (written + beyond) // 2
+        written, beyond = (middle, beyond) if complete(0, middle - 1) else (written, middle)
+    found, at, level = [], 0, len(str(written))
+    while at < written:
+        size = MERGED_PARTS**level
+        if at + size <= written and (level == 0 or complete(level, at)):
+            found.append(merged_folder(path, level, at))
+            at += size
+            level = len(str(written))
+        else:
+            level -= 1
+    return found

@@ -75,6 +75,17 @@ def topic_messages(records: DataFrame, partitions: int | None = None) -> DataFra
     )
 
 
+def first_deliveries(stream: DataFrame, retention: str) -> DataFrame:
+    """Each message id once, with the time it ``arrived`` as the stream's watermark.
+
+    An id is forgotten ``retention`` after its arrival, which is how long the broker may
+    deliver a message again.  Nothing depends on publish or event times, so messages may
+    come in any order; only the end-of-stream marker moves the watermark beyond the present.
+    """
+    arrived = F.when(not_marker(), F.current_timestamp()).otherwise(F.col("publish_time")).alias("arrived")
+    return stream.select("*", arrived).withWatermark("arrived", retention).dropDuplicatesWithinWatermark(["message_id"])
+
+
 def not_marker() -> Column:
     """True for every row except the end-of-stream marker."""
     return F.col("message_id") != F.lit(END_MARKER_ID)
