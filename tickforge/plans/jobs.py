@@ -64,27 +64,24 @@ def ingest_messages_batch(spark: SparkSession, messages: DataFrame, lake: T.Lake
     T.append_layer(rejected_messages(tagged), lake, "rejects")
 
 
+def promoted(bronze: DataFrame, stamp: Column, *kept: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze rows that pass the cleansing rules as silver rows, and the others as rejects; both keep the columns ``kept``."""
+    tagged = bronze.select(*BRONZE_COLUMNS, *kept, promote_reason().alias("reason"))
+    payload = F.to_json(F.struct(*BRONZE_COLUMNS), {"ignoreNullFields": "false"}).alias("payload")
+    return (
+        tagged.where(F.col("reason").isNull()).select(*BRONZE_COLUMNS, stamp.alias("processed_at"), *kept),
+        tagged.where(F.col("reason").isNotNull()).select(F.lit("promote").alias("stage"), "reason", payload, *kept),
+    )
+
+
 def promote_bronze(
     spark: SparkSession, bronze: DataFrame, lake: T.Lake, processed_at: dt.datetime | None = None
 ) -> None:
     """Apply the cleansing rules to bronze rows; passing rows go to silver."""
     T.create_layers(spark, lake, ("silver", "rejects"))
-    stamp = run_time(processed_at)
-    tagged = bronze.select(*BRONZE_COLUMNS, promote_reason().alias("reason"))
-    T.append_layer(
-        tagged.where(F.col("reason").isNull()).select(*BRONZE_COLUMNS, stamp.alias("processed_at")),
-        lake,
-        "silver",
-    )
-    T.append_layer(
-        tagged.where(F.col("reason").isNotNull()).select(
-            F.lit("promote").alias("stage"),
-            "reason",
-            F.to_json(F.struct(*BRONZE_COLUMNS), {"ignoreNullFields": "false"}).alias("payload"),
-        ),
-        lake,
-        "rejects",
-    )
+    passed, rejected = promoted(bronze, run_time(processed_at))
+    T.append_layer(passed, lake, "silver")
+    T.append_layer(rejected, lake, "rejects")
 
 
 def summarize_daily(spark: SparkSession, silver: DataFrame, lake: T.Lake, mode: str = "append") -> None:

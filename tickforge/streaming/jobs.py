@@ -29,7 +29,8 @@ from tickforge.operators.sequences import previous_by_key
 from tickforge.operators import bars as B
 from tickforge.operators.csv_lines import accepted_lines, rejected_lines, tag_price_lines
 from tickforge.operators.feed import latency_seconds
-from tickforge.operators.messages import BRONZE_SELECT, tag_messages
+from tickforge.operators.messages import BRONZE_SELECT, rejected_messages, tag_messages
+from tickforge.sources.catalog import LayerNames, put_once, put_rows
 from tickforge.sources.tables import with_date_partition
 from tickforge.streaming.parts import covering_parts, merge_parts, read_parts, write_part
 from tickforge.streaming.sources import first_deliveries, not_marker, topic_messages
@@ -87,6 +88,26 @@ def ingest(
     return _start(w, available_now, processing_time)
 
 
+def ingest_to_tables(
+    stream: DataFrame, layers: LayerNames, checkpoint: str, feed: str = "feed", available_now: bool = True
+) -> StreamingQuery:
+    """Decode deliveries into the named bronze table that batch jobs read, and rejects into theirs.
+
+    Each micro-batch is a load of its own, named after the ``feed`` and its number, so a batch
+    that runs again after a stop repeats nothing.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        load, tagged = f"{feed}-{batch_id:012d}", decoded(batch).persist()
+        try:
+            put_once(tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT), layers.bronze, load)
+            put_rows(rejected_messages(tagged).withColumn("load", F.lit(load)), layers.rejects)
+        finally:
+            tagged.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), available_now, None)
+
+
 def ingest_topic(
     records: DataFrame, partitions: int, bronze_path: str, rejects_path: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
