@@ -22,7 +22,10 @@ def _rows(df, columns=None):
 def test_last_revisions_are_the_daily_bars(spark, sf001):
     revisions = batch.feed_bars_daily_runs(spark, sf001)
     want = _rows(batch.feed_bars(spark, sf001), BARS)
-    assert diff(_rows(jobs.current_bars(revisions), BARS), want, BARS) is None
+    last = {}
+    for r in _rows(revisions):
+        last[r["date"], r["symbol"]] = max(r, last.get((r["date"], r["symbol"]), r), key=lambda x: x["revision"])
+    assert diff(list(last.values()), want, BARS) is None
     by_bar = {}
     for r in revisions.orderBy("run_date").collect():
         by_bar.setdefault((r.date, r.symbol), []).append((r.revision, r.ticks))
@@ -41,6 +44,9 @@ def test_single_runs_equal_all_at_once_and_repeat_safely(spark, data_root):
     jobs.take_in_feed(messages, f"{root}/all")
     for day in [*sorted(days), days[0]]:
         jobs.take_in_feed(messages, f"{root}/daily", day, day)
+        jobs.update_current_bars(spark, f"{root}/daily", f"{root}/current", day)
+    current = spark.read.parquet(f"{root}/current")
+    assert diff(_rows(current, BARS), _rows(batch.B.daily_bars(batch.decoded_feed(messages), ticks_name="ticks"), BARS), BARS) is None
     want, got = (jobs.bar_revisions(spark, f"{root}/{x}") for x in ("all", "daily"))
     assert diff(_rows(got), _rows(want), want.columns) is None
 

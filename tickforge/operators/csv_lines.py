@@ -82,9 +82,18 @@ def tag_price_lines(
     and a NULL reason; header lines have a NULL reason and are skipped by the
     views below.
     """
-    typed = type_fields(split_fields(df, line_col))
-    own = [c for c in df.columns]
-    header = is_header(F.col(line_col))
+    return tag_fields(split_fields(df, line_col), df.columns, is_header(F.col(line_col)), symbols, exchanges)
+
+
+def tag_fields(
+    split: DataFrame,
+    own: Sequence[str],
+    header: Column,
+    symbols: Sequence[str] = TRACKED_SYMBOLS,
+    exchanges: Sequence[str] = EXCHANGES,
+) -> DataFrame:
+    """Tag lines that are already split; the columns ``own`` are kept."""
+    typed = type_fields(split)
     return materialize(typed.select(
         *[F.col(c) for c in own],
         header.alias("header"),
@@ -98,10 +107,10 @@ def tag_price_lines(
     ))
 
 
-def accepted_lines(tagged: DataFrame, processed_at: Column) -> DataFrame:
-    """Silver rows of the accepted lines, stamped with one processing time."""
+def accepted_lines(tagged: DataFrame, processed_at: Column, *kept: str) -> DataFrame:
+    """Silver rows of the accepted lines, stamped with one processing time; the columns ``kept`` stay."""
     return tagged.where(~F.col("header") & F.col("reason").isNull()).select(
-        *TICK_FIELDS, processed_at.cast("timestamp").alias("processed_at")
+        *TICK_FIELDS, processed_at.cast("timestamp").alias("processed_at"), *kept
     )
 
 

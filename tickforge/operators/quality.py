@@ -36,13 +36,16 @@ def reject_counts(*rejects: DataFrame) -> DataFrame:
 
 
 def promote_reason(
-    symbols: Sequence[str] = TRACKED_SYMBOLS, exchanges: Sequence[str] = EXCHANGES
+    symbols: Sequence[str] = TRACKED_SYMBOLS, exchanges: Sequence[str] = EXCHANGES, tracked: Column | None = None
 ) -> Column:
-    """First cleansing rule a bronze row fails on its way to silver (NULL = promoted)."""
+    """First cleansing rule a bronze row fails on its way to silver (NULL = promoted).
+
+    ``tracked`` says whether a row's symbol is allowed, in place of the list of ``symbols``.
+    """
     return R.first_failure(
         [
             (R.require_fields(BRONZE_COLUMNS), "missing_field"),
-            (R.allow_symbols(F.col("symbol"), symbols), "unknown_symbol"),
+            (R.allow_symbols(F.col("symbol"), symbols) if tracked is None else tracked, "unknown_symbol"),
             (R.price_positive(F.col("price")), "non_positive_price"),
             (R.volume_non_negative(F.col("volume")), "negative_volume"),
             (R.allow_exchanges(F.col("exchange"), exchanges), "unknown_exchange"),

@@ -118,9 +118,14 @@ def audit_then_publish_bars(spark: SparkSession, data_dir: str, max_rejected: fl
 
 
 def feed_bars_daily_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every revision that scheduled daily runs over the feed make to the daily bars."""
-    path = f"{run_folder(spark, 'feed-runs')}/bar_parts"
+    """Every revision that scheduled daily runs over the feed make to the daily bars.
+
+    The table ``current_bars`` of the run's folder holds the last revision of each.
+    """
+    root = run_folder(spark, "feed-runs")
+    path = f"{root}/bar_parts"
     jobs.take_in_feed(tick_messages(spark, data_dir), path)
+    jobs.update_current_bars(spark, path, f"{root}/current_bars")
     return jobs.bar_revisions(spark, path)
 
 

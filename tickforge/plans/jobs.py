@@ -64,9 +64,9 @@ def ingest_messages_batch(spark: SparkSession, messages: DataFrame, lake: T.Lake
     T.append_layer(rejected_messages(tagged), lake, "rejects")
 
 
-def promoted(bronze: DataFrame, stamp: Column, *kept: str) -> tuple[DataFrame, DataFrame]:
+def promoted(bronze: DataFrame, stamp: Column, *kept: str, reason: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Bronze rows that pass the cleansing rules as silver rows, and the others as rejects; both keep the columns ``kept``."""
-    tagged = bronze.select(*BRONZE_COLUMNS, *kept, promote_reason().alias("reason"))
+    tagged = bronze.select(*BRONZE_COLUMNS, *kept, (promote_reason() if reason is None else reason).alias("reason"))
     payload = F.to_json(F.struct(*BRONZE_COLUMNS), {"ignoreNullFields": "false"}).alias("payload")
     return (
         tagged.where(F.col("reason").isNull()).select(*BRONZE_COLUMNS, stamp.alias("processed_at"), *kept),
@@ -200,8 +200,16 @@ def bar_revisions(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def current_bars(revisions: DataFrame) -> DataFrame:
-    """The last revision of each daily bar."""
-    names = [c for c in revisions.columns if c not in ("date", "symbol")]
-    last = revisions.groupBy("date", "symbol").agg(F.max_by(F.struct(*names), "revision").alias("last"))
-    return last.select("date", "symbol", "last.*")
+def update_current_bars(spark: SparkSession, path: str, current: str, first_run: dt.date | None = None) -> None:
+    """Keep the last revision of each daily bar in the table at ``current``.
+
+    Only the dates that runs from ``first_run`` on added to are replaced.
+    """
+    table = bar_table("run_date date, date date, symbol string", "total_volume")
+    parts = spark.read.schema(f"{table.keys}, {table.parts}").parquet(path)
+    touched = parts.where(F.col("run_date") >= F.lit(first_run)) if first_run else parts
+    parts = parts.join(touched.select("date").distinct(), "date", "left_semi")
+    # A run leaves one row for each bar that it adds to.
+    bars = parts.groupBy("date", "symbol").agg(F.max("run_date").alias("run_date"), F.count("*").alias("revision"), *table.merged)
+    writer = bars.drop("first_key", "last_key").hint("rebalance", "date").write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("date").parquet(current)

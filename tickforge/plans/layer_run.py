@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from tickforge.plans.batch import price_lines
 from tickforge.plans.jobs import promoted, run_time
 from tickforge.schemas import GOLD_COLUMNS, SILVER_COLUMNS
 from tickforge.session import run_folder, use_utc
-from tickforge.sources.catalog import LayerNames, create_tables, loads_of, put_rows
+from tickforge.sources.catalog import LayerNames, create_tables, loads_of, own_tables, put_rows
 from tickforge.sources.tables import table_path
 from tickforge.streaming.jobs import ingest_to_tables, run_to_end
 from tickforge.streaming.sources import message_stream
@@ -31,10 +30,10 @@ def promote_new_loads(spark: SparkSession, layers: LayerNames, at: dt.datetime)
 
 
 def load_lines(lines: DataFrame, layers: LayerNames, at: dt.datetime) -> None:
-    """Cleanse price lines into silver as the load of the run that takes place ``at`` a time."""
+    """Cleanse price lines (source_file, line) into silver as the load of the run that takes place ``at`` a time."""
     load, tagged = F.lit(f"files-{at:%Y%m%dT%H%M%S%f}").alias("load"), tag_price_lines(lines)
     put_rows(rejected_lines(tagged).select("*", load), layers.rejects)
-    put_rows(accepted_lines(tagged, run_time(at)).select("*", load), layers.silver)
+    put_rows(accepted_lines(tagged, run_time(at), "source_file").select("*", load), layers.silver)
 
 
 def summarize_run(spark: SparkSession, layers: LayerNames, at: dt.datetime) -> None:
@@ -64,12 +63,10 @@ def layer_tables_run(
     Without ``layers`` the run fills tables of its own, whose databases end in the run's id.
     """
     root = run_folder(use_utc(spark), "layers")
-    if layers is None:
-        run, names = uuid.uuid4().hex[:12], LayerNames()
-        layers = LayerNames(*(x.replace(".", f"_{run}.") for x in (names.bronze, names.silver, names.gold, names.rejects)))
-        create_tables(spark, layers, root)
-    else:
+    if layers:
         create_tables(spark, layers)
+    else:
+        layers = own_tables(spark, root)
     feed = message_stream(spark, table_path(data_dir, "tick_messages"))
     run_layers(spark, feed, price_lines(spark, data_dir), layers, f"{root}/_checkpoint", processed_at or dt.datetime.now(dt.timezone.utc))
     return spark.table(layers.gold).select(*GOLD_COLUMNS)

@@ -16,6 +16,7 @@ from tickforge.schemas import BRONZE, REJECTS
 from tickforge.session import run_folder, use_utc
 from tickforge.sources.tables import table_path
 from tickforge.streaming import jobs as J
+from tickforge.streaming.alarms import ingest_watched, read_error_hours
 from tickforge.streaming.parts import read_parts
 from tickforge.streaming.sources import close_stream, message_stream
 
@@ -36,6 +37,17 @@ def ingest_tick_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, f"{root}/bronze", BRONZE)
 
 
+def ingest_with_error_alarms(spark: SparkSession, data_dir: str, limit: float = 0.05, stop: bool = False) -> DataFrame:
+    """Ingest the feed into bronze; returns deliveries and rejects for each hour of publishing, with an alarm above ``limit``."""
+    root = run_folder(spark, "watched-ingest")
+    J.run_to_end(
+        lambda: ingest_watched(
+            _feed(spark, data_dir), f"{root}/bronze", f"{root}/rejects", f"{root}/hours", f"{root}/_checkpoint", limit, stop
+        )
+    )
+    return read_error_hours(spark, f"{root}/hours", limit)
+
+
 def stream_reject_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected deliveries per reason, kept current by a stream over the feed."""
     root = run_folder(spark, "stream-rejects")

@@ -16,15 +16,17 @@ from dataclasses import dataclass, fields
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tickforge.schemas import BRONZE, GOLD, REJECTS, SILVER
-from tickforge.session import make_folder
+from tickforge.session import make_folder, path_exists
 from tickforge.sources.tables import COLUMN_COMMENTS
 
 #: Columns and partition columns of each layer.
 LAYOUTS = {
     "bronze": (BRONZE, ("date", "load")),
-    "silver": (SILVER, ("date", "load")),
+    # Ticks that came from a file keep its name, so that the file can be taken back.
+    "silver": (StructType([*SILVER.fields, StructField("source_file", StringType())]), ("date", "load")),
     "gold": (GOLD, ("date",)),
     "rejects": (REJECTS, ("stage", "load")),
 }
@@ -42,19 +44,29 @@ class LayerNames:
     rejects: str = "raw_layer.rejected_rows"
 
 
+def create_table(spark: SparkSession, name: str, schema: StructType, partitions: tuple[str, ...], root: str | None = None) -> None:
+    """Create a table and its database if they are missing, in the warehouse or below the folder ``root``."""
+    database, table = name.split(".")
+    types = {"date": "date", "load": "string"} | {f.name: f.dataType.simpleString() for f in schema.fields}
+    columns = [*(f.name for f in schema.fields if f.name not in partitions), *partitions]
+    listed = ", ".join(f"{x} {types[x]} COMMENT '{COLUMN_COMMENTS.get(x, '')}'" for x in columns)
+    place = f" LOCATION '{root.rstrip('/')}/{database}/{table}'" if root else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({listed}) USING parquet PARTITIONED BY ({', '.join(partitions)}){place}")
+
+
 def create_tables(spark: SparkSession, layers: LayerNames, root: str | None = None) -> None:
-    """Create the missing databases and tables, in the warehouse or below the folder ``root``."""
+    """Create the missing tables of the layers."""
     for layer in fields(layers):
-        name = getattr(layers, layer.name)
-        database, table = name.split(".")
-        schema, partitions = LAYOUTS[layer.name]
-        types = {f.name: f.dataType.simpleString() for f in schema.fields} | {x: "string" for x in partitions if x == "load"}
-        types = {"date": "date"} | types if "date" in partitions else types
-        columns = [*(x for x in types if x not in partitions), *partitions]
-        listed = ", ".join(f"{x} {types[x]} COMMENT '{COLUMN_COMMENTS.get(x, '')}'" for x in columns)
-        place = f" LOCATION '{root.rstrip('/')}/{database}/{table}'" if root else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({listed}) USING parquet PARTITIONED BY ({', '.join(partitions)}){place}")
+        create_table(spark, getattr(layers, layer.name), *LAYOUTS[layer.name], root)
+
+
+def own_tables(spark: SparkSession, root: str) -> LayerNames:
+    """New, empty tables for one run below the folder ``root``, in databases that no other run uses."""
+    run = uuid.uuid4().hex[:12]
+    layers = LayerNames(*(getattr(LayerNames(), f.name).replace(".", f"_{run}.") for f in fields(LayerNames)))
+    create_tables(spark, layers, root)
+    return layers
 
 
 @contextmanager
@@ -70,14 +82,14 @@ def replacing_partitions(spark: SparkSession) -> Iterator[None]:
 
 
 def put_rows(rows: DataFrame, table: str) -> None:
-    """Write rows into a named table, replacing the partitions that they belong to."""
+    """Write rows into a named table, replacing the partitions that they belong to; missing columns are null."""
     spark = rows.sparkSession
     columns = spark.table(table).columns
     if "date" in columns and "date" not in rows.columns:
         rows = rows.withColumn("date", F.to_date("timestamp"))
     partitions = [x for x in ("date", "stage", "load") if x in columns]
     with replacing_partitions(spark):
-        rows.select(*columns).hint("rebalance", *partitions).write.insertInto(table, overwrite=True)
+        rows.select(*[x if x in rows.columns else F.lit(None).alias(x) for x in columns]).hint("rebalance", *partitions).write.insertInto(table, overwrite=True)
 
 
 def loads_of(spark: SparkSession, table: str, **partition: str) -> set[str]:
@@ -138,6 +150,23 @@ class Partitions:
         self.catalog.dropPartitions(self.name, self._sequence([self.found[k].spec() for k in keys]), True, False, True)
 
 
+def rewrite_partitions(rows: DataFrame, table: str, keys: list[tuple[str, str]]) -> None:
+    """Let the partitions ``keys`` (date, load) hold exactly ``rows``, which may be read from them.
+
+    All partitions change at once; those without rows are taken off the catalog.
+    """
+    spark = rows.sparkSession
+    parts = Partitions(spark, table)
+    folder, empty = f"{parts.location}/rewritten-{uuid.uuid4().hex}", f"{parts.location}/empty"
+    rows.hint("rebalance", "date", "load").write.partitionBy("date", "load").parquet(folder)
+    make_folder(spark, empty)
+    places = {key: f"{folder}/date={key[0]}/load={key[1]}" for key in keys}
+    places = {key: place if path_exists(spark, place) else empty for key, place in places.items()}
+    parts.move(places)
+    parts.forget([key for key, place in places.items() if place == empty])
+    spark.catalog.refreshTable(table)
+
+
 def data_files(spark: SparkSession, table: str) -> DataFrame:
     """The files of a table that hold rows: date, load, path, bytes and rows."""
     file = F.col("_metadata.file_path").alias("path")

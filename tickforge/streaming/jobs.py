@@ -58,6 +58,13 @@ def used_messages(stream: DataFrame) -> DataFrame:
 
 
 # ------------------------------------------------------------------ ingest
+def write_decoded(tagged: DataFrame, bronze_path: str, rejects_path: str, batch_id: int) -> None:
+    """Write the accepted ticks and the rejects of one micro-batch."""
+    bronze = tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT)
+    write_part(with_date_partition(bronze, "bronze"), bronze_path, batch_id, "date")
+    write_part(rejected_messages(tagged), rejects_path, batch_id)
+
+
 def ingest(
     stream: DataFrame,
     bronze_path: str,
@@ -75,12 +82,7 @@ def ingest(
     def write(batch: DataFrame, batch_id: int) -> None:
         tagged = decoded(batch).persist()
         try:
-            bronze = tagged.where(F.col("reason").isNull()).select(*BRONZE_SELECT)
-            write_part(with_date_partition(bronze, "bronze"), bronze_path, batch_id, "date")
-            rejects = tagged.where(F.col("reason").isNotNull()).select(
-                F.lit("message").alias("stage"), "reason", F.make_valid_utf8(F.col("payload").cast("string")).alias("payload")
-            )
-            write_part(rejects, rejects_path, batch_id)
+            write_decoded(tagged, bronze_path, rejects_path, batch_id)
         finally:
             tagged.unpersist()
 
