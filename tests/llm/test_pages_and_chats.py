@@ -40,6 +40,35 @@ def test_broken_archives_are_refused(tmp_path):
         warc.parse_record(warc.record_bytes(head, b"abc").replace(b"Length: 3", b"Length: 4"))
 
 
+def test_archives_of_other_writers(tmp_path):
+    """Records made up for the test, with what other tools write differently."""
+    import base64
+    import struct
+
+    import zstandard
+
+    body = b"<p>hello</p>"
+    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html\r\n\r\n" + body
+    sha1 = base64.b32encode(hashlib.sha1(body).digest()).decode()
+
+    def record(payload_digest):
+        head = ["WARC/1.0", "warc-type: response", "warc-record-id: <urn:uuid:1>", "WARC-DATE: 2025-01-01T00:00:00Z",
+                "content-type: application/http; msgtype=response", f"WARC-Payload-Digest: sha1:{payload_digest}", f"content-length: {len(http)}"]
+        return "\r\n".join(head).encode() + b"\r\n\r\n" + http + b"\r\n\r\n"
+
+    dictionary = warc.train_dictionary([f"page {k} with words {k * 7}".encode() * 20 for k in range(300)])
+    packed = zstandard.compress(dictionary)
+    with_dictionary = zstandard.ZstdCompressor(dict_data=zstandard.ZstdCompressionDict(dictionary)).compress(record(sha1))
+    path = tmp_path / "other.warc.zst"
+    for archive in (zstandard.compress(record(sha1)), struct.pack("<II", warc.DICTIONARY_FRAME, len(packed)) + packed + with_dictionary):
+        path.write_bytes(archive)
+        (found,) = warc.read_archive(str(path))
+        assert found.payload == http and found.headers["WARC-Type"] == "response" and found.headers["Content-Length"] == str(len(http))
+    path.write_bytes(zstandard.compress(record("A" * 32)))
+    with pytest.raises(warc.BadArchive, match="digest"):
+        list(warc.read_archive(str(path)))
+
+
 def least_cost(roles, state="start"):
     if not roles:
         return chat.ENDING[chat.STATES.index(state)]

@@ -29,12 +29,30 @@ def quality_weight(text: Column, words: Column) -> Column:
     return F.coalesce(F.greatest(F.lit(0.1), F.lit(1.0) / (F.lit(1.0) + off)), F.lit(0.1))
 
 
-def measured(docs: DataFrame) -> DataFrame:
+def key_bands(rows: DataFrame) -> DataFrame:
+    """For each source ``n``, its rows, and ``rates``, how many rows have each quality weight, to an eighth of an octave."""
+    rate = F.pow(F.lit(2.0), F.round(F.log2("quality") * 8) / 8).alias("rate")
+    rates = rows.groupBy("source", rate).agg(F.count("*").alias("rows"))
+    return rates.groupBy("source").agg(F.sum("rows").alias("n"), F.collect_list(F.struct("rate", "rows")).alias("rates"))
+
+
+def band_of(key: Column, rates: Column, n: Column) -> Column:
+    """The band of a key, so that bands of neighbouring keys hold about ``BAND_ROWS`` rows each.
+
+    A key of rate r stays below x with the chance 1 - exp(-r x); summed over a source's
+    rates, that is the number of its rows with smaller keys.
+    """
+    smaller = F.aggregate(rates, F.lit(0.0), lambda total, r: total + r["rows"] * (F.lit(1.0) - F.exp(-r["rate"] * key)))
+    return F.floor(smaller / n * F.ceil(n / F.lit(BAND_ROWS)))
+
+
+def measured(docs: DataFrame, quality: Column | None) -> DataFrame:
     """``doc_id``, ``source``, ``size`` (words of the whole text), ``quality`` and a hash of the text."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), text.alias("text"))
+    given = F.lit(None) if quality is None else quality
+    rows = docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), text.alias("text"), given.cast("double").alias("given"))
     rows = rows.withColumn("size", F.regexp_count("text", F.lit(WORD)).cast("long"))
-    return rows.select("doc_id", "source", "size", quality_weight(F.col("text"), F.col("size")).alias("quality"), F.xxhash64("text").alias("text_hash"))
+    return rows.select("doc_id", "source", "size", F.coalesce("given", quality_weight(F.col("text"), F.col("size"))).alias("quality"), F.xxhash64("text").alias("text_hash"))
 
 
 def source_targets(sources: DataFrame, weights: tuple[float, ...], share: float, max_epochs: float) -> DataFrame:
@@ -72,6 +90,7 @@ def mix_sources(
     share: float = 1.5,
     max_epochs: float = 2,
     seed: int = 17,
+    quality: Column | None = None,
 ) -> DataFrame:
     """How many words of each document the mix takes.
 
@@ -79,26 +98,26 @@ def mix_sources(
     text_hash.  ``taken`` counts repeats: size times the whole epochs, plus what the sample
     takes; the document at the end of the sample is cut so that the source's words meet its
     target.  Keys depend on doc_id, text and ``seed`` only, so reruns agree; equal rows are
-    interchangeable.  Null texts have size 0; rows without a source form one of their own.
+    interchangeable.  ``quality`` is a positive weight for each document, by default one for
+    how much its text reads like prose.  Null texts have size 0; rows without a source form one of their own.
     """
     folder = shared_folder(spark, "mixing")
-    rows = measured(docs)
+    rows = measured(docs, quality)
     # A uniform number in (0, 1) from the hash, then an exponential key with rate ``quality``.
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_hash", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
     rows = stored(rows.withColumn("key", -F.log(uniform) / F.col("quality")), folder, "sizes")
 
-    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
+    sources = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
     targets = source_targets(sources, weights, share, max_epochs)
-    targets = targets.join(sources.select(F.col("source").alias("s"), "n"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
+    targets = targets.join(key_bands(rows).withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).drop("s")
     epochs = F.floor(F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0)))
     targets = stored(targets.withColumn("epochs", epochs), folder, "targets")
 
     # Prefix sums in two steps, so no task orders a whole source: bands of neighbouring keys,
-    # then documents within a band.  1 - exp(-key) spreads the keys evenly over the bands.
+    # then documents within a band.
     t = targets.withColumnsRenamed({"source": "s"})
     placed = rows.join(t, rows.source.eqNullSafe(t.s)).drop("s")
-    bands = F.ceil(F.col("n") / F.lit(BAND_ROWS))
-    placed = placed.withColumn("band", F.floor((F.lit(1.0) - F.exp(-F.col("key"))) * bands))
+    placed = placed.withColumn("band", band_of(F.col("key"), F.col("rates"), F.col("n"))).drop("rates")
     band_sums = placed.groupBy("source", "band").agg(F.sum("size").alias("band_size"))
     earlier = Window.partitionBy("source").orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     band_sums = band_sums.select(

@@ -37,11 +37,14 @@ def find_spans(text: str) -> list[tuple[str, int, int, str]]:
         for m in pattern.finditer(text):
             if len(m[group]) >= least:
                 found.append((kind, m.start(), m.end(), m[group]))
-    taken = [(start, end) for _, start, end, _ in found]
+    # Both lists are in order, so one pass finds overlaps: how far do the spans reach that start before a key's end?
+    taken, k, reach = sorted((start, end) for _, start, end, _ in found), 0, 0
     for m in _bare.finditer(text):
         value = m[0]
+        while k < len(taken) and taken[k][0] < m.end():
+            k, reach = k + 1, max(reach, taken[k][1])
         mixed = re.search("[A-Z]", value) and re.search("[a-z]", value) and len(re.findall("[0-9]", value)) >= 3
-        if mixed and not any(start < m.end() and m.start() < end for start, end in taken):
+        if mixed and reach <= m.start():
             found.append(("bare", m.start(), m.end(), value))
     return sorted(found, key=lambda x: (x[1], ORDER[x[0]]))
 
@@ -51,9 +54,10 @@ _bare = re.compile(BARE_KEY)
 
 
 def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
-    """``doc_id``, ``owner``, ``repository`` and the ``spans`` of each whole text; a null text has none."""
+    """``doc_id``, ``owner``, ``repository``, a hash of the text and the ``spans`` of each whole text; a null text has none."""
 
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kept = ("doc_id", "owner", "repository", "text_hash")
         kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("value", pa.string())]))
         for batch in batches:
             found = [
@@ -61,8 +65,7 @@ def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
                 for text in batch.column("text")
             ]
             yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in ("doc_id", "owner", "repository")), pa.array(found, kind)],
-                ["doc_id", "owner", "repository", "spans"],
+                [*(batch.column(c) for c in kept), pa.array(found, kind)], [*kept, "spans"]
             )
 
     rows = docs.select(
@@ -70,18 +73,21 @@ def scan(docs: DataFrame, owner: str, repository: str) -> DataFrame:
         F.col(owner).cast("string").alias("owner"),
         F.col(repository).cast("string").alias("repository"),
         F.col("text").cast("string").alias("text"),
+        F.xxhash64(F.col("text").cast("string")).alias("text_hash"),
     )
-    return rows.mapInArrow(spans, f"doc_id long, owner string, repository string, spans array<{SPAN}>")
+    return rows.mapInArrow(spans, f"doc_id long, owner string, repository string, text_hash long, spans array<{SPAN}>")
 
 
 def ownership(scanned: DataFrame, max_owners: int = 1, max_repositories: int = 3) -> DataFrame:
     """Each distinct ``value_hash`` with n_owners, n_repositories and whether it looks ``live``.
 
     Owners and repositories are counted exactly; copies within one are collapsed on every
-    task before anything is shuffled.  A null owner or repository counts as one of its own.
+    task before anything is shuffled.  Copies of one text that an owner has in several
+    repositories count as one.  A null owner or repository counts as one of its own.
     """
-    values = scanned.select("owner", "repository", F.explode("spans").alias("span"))
-    values = values.select(F.sha2("span.value", 256).alias("value_hash"), "owner", "repository").distinct()
+    values = scanned.select("owner", "repository", "text_hash", F.explode("spans").alias("span"))
+    values = values.groupBy(F.sha2("span.value", 256).alias("value_hash"), "owner", "text_hash").agg(F.min("repository").alias("repository"))
+    values = values.select("value_hash", "owner", "repository").distinct()
     by_owner = values.groupBy("value_hash", "owner").agg(F.count("*").alias("n"))
     counted = by_owner.groupBy("value_hash").agg(F.count("*").alias("n_owners"), F.sum("n").alias("n_repositories"))
     live = (F.col("n_owners") <= max_owners) & (F.col("n_repositories") <= max_repositories)

@@ -82,12 +82,18 @@ class Block:
         with store.open_input_file(inner) as file:
             rows = pa.ipc.open_file(file).read_all().combine_chunks()
         self.size, self.doc_ids, self.texts = size, rows.column("doc_id"), rows.column("text")
-        parts = [tx.split_words(x.column("text")) for x in tx.chunks(rows.to_batches()[0], max_bytes=1 << 19)] if len(rows) else []
+        self.chunks = list(tx.chunks(rows.to_batches()[0], max_bytes=1 << 19)) if len(rows) else []
+        parts = [tx.split_words(x.column("text")) for x in self.chunks]
         self.hashes = np.concatenate([np.zeros(0, np.uint64), *(x.hashes() for x in parts)])
         self.counts = np.concatenate([np.zeros(0, np.int64), *(x.counts for x in parts)])
         self.first = np.concatenate([[0], np.cumsum(self.counts)])
         self.order = np.repeat(self.doc_ids.combine_chunks().fill_null(NO_ID).to_numpy(), self.counts)
 
+    @cached_property
+    def checks(self) -> np.ndarray:
+        """A second hash of each word, which tells words apart that the first one doesn't."""
+        return np.concatenate([np.zeros(0, np.uint64), *(tx.word_checks(tx.split_words(x.column("text"))) for x in self.chunks)])
+
     @cached_property
     def symbols(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Start, end and hash of each symbol's words, if a window can contain them."""
@@ -177,7 +183,7 @@ def earlier_windows(key: tuple, rows: pa.Table) -> pa.Table:
     return _answers(rows, earlier, sizes)
 
 
-#: A window's hash, further hash bits to tell equal hashes apart, and its first document in a block.
+#: A window's hash, bits of an unrelated one to tell equal hashes apart, and its first document in a block.
 WINDOW = np.dtype([("key", "<u8"), ("check", "<u4"), ("first", "<i8")])
 
 
@@ -185,7 +191,7 @@ def window_keys(block: Block, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct windows that start at ``at``, sorted, and the one that each place has."""
     found = np.empty(len(at), dtype=WINDOW)
     found["key"] = tx.window_hashes(block.hashes, at, block.size)
-    found["check"] = tx.window_hashes(tx.mix(block.hashes + np.uint64(1)), at, block.size) >> np.uint64(32)
+    found["check"] = tx.window_hashes(block.checks, at, block.size) >> np.uint64(32)
     found["first"] = block.order[at]
     order = np.lexsort((found["first"], found["check"], found["key"]))
     ranked = found[order]

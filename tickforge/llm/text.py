@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 CHUNK_BYTES = 2 << 20
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
@@ -123,6 +124,13 @@ class Words:
         return span_hashes(self.data, self.starts, self.ends, seed)
 
 
+def word_checks(words: Words) -> np.ndarray:
+    """A second 64-bit hash of every word, by another function than ``hashes``."""
+    example, which = distinct_spans(words.data, words.starts, words.ends)
+    raw, spans = words.data.tobytes(), zip(words.starts[example].tolist(), words.ends[example].tolist())
+    return np.fromiter((xxhash.xxh3_64_intdigest(raw[s:e]) for s, e in spans), np.uint64, len(example))[which]
+
+
 def split_words(texts: pa.Array, is_word: np.ndarray = IS_WORD, fold: np.ndarray | None = None) -> Words:
     """Maximal runs of bytes that ``is_word`` accepts, after mapping bytes through ``fold``."""
     data, offsets = buffers(texts)

@@ -7,11 +7,13 @@ that repeat an earlier payload are stored as revisit records without the payload
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import struct
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import pyarrow as pa
 import zstandard
@@ -28,7 +30,9 @@ TRAINING_BYTES = 4 << 20
 #: A new archive is started once one holds this many payload bytes.
 ARCHIVE_BYTES = 64 << 20
 READ_BYTES = 1 << 20
-VERSION = "WARC/1.1"
+#: What a record takes beside its payload, so that empty pages fill an archive, too.
+ROW_BYTES = 1 << 10
+VERSIONS = ("WARC/1.1", "WARC/1.0")
 REQUIRED = ("WARC-Record-ID", "WARC-Date", "WARC-Type", "Content-Length")
 
 
@@ -36,9 +40,22 @@ class BadArchive(ValueError):
     """An archive breaks the format; the message names the archive and the record."""
 
 
+class Headers(dict):
+    """Header fields by name, in upper or lower case; they are kept in lower case."""
+
+    def __getitem__(self, name: str) -> str:
+        return super().__getitem__(name.lower())
+
+    def __contains__(self, name: object) -> bool:
+        return super().__contains__(str(name).lower())
+
+    def get(self, name: str, default: str | None = None) -> str | None:
+        return super().get(name.lower(), default)
+
+
 @dataclass
 class Record:
-    headers: dict[str, str]
+    headers: Headers
     payload: bytes
 
 
@@ -47,7 +64,7 @@ class Record:
 
 def record_bytes(headers: dict[str, str], payload: bytes) -> bytes:
     """A WARC record: version line, headers, empty line, payload and two line ends."""
-    lines = [VERSION, *(f"{k}: {v}" for k, v in headers.items()), f"Content-Length: {len(payload)}"]
+    lines = [VERSIONS[0], *(f"{k}: {v}" for k, v in headers.items()), f"Content-Length: {len(payload)}"]
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
 
@@ -55,17 +72,20 @@ def parse_record(data: bytes) -> Record:
     """Read one record and check its version, required headers, length and payload digest."""
     head, found, rest = data.partition(b"\r\n\r\n")
     lines = head.decode().split("\r\n")
-    if not found or lines[0] != VERSION:
-        raise BadArchive(f"no {VERSION} header")
-    headers = dict(line.partition(": ")[::2] for line in lines[1:])
+    if not found or lines[0] not in VERSIONS:
+        raise BadArchive(f"no {' or '.join(VERSIONS)} header")
+    fields = (line.partition(":") for line in lines[1:])
+    headers = Headers((name.lower(), value.strip()) for name, _, value in fields)
     if missing := [x for x in REQUIRED if x not in headers]:
         raise BadArchive(f"missing {', '.join(missing)}")
     length = headers["Content-Length"]
     if not length.isdigit() or len(rest) != int(length) + 4 or not rest.endswith(b"\r\n\r\n"):
         raise BadArchive(f"Content-Length {length} but {len(rest) - 4} bytes")
     payload = rest[:-4]
-    if headers["WARC-Type"] == "response" and headers.get("WARC-Payload-Digest") != digest(payload):
+    if headers["WARC-Type"] == "response" and not has_digest(http_body(headers, payload), headers.get("WARC-Payload-Digest")):
         raise BadArchive("the payload differs from its digest")
+    if not has_digest(payload, headers.get("WARC-Block-Digest")):
+        raise BadArchive("the record differs from its digest")
     return Record(headers, payload)
 
 
@@ -73,6 +93,27 @@ def digest(payload: bytes) -> str:
     return "sha256:" + hashlib.sha256(payload).hexdigest()
 
 
+def has_digest(data: bytes | None, expected: str | None) -> bool:
+    """Whether ``data`` has the digest of a header: an algorithm's name and its value in base 16 or 32.
+
+    What can't be checked, for want of data, a digest or its algorithm, counts as right.
+    """
+    name, _, value = (expected or "").partition(":")
+    name = name.lower().replace("-", "")
+    if data is None or name not in hashlib.algorithms_guaranteed or name.startswith("shake"):
+        return True
+    found = hashlib.new(name, data).digest()
+    return value.lower() == found.hex() or value.upper().rstrip("=") == base64.b32encode(found).decode().rstrip("=")
+
+
+def http_body(headers: Headers, block: bytes) -> bytes | None:
+    """What a payload digest covers: the body of an HTTP message, else the whole record; none if it was sent in chunks."""
+    if not headers.get("Content-Type", "").lower().startswith("application/http"):
+        return block
+    head, _, body = block.partition(b"\r\n\r\n")
+    return None if b"transfer-encoding:" in head.lower() else body
+
+
 def train_dictionary(samples: list[bytes]) -> bytes:
     """A dictionary for small records, or none if the samples are too few to train one."""
     try:
@@ -104,17 +145,22 @@ class ArchiveWriter:
 def read_archive(uri: str) -> Iterator[Record]:
     """The records of one archive in order; holds one record at a time.
 
-    Raises BadArchive at a missing dictionary frame, a broken or cut-off frame, and a record
-    with wrong headers or lengths.
+    The dictionary may be compressed itself, or missing if the archive starts with a record.
+    Raises BadArchive at anything else before the records, a broken or cut-off frame, and a
+    record with wrong headers, lengths or digests.
     """
     store, path = open_store(uri)
     with store.open_input_stream(path, compression=None) as file:
-        magic, size = struct.unpack("<II", file.read(8).ljust(8, b"\0"))
-        dictionary = file.read(size) if magic == DICTIONARY_FRAME else b""
-        if magic != DICTIONARY_FRAME or len(dictionary) != size:
-            raise BadArchive(f"{uri}: it doesn't start with a whole dictionary frame")
+        data, dictionary = file.read(8), b""
+        magic, size = struct.unpack("<II", data.ljust(8, b"\0"))
+        if magic == DICTIONARY_FRAME:
+            data, dictionary = b"", file.read(size)
+        if len(dictionary) != size if magic == DICTIONARY_FRAME else data and not data.startswith(zstandard.FRAME_HEADER):
+            raise BadArchive(f"{uri}: it doesn't start with a whole dictionary frame or a record")
+        if dictionary.startswith(zstandard.FRAME_HEADER):
+            dictionary = zstandard.ZstdDecompressor().decompressobj().decompress(dictionary)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
-        frames, data, n = zstandard.ZstdDecompressor(dict_data=shared), b"", 0
+        frames, n = zstandard.ZstdDecompressor(dict_data=shared), 0
         while data := data or file.read(READ_BYTES):
             frame, parts = frames.decompressobj(), []
             try:
@@ -183,7 +229,7 @@ def write_archives(planned: DataFrame, folder: str, date: str = "2025-01-01T00:0
             first, size = [], 0
             for row in rows:
                 first.append(row)
-                size += len(row["payload"])
+                size += len(row["payload"]) + ROW_BYTES
                 if size >= TRAINING_BYTES:
                     break
             if not first:
@@ -191,11 +237,10 @@ def write_archives(planned: DataFrame, folder: str, date: str = "2025-01-01T00:0
             samples = [record_bytes(headers(x), x["payload"])[:DICTIONARY_BYTES] for x in first if x["record_type"] == "response"]
             path = f"{folder}/{uuid.uuid4().hex}.warc.zst"
             archive = ArchiveWriter(path, train_dictionary(samples))
-            while first:
-                row = first.pop(0)
+            for row in chain(first, rows):
                 archive.add(headers(row), row["payload"] if row["record_type"] == "response" else b"")
-                if not first and archive.payload_bytes < ARCHIVE_BYTES:
-                    first = [x for x in [next(rows, None)] if x]
+                if archive.records >= len(first) and archive.payload_bytes + archive.records * ROW_BYTES >= ARCHIVE_BYTES:
+                    break
             archive.close()
             yield pa.RecordBatch.from_pydict({"path": [path], "n_records": [archive.records]})
 
@@ -224,7 +269,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         {
                             "page_id": page(head["WARC-Record-ID"]),
                             "url": head["WARC-Target-URI"],
-                            "payload_bytes": int(head["X-Payload-Length"]),
+                            "payload_bytes": int(head.get("X-Payload-Length") or len(record.payload)),
                             "payload_digest": head["WARC-Payload-Digest"].removeprefix("sha256:"),
                             "record_type": head["WARC-Type"],
                             "refers_to": page(refers_to) if refers_to else None,
