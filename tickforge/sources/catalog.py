@@ -50,8 +50,9 @@ def create_table(spark: SparkSession, name: str, schema: StructType, partitions:
     types = {"date": "date", "load": "string"} | {f.name: f.dataType.simpleString() for f in schema.fields}
     columns = [*(f.name for f in schema.fields if f.name not in partitions), *partitions]
     listed = ", ".join(f"{x} {types[x]} COMMENT '{COLUMN_COMMENTS.get(x, '')}'" for x in columns)
-    place = f" LOCATION '{root.rstrip('/')}/{database}/{table}'" if root else ""
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    folder = f"{root.rstrip('/')}/{database}" if root else None
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}" + (f" LOCATION '{folder}'" if folder else ""))
+    place = f" LOCATION '{folder}/{table}'" if folder else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({listed}) USING parquet PARTITIONED BY ({', '.join(partitions)}){place}")
 
 
