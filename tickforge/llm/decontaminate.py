@@ -58,51 +58,101 @@ class Benchmark:
         return cls(items.column("item_id").to_pylist(), words, first, seeds[order], places[order], seed_words, table)
 
 
-def tiles(doc_at: np.ndarray, item_at: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
-    """Greedy tiles (start in the document, start in the item, words) from the places of equal seeds."""
-    found = []
-    while len(doc_at):
-        order = np.lexsort((doc_at, doc_at - item_at))
-        doc_at, item_at = doc_at[order], item_at[order]
-        breaks = (np.diff(doc_at) != 1) | (np.diff(item_at) != 1)
-        starts = np.concatenate([[0], np.flatnonzero(breaks) + 1])
-        sizes = np.diff(np.append(starts, len(doc_at))) + seed_words - 1
-        free = np.ones(len(doc_at), dtype=bool)
-        for run in starts[sizes == sizes.max()][np.argsort(doc_at[starts[sizes == sizes.max()]], kind="stable")]:
-            if not free[run] or not free[run + sizes.max() - seed_words]:
-                continue
-            d, i, n = int(doc_at[run]), int(item_at[run]), int(sizes.max())
-            found.append((d, i, n))
-            # Seeds that touch a marked word can't be part of later tiles.
-            free &= (doc_at + seed_words <= d) | (doc_at >= d + n)
-            free &= (item_at + seed_words <= i) | (item_at >= i + n)
-        doc_at, item_at = doc_at[free], item_at[free]
+def runs_of(free: np.ndarray, size: int) -> np.ndarray:
+    """Where ``size`` free words in a row start."""
+    total = np.concatenate([[0], np.cumsum(free)])
+    return np.flatnonzero(total[size:] - total[:-size] == size)
+
+
+def tiles(doc: np.ndarray, item: np.ndarray, seed_words: int) -> list[tuple[int, int, int]]:
+    """Greedy tiles (start in the document, start in the item, words) of two sequences of word hashes.
+
+    Each round finds the greatest length at which unmarked words of both have a window in
+    common, by Karp-Rabin hashes of all windows of a length, and marks all matches of that
+    length.  Memory follows the number of words, however often they repeat.
+    """
+    known = np.sort(item)
+    free = known[np.minimum(np.searchsorted(known, doc), len(known) - 1)] == doc
+    # Only stretches of words that the item has, each with one other word behind it, are searched.
+    edges = np.zeros(len(doc) + 1, dtype=np.int64)
+    starts = runs_of(free, seed_words)
+    edges[starts] += 1
+    edges[starts + seed_words] -= 1
+    free = np.cumsum(edges[:-1]) > 0
+    kept = np.flatnonzero(free | np.concatenate([[False], free[:-1]]))
+    doc, doc_free, item_free = doc[kept], free[kept], np.ones(len(item), dtype=bool)
+
+    def shared(size: int) -> tuple[np.ndarray, ...]:
+        d, i = runs_of(doc_free, size), runs_of(item_free, size)
+        of_doc, of_item = tx.range_hashes(doc, d, d + size), tx.range_hashes(item, i, i + size)
+        both = np.isin(of_doc, of_item)
+        return d[both], of_doc[both], i, of_item
+
+    found, longest = [], min(len(doc), len(item))
+    while longest >= seed_words:
+        low, high, size, windows = seed_words - 1, longest, longest, None
+        while low < high:
+            common = shared(size)
+            low, high, windows = (size, high, common) if len(common[0]) else (low, size - 1, windows)
+            size = (low + high + 1) // 2
+        if windows is None:
+            break
+        places: dict[int, list[int]] = {}
+        for i, h in zip(windows[2][::-1].tolist(), windows[3][::-1].tolist()):
+            places.setdefault(h, []).append(i)
+        end = 0
+        for d, h in zip(windows[0].tolist(), windows[1].tolist()):
+            at = places[h] if d >= end else []
+            while at and not (item_free[at[-1]] and item_free[at[-1] + low - 1]):
+                at.pop()
+            if at:
+                end = d + low
+                doc_free[d:end] = item_free[at[-1] : at[-1] + low] = False
+                found.append((int(kept[d]), at[-1], low))
+        longest = low - 1
     return found
 
 
+def candidates(doc: np.ndarray, seeds: np.ndarray, items: Benchmark, least_coverage: float) -> Iterator[tuple[int, int]]:
+    """Pairs of a text and an item whose shared seeds could reach ``least_coverage``.
+
+    ``doc`` and ``seeds`` hold each distinct seed of each text once, by text; so a text meets
+    every place of the benchmark at most once, and texts are taken together up to that many.
+    """
+    low = np.searchsorted(items.seeds, seeds, "left")
+    n = np.searchsorted(items.seeds, seeds, "right") - low
+    edges = np.append(np.flatnonzero(np.diff(doc, prepend=-1)), len(doc))
+    total = np.concatenate([[0], np.cumsum(n)])[edges]
+    start = 0
+    while start < len(edges) - 1:
+        stop = max(int(np.searchsorted(total, total[start] + len(items.seeds), "right")) - 1, start + 1)
+        part = slice(edges[start], edges[stop])
+        item = np.searchsorted(items.first, items.places[tx.ragged(low[part], n[part])], "right") - 1
+        pairs, places = np.unique(np.repeat(doc[part], n[part]) * len(items.item_ids) + item, return_counts=True)
+        which = pairs % len(items.item_ids)
+        enough = places * items.seed_words >= least_coverage * np.diff(items.first)[which]
+        yield from zip((pairs[enough] // len(items.item_ids)).tolist(), which[enough].tolist())
+        start = stop
+
+
 def matches(texts: pa.Array, items: Benchmark, least_coverage: float) -> Iterator[tuple[int, int, int, int, int]]:
     """(text, item, covered words, words of the item, tiles) for each pair of enough coverage."""
     words, first = word_hashes(texts)
     at = tx.windows(first, items.seed_words)
     seeds = tx.window_hashes(words, at, items.seed_words)
     maybe = np.flatnonzero(items.table[seeds >> np.uint64(64 - TABLE_BITS)])
-    low = np.searchsorted(items.seeds, seeds[maybe], "left")
-    n = np.searchsorted(items.seeds, seeds[maybe], "right") - low
-    doc_at, item_at = np.repeat(at[maybe], n), items.places[tx.ragged(low, n)]
-    doc = np.searchsorted(first, doc_at, "right") - 1
-    item = np.searchsorted(items.first, item_at, "right") - 1
-    order = np.lexsort((item, doc))
-    doc, item, doc_at, item_at = doc[order], item[order], doc_at[order], item_at[order]
-    edges = np.flatnonzero(np.concatenate([[True], (np.diff(doc) != 0) | (np.diff(item) != 0), [True]])) if len(doc) else []
-    for start, end in zip(edges[:-1], edges[1:]):
-        size = int(items.first[item[start] + 1] - items.first[item[start]])
-        if len(np.unique(item_at[start:end])) * items.seed_words < least_coverage * size:
-            continue
-        found = tiles(doc_at[start:end], item_at[start:end], items.seed_words)
+    doc, seeds = np.searchsorted(first, at[maybe], "right") - 1, seeds[maybe]
+    order = np.lexsort((seeds, doc))
+    doc, seeds = doc[order], seeds[order]
+    new = np.ones(len(doc), dtype=bool)
+    new[1:] = (doc[1:] != doc[:-1]) | (seeds[1:] != seeds[:-1])
+    for text, item in candidates(doc[new], seeds[new], items, least_coverage):
+        theirs, own = words[first[text] : first[text + 1]], items.words[items.first[item] : items.first[item + 1]]
+        found = tiles(theirs, own, items.seed_words)
         # Equal hashes are checked word by word before a tile counts.
-        covered = sum(k for d, i, k in found if np.array_equal(words[d : d + k], items.words[i : i + k]))
-        if covered >= least_coverage * size:
-            yield int(doc[start]), int(item[start]), covered, size, len(found)
+        covered = sum(k for d, i, k in found if np.array_equal(theirs[d : d + k], own[i : i + k]))
+        if covered >= least_coverage * len(own):
+            yield text, item, covered, len(own), len(found)
 
 
 def contaminated(
@@ -113,7 +163,8 @@ def contaminated(
     Returns doc_id, item_id, coverage (share of the item's words in tiles), covered_words,
     item_words and n_tiles.  Words are compared without case and punctuation; a tile has at
     least ``seed_words`` words, so shorter items match nothing.  Null texts match nothing;
-    repeated rows give repeated pairs; clean documents give no row.
+    repeated rows give repeated pairs; clean documents give no row.  Very long
+    texts and texts of few different words are compared whole, in memory that follows their length.
     """
     items = benchmark.select("item_id", F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     total = items.agg(F.sum(F.regexp_count("text", F.lit(r"\S+")))).first()[0] or 0
