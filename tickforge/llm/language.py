@@ -200,7 +200,8 @@ def identify(spark: SparkSession, docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id``, ``lang_pred`` and ``score`` of each whole text.
 
     ``score`` is the mean probability of the predicted language over all words.  Texts that
-    are null or without a letter are ``und`` with score 0.
+    are null or without a letter are ``und`` with score 0.  Ties go to the first of the model's
+    languages.  Repeated rows each get their row; columns other than doc_id and text are ignored.
     """
     shared = spark.sparkContext.broadcast(model)
 

@@ -184,7 +184,7 @@ def plan_records(pages: DataFrame, min_revisit_bytes: int = 100) -> DataFrame:
     Among equal payloads of at least ``min_revisit_bytes`` UTF-8 bytes the one with the
     smallest page_id is the response that the others revisit; shorter ones are all
     responses.  A null html is an empty payload.  Rows that repeat the smallest page_id
-    are responses too; a null page_id is never the one referred to if another exists.
+    are responses too; a null page_id is never the one referred to if another exists.  Other columns are ignored.
     """
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), payload.alias("payload"))
