@@ -11,6 +11,7 @@ from tickforge.operators import sequences as SQ
 from tickforge.operators import stats as ST
 from tickforge.operators.components import connected_components
 from tickforge.operators.messages import decoded_feed
+from tickforge.operators.precedents import day_shapes, similar_days
 from tickforge.plans.batch import feed_bars, silver_bars, silver_ticks, tick_messages
 from tickforge.session import computed_once
 
@@ -188,3 +189,8 @@ def intraday_gaps(spark: SparkSession, data_dir: str, minutes: int = 15) -> Data
     return p.where(F.col("prev_ts").isNotNull() & (gap > minutes)).select(
         "symbol", "date", F.col("prev_ts").alias("gap_start"), F.col("timestamp").alias("gap_end"), gap.alias("gap_minutes")
     )
+
+
+def similar_trading_days(spark: SparkSession, data_dir: str, least: int = 20, nearest: int = 5) -> DataFrame:
+    """The five earlier days, of any symbol, whose price moved most like each day with twenty or more ticks in the session."""
+    return similar_days(day_shapes(decoded_feed(tick_messages(spark, data_dir)), least), nearest)
