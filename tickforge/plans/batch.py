@@ -76,6 +76,13 @@ def cleanse_price_lines(spark: SparkSession, data_dir: str, processed_at: dt.dat
     return T.read_layer(spark, lake, "silver")
 
 
+def cleanse_price_files(spark: SparkSession, folder: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """All CSV price files of a folder and its subfolders -> silver, as ``cleanse_price_lines`` does for a table of lines."""
+    lake = _lake(spark, "cleanse-files")
+    jobs.cleanse_lines(spark, T.scan_text_lines(spark, folder), lake, processed_at, line_col="value")
+    return T.read_layer(spark, lake, "silver")
+
+
 def daily_summary_replace_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recompute bars and overwrite the dates they cover in the existing gold table."""
     lake = _lake(spark, "replace-dates")

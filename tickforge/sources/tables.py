@@ -38,8 +38,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Raw text lines of CSV files as ``value`` (no header or quote handling)."""
-    return spark.read.text(path)
+    """Raw text lines of the CSV files in a folder and its subfolders as ``value`` (no header or quote handling).
+
+    Only a line feed ends a line; a carriage return before it stays, as white space.
+    """
+    return spark.read.option("recursiveFileLookup", True).text(path, lineSep="\n")
 
 
 @dataclass(frozen=True)
