@@ -45,6 +45,7 @@ def test_day_filter_reaches_scan(spark, sf001):
 
 WRITES_OR_ITERATES = {
     "daily_price_summary",
+    "cleanse_price_files",
     "cleanse_price_lines",
     "daily_summary_replace_dates",
     "daily_summary_upsert_keys",

@@ -39,7 +39,7 @@ def cleanse_lines(
     Both outputs come from one tagging definition.  They are written in two
     narrow passes over the lines rather than caching the tagged rows: parsing
     is cheaper than spilling a copy of the input.  Line counts per outcome are
-    observed during the silver write, without a pass of their own, and
+    observed during the write of the rejects, without a pass of their own, and
     returned as ``{"header": n, "accepted": n, <reason>: n, ...}``.
     """
     T.create_layers(spark, lake, ("silver", "rejects"))
@@ -51,8 +51,9 @@ def cleanse_lines(
     observed = tagged.observe(
         observation, *[F.sum((outcome == F.lit(n)).cast("long")).alias(n) for n in names]
     )
-    T.append_layer(accepted_lines(observed, stamp), lake, "silver")
-    T.append_layer(rejected_lines(tagged, line_col), lake, "rejects")
+    T.append_layer(accepted_lines(tagged, stamp), lake, "silver")
+    # This write has no shuffle, so no empty stage can drop the observation from its plan.
+    T.append_layer(rejected_lines(observed, line_col), lake, "rejects")
     return {k: int(v or 0) for k, v in observation.get.items()}
 
 
