@@ -1,5 +1,6 @@
 """Queries without a SQL equivalent, checked against brute-force versions on the tables."""
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tickforge.operators import bars as B
 from tickforge.operators.messages import decoded_feed
+from tickforge.operators.stats import pairwise_return_correlation
 from tickforge.plans import analytics, batch
 
 
@@ -92,6 +94,14 @@ def test_correlation_groups_are_components(spark, sf001, feed_bars_pd):
     assert dict(zip(got["symbol"], got["group_id"])) == want
 
 
+def test_correlation_with_a_constant_return_is_null(spark):
+    moves = {"UP": [0.1, 0.2, 0.4, 0.3], "DOWN": [-0.1, -0.2, -0.4, -0.3], "FLAT": [0.0] * 4}
+    rows = [(dt.date(2025, 1, 6 + d), s, x) for s, series in moves.items() for d, x in enumerate(series)]
+    found = pairwise_return_correlation(spark.createDataFrame(rows, "date date, symbol string, close_return double"))
+    got = {(r.symbol_a, r.symbol_b): (r.n_days, r.correlation) for r in found.collect()}
+    assert got == {("DOWN", "UP"): (4, pytest.approx(-1.0)), ("DOWN", "FLAT"): (4, None), ("FLAT", "UP"): (4, None)}
+
+
 def test_kmeans_matches_numpy(spark, sf001, feed_bars_pd):
     got = analytics.symbol_return_clusters(spark, sf001).toPandas().set_index("symbol")
     b = feed_bars_pd.dropna(subset=["symbol"]).sort_values(["symbol", "date"])

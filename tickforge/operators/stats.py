@@ -20,7 +20,8 @@ def pairwise_return_correlation(returns: DataFrame, value: str = "close_return")
 
     The input has one row per (symbol, date), so joining it with itself on
     the date pairs at most the symbols trading that day; the output is one
-    row per co-trading pair.
+    row per co-trading pair.  The correlation is null on fewer than three dates
+    and where either symbol's return never changes.
     """
     r = returns.select("date", "symbol", F.col(value).alias("x"))
     a = r.select("date", F.col("symbol").alias("symbol_a"), F.col("x").alias("a"))
@@ -28,14 +29,13 @@ def pairwise_return_correlation(returns: DataFrame, value: str = "close_return")
     pairs = a.join(b, "date").where(F.col("symbol_a") < F.col("symbol_b"))
     agg = pairs.groupBy("symbol_a", "symbol_b").agg(
         F.count(F.lit(1)).alias("n_days"),
-        F.corr("a", "b").alias("c"),
+        F.covar_pop("a", "b").alias("cov"),
         F.var_pop("a").alias("va"),
         F.var_pop("b").alias("vb"),
     )
     ok = (F.col("n_days") >= 3) & (F.col("va") > 0) & (F.col("vb") > 0)
-    return agg.select(
-        "symbol_a", "symbol_b", "n_days", F.when(ok, F.col("c")).alias("correlation")
-    )
+    correlation = F.try_divide("cov", F.sqrt(F.col("va") * F.col("vb")))
+    return agg.select("symbol_a", "symbol_b", "n_days", F.when(ok, correlation).alias("correlation"))
 
 
 def kmeans_fixed_start(
