@@ -1,6 +1,7 @@
 """Queries without a SQL equivalent, checked against brute-force versions on the tables."""
 
 import datetime as dt
+import json
 import math
 
 import numpy as np
@@ -12,6 +13,7 @@ from tickforge.operators import bars as B
 from tickforge.operators.messages import decoded_feed
 from tickforge.operators.stats import pairwise_return_correlation
 from tickforge.plans import analytics, batch
+from tickforge.schemas import TICK_MESSAGES
 
 
 @pytest.fixture(scope="module")
@@ -102,6 +104,19 @@ def test_correlation_with_a_constant_return_is_null(spark):
     assert got == {("DOWN", "UP"): (4, pytest.approx(-1.0)), ("DOWN", "FLAT"): (4, None), ("FLAT", "UP"): (4, None)}
 
 
+def test_correlation_groups_leave_out_a_symbol_without_moves(spark, tmp_path):
+    # Made-up feed messages: one a day for three symbols, of which two move alike and one keeps its price.
+    rows = []
+    for d in range(25):
+        at = dt.datetime(2025, 1, 6, 5, tzinfo=dt.timezone.utc) + dt.timedelta(d)
+        for k, (symbol, price) in enumerate({"AA": 10 + d % 4, "BB": 20 + 2 * (d % 4), "FLAT": 7}.items()):
+            tick = {"timestamp": f"{at:%Y-%m-%dT%H:%M:%SZ}", "symbol": symbol, "price": price, "volume": 5, "exchange": "NSE", "data_source": "x"}
+            rows.append((3 * d + k, at, json.dumps(tick).encode()))
+    spark.createDataFrame(rows, TICK_MESSAGES).write.parquet(f"{tmp_path}/tick_messages.parquet")
+    got = analytics.correlation_groups(spark, str(tmp_path)).collect()
+    assert sorted(tuple(r) for r in got) == [("AA", "AA", 2), ("BB", "AA", 2)]
+
+
 def test_kmeans_matches_numpy(spark, sf001, feed_bars_pd):
     got = analytics.symbol_return_clusters(spark, sf001).toPandas().set_index("symbol")
     b = feed_bars_pd.dropna(subset=["symbol"]).sort_values(["symbol", "date"])
