@@ -11,6 +11,7 @@ from compare import diff
 from tickforge.functions.ordering import last_key
 from tickforge.operators import bars as B
 from tickforge.operators.messages import decoded_feed, tag_messages
+from tickforge.plans.streams import cleanse_landing_folder
 from tickforge.schemas import TICK_MESSAGES
 from tickforge.session import run_folder
 from tickforge.streaming import jobs as J
@@ -238,6 +239,16 @@ def test_landing_stream_restart(spark):
     assert rejects.count() == 4 and {r["reason"] for r in rejects.collect()} == {"bad_price"}
 
 
+def test_a_backlog_of_small_landing_files_is_one_batch(spark, tmp_path):
+    # Made-up exports for the test, one tick each.
+    for k in range(4):
+        lines = ["timestamp,symbol,price,volume,exchange,data_source", f"2025-03-03 09:00:{k:02d},TCS,{100 + k}.5,1,NSE,f{k}"]
+        (tmp_path / f"prices_{k}.csv").write_text("\n".join(lines))
+    silver = cleanse_landing_folder(spark, str(tmp_path)).collect()
+    assert sorted(r.data_source for r in silver) == ["f0", "f1", "f2", "f3"]
+    assert len({r.processed_at for r in silver}) == 1
+
+
 def test_merged_parts_bound_what_a_reader_opens(spark):
     """Totals made up for the test, over enough batches for two levels of merging; one batch runs again."""
     from tickforge.streaming.parts import covering_parts

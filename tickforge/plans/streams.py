@@ -162,7 +162,7 @@ def message_stream_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_output(spark, f"{root}/rejects", REJECTS)
 
 
-def cleanse_landing_folder(spark: SparkSession, landing_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def cleanse_landing_folder(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Cleanse CSV files in ``landing_dir`` as a stream into silver; returns silver."""
     from tickforge.schemas import SILVER
 

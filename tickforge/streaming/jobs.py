@@ -158,12 +158,20 @@ def cleanse_landing(
     return _start(w, available_now, processing_time)
 
 
-def landing_lines(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def landing_lines(
+    spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None, max_bytes_per_trigger: int = 256 << 20
+) -> DataFrame:
     """Lines of CSV files arriving in a folder, split on line feeds only (a trailing
-    carriage return stays part of the line)."""
+    carriage return stays part of the line).
+
+    Waiting files are read in the order of their arrival, ``max_bytes_per_trigger`` at a time, so a
+    backlog of many small files takes few batches; ``max_files_per_trigger`` counts files instead.
+    """
     reader = spark.readStream.format("text").option("lineSep", "\n").option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    else:
+        reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
     return reader.load(landing_dir).select("value")
 
 
