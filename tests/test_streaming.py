@@ -11,7 +11,7 @@ from compare import diff
 from tickforge.functions.ordering import last_key
 from tickforge.operators import bars as B
 from tickforge.operators.messages import decoded_feed, tag_messages
-from tickforge.plans.streams import cleanse_landing_folder
+from tickforge.plans.streams import cleanse_landing_folder, stream_price_alerts
 from tickforge.schemas import TICK_MESSAGES
 from tickforge.session import run_folder
 from tickforge.streaming import jobs as J
@@ -239,6 +239,27 @@ def test_landing_stream_restart(spark):
     assert rejects.count() == 4 and {r["reason"] for r in rejects.collect()} == {"bad_price"}
 
 
+def test_alerts_decode_each_message_once(spark, monkeypatch, tmp_path):
+    # Made-up feed messages for the test, with a jump at the fourth.
+    at = dt.datetime(2025, 3, 3, 5, tzinfo=dt.timezone.utc)
+    rows = []
+    for k, price in enumerate([100, 101, 102, 120, 121]):
+        payload = f'{{"timestamp": "2025-03-03T05:00:{k:02d}Z", "symbol": "TCS", "price": {price}, "volume": 1, "exchange": "NSE", "data_source": "x"}}'
+        rows.append((k, at, payload.encode()))
+    spark.createDataFrame(rows, TICK_MESSAGES).coalesce(1).write.parquet(f"{tmp_path}/tick_messages.parquet")
+    decoded, used_messages = spark.sparkContext.accumulator(0), J.used_messages
+
+    def counted(price):
+        decoded.add(1)
+        return price
+
+    count = F.udf(counted, "double").asNondeterministic()
+    monkeypatch.setattr(J, "used_messages", lambda stream: used_messages(stream).withColumn("price", count("price")))
+    alerts = stream_price_alerts(spark, str(tmp_path)).collect()
+    assert [(r.message_id, r.price, r.prev_price) for r in alerts] == [(3, 120.0, 102.0)]
+    assert decoded.value == len(rows)
+
+
 def test_a_backlog_of_small_landing_files_is_one_batch(spark, tmp_path):
     # Made-up exports for the test, one tick each.
     for k in range(4):

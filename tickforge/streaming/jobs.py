@@ -442,14 +442,15 @@ def price_alerts(
         spark = fresh.sparkSession
         used = used_messages(fresh).where(not_marker() & F.col("symbol").isNotNull())
         rows = used.select("message_id", "symbol", "timestamp", "price", F.to_date("timestamp").alias("date"))
-        if rows.isEmpty():
-            return
         write_part(rows, history_path, batch_id, "date")
         history = read_parts(spark, history_path, "message_id bigint, symbol string, timestamp timestamp, price double, date date")
+        # Later steps read the batch from the table, so its messages are decoded only once.
+        lows = history.where(F.col("batch_id") == batch_id).groupBy("symbol").agg(F.min("timestamp").alias("lo")).checkpoint()
         history = history.where(F.col("batch_id") <= batch_id).drop("batch_id")
-        lows = rows.groupBy("symbol").agg(F.min("timestamp").alias("lo"))
         # One scalar: the earliest event date any symbol is re-judged from.
         first_day = lows.agg(F.min(F.to_date("lo"))).first()[0]
+        if first_day is None:
+            return
         horizon = first_day - dt.timedelta(days=lookback_days)
         recent = history.where(F.col("date") >= F.lit(horizon)).join(lows, "symbol")
         key = time_id_key(F.col("timestamp"), F.col("message_id"))
