@@ -81,3 +81,11 @@ def test_risk_equals_a_replay_of_all_scenarios(spark, monkeypatch, days, shared)
     assert got.keys() == want.keys()
     for client, row in want.items():
         assert got[client] == tuple(None if x is None else pytest.approx(x, abs=1e-9) for x in row)
+
+
+def test_risk_tasks_grow_in_number_with_the_clients(spark, monkeypatch):
+    monkeypatch.setattr("tickforge.operators.risk.TASK_RESULTS", 10)
+    bars = spark.createDataFrame([(dt.date(2025, 1, d), "a", 5.0 + d) for d in (1, 2, 3)], "date date, symbol string, close_price double")
+    few, many = (spark.range(n).selectExpr("id AS client", "'a' AS symbol", "1.0D AS shares") for n in (2, 100))
+    assert value_at_risk(few, bars).rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert value_at_risk(many, bars).rdd.getNumPartitions() >= 25

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 #: Up to this many bars, prices and moves of all symbols are sent to every task.
 MOST_SHARED_BARS = 4_000_000
 
+#: About as many results, one for each client and scenario, are added up in one task.
+TASK_RESULTS = 1_000_000
+
 
 def price_moves(bars: DataFrame, band: float) -> DataFrame:
     """Each symbol's latest close and its close-to-close moves, held within ``band``, as (date, move) entries.
@@ -34,7 +37,8 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, one_in: int = 20, band:
     scenarios) and expected_shortfall (their mean loss); both are null without a scenario.
 
     Holdings are added up before they are moved to their client's task, where all later
-    steps stay, so a client with very many rows costs one row per symbol.
+    steps stay, so a client with very many rows costs one row per symbol.  The number of
+    tasks follows the number of clients, so what a task holds in memory doesn't grow.
     """
     n_bars, n_dates = bars.agg(F.count("*"), F.count_distinct("date")).first()
     scenarios = max(n_dates - 1, 0)
@@ -43,7 +47,9 @@ def value_at_risk(holdings: DataFrame, bars: DataFrame, one_in: int = 20, band:
     if n_bars <= MOST_SHARED_BARS:
         moves = F.broadcast(moves)
     held = holdings.where("client IS NOT NULL AND symbol IS NOT NULL AND shares IS NOT NULL AND NOT isnan(shares)")
-    held = held.groupBy("client", "symbol").agg(F.sum("shares").alias("shares")).repartition("client")
+    clients = held.agg(F.approx_count_distinct("client")).first()[0]
+    tasks = max(int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-clients * n_dates // TASK_RESULTS))
+    held = held.groupBy("client", "symbol").agg(F.sum("shares").alias("shares")).repartition(tasks, "client")
     held = held.join(moves, "symbol").select("client", (F.col("shares") * F.col("value")).alias("worth"), F.explode("moves").alias("m"))
     results = held.groupBy("client", "m.date").agg(F.sum(F.col("worth") * F.col("m.move")).alias("result"))
     results = results.groupBy("client").agg(
