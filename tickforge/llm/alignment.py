@@ -26,7 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from tickforge.llm import text as tx
 from tickforge.llm.files import shared_folder, stored
 from tickforge.llm.pieces import PieceIds
-from tickforge.llm.token_files import Encoder, encoder
+from tickforge.llm.token_files import BYTE_NAMES, Encoder, encoder
 
 #: Bytes of text whose pairs are summed up together, and distinct pairs that end a block early.
 BLOCK_BYTES, BLOCK_PAIRS = 12 << 20, 1_000_000
@@ -64,10 +64,7 @@ class TokenBytes:
 
 
 def byte_level_tokens(model: Encoder) -> list[bytes]:
-    """Byte-level vocabularies write visible bytes as themselves and the others as the characters from 256 on."""
-    visible = [b for b in range(256) if chr(b).isprintable() and b != 32]
-    hidden = [b for b in range(256) if b not in visible]
-    byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    byte = {BYTE_NAMES.get(b, chr(b)): b for b in range(256)}
     tokens = (model.tokenizer.id_to_token(i) or "" for i in range(model.tokenizer.get_vocab_size()))
     return [bytes(byte[c] for c in token) if all(c in byte for c in token) else token.encode() for token in tokens]
 

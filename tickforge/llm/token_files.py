@@ -32,6 +32,9 @@ FOOTER = struct.Struct("<8sQQQQ")
 BLOCK_IDS = 1 << 16
 DOCUMENTS = pa.schema([("doc_id", pa.int64()), ("first", pa.int64()), ("n_ids", pa.int64())])
 SHARDS = "path string, shard int, n_ids long, n_docs long"
+#: Byte-level vocabularies write visible bytes as themselves and the others as the characters from 256 on.
+HIDDEN_BYTES = [b for b in range(256) if b == 32 or not chr(b).isprintable()]
+BYTE_NAMES = {b: chr(256 + k) for k, b in enumerate(HIDDEN_BYTES)}
 
 
 # ---- encoding -----------------------------------------------------------------
@@ -59,9 +62,11 @@ class Encoder:
         self.stop = (byte < 128) & ~letter & ~((byte >= ord("0")) & (byte <= ord("9")))
         # A space starts a piece when a character that is surely not white space follows it.
         self.solid = ((byte > 32) & (byte < 127)) | ((byte >= 0xC3) & ~np.isin(byte, (0xE1, 0xE2, 0xE3)))
+        self.mark, self.line_break = (byte > 32) & (byte < 127), byte == 10
         for token in self.tokenizer.get_added_tokens_decoder().values():
             inside = np.frombuffer(token.content.encode(), dtype=np.uint8)
             self.stop[inside] = False
+            self.line_break &= ~np.isin(byte, inside)
             self.cuts &= b" " not in inside.tobytes()
         self.pieces = PieceIds(self._pieces)
 
@@ -77,6 +82,8 @@ class Encoder:
         cut = np.zeros(len(data) + 1, dtype=bool)
         cut[1:-1] = self.letter[data[:-1]] & self.stop[data[1:]]
         cut[:-2] |= (data[:-1] == 32) & self.solid[data[1:]]
+        # A single line break between a visible character and a letter ends a piece.
+        cut[2:-1] |= self.mark[data[:-2]] & self.line_break[data[1:-1]] & self.letter[data[2:]]
         cut[offsets] = True
         edges = np.flatnonzero(cut)
         starts, ends = edges[:-1], edges[1:]
@@ -85,17 +92,17 @@ class Encoder:
         return ids, np.diff(total[np.searchsorted(starts, offsets)])
 
     def _pieces(self, pieces: list[bytes]) -> list[list[int]]:
-        """Ids of distinct pieces; a plain word goes straight to the tokenizer's model, where a space is written as \u0120."""
-        model, found, rest = self.tokenizer.model, [], []
-        pieces = [x.decode() for x in pieces]
+        """Ids of distinct pieces; a plain word goes straight to the tokenizer's model, with its bytes written as characters."""
+        tokenize, found, rest = self.tokenizer.model.tokenize, [], []
         for k, piece in enumerate(pieces):
-            word = piece[1:] if piece[0] == " " else piece
-            if word.isalpha() and word.isascii():
-                found.append([x.id for x in model.tokenize("\u0120" + word if word is not piece else word)])
+            text = piece.decode()
+            word = text[1:] if text[0] == " " else text
+            if word.isalpha() and (word.isascii() or max(word) < "\u0180"):
+                found.append([x.id for x in tokenize(piece.decode("latin-1").translate(BYTE_NAMES))])
             else:
                 found.append([])
                 rest.append(k)
-        for k, x in zip(rest, self._ask([pieces[k] for k in rest])):
+        for k, x in zip(rest, self._ask([pieces[k].decode() for k in rest])):
             found[k] = x.ids
         return found
 
