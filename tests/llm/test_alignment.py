@@ -78,3 +78,13 @@ def test_equals_plain_alignment(spark, block_bytes):
 
 def test_empty_table(spark):
     assert alignment.align_corpus(spark, spark.createDataFrame([], "doc_id long, text string"), A, B).collect() == []
+
+
+def test_many_pairs_of_a_block_take_several_rows(spark):
+    rng = random.Random(5)
+    texts = [(" ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(500)), str(k), 1) for k in range(60)]
+    df = spark.createDataFrame(texts, "text string, digest string, copies long").coalesce(1)
+    rows = alignment.align_texts(df, A, B, alignment.BLOCK_BYTES).where("digest IS NULL").select("block", "a", "b").collect()
+    pairs = [pair for r in rows for pair in zip(r.a, r.b)]
+    assert len({r.block for r in rows}) == 1 and len(pairs) == len(set(pairs)) > alignment.ROW_PAIRS
+    assert max(len(r.a) for r in rows) <= alignment.ROW_PAIRS

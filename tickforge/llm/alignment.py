@@ -26,17 +26,19 @@ from sentencepiece import SentencePieceProcessor
 from tickforge.llm import text as tx
 from tickforge.llm.files import shared_folder, stored
 from tickforge.llm.pieces import PieceIds
-from tickforge.llm.token_files import BYTE_NAMES, Encoder, encoder
+from tickforge.llm.token_files import BYTE_NAMES, Encoder
 
 #: Bytes of text whose pairs are summed up together, and distinct pairs that end a block early.
 BLOCK_BYTES, BLOCK_PAIRS = 12 << 20, 1_000_000
+#: Pairs of a block in one row; Spark unfolds a row's pairs in memory.
+ROW_PAIRS = 1 << 14
 #: Groups with more links than this are summed up by distinct tokens.
 LARGE_GROUP = 1024
 #: Texts with more than this share of all documents are joined by broadcast; there are fewer than 1,000 of them.
 HOT_SHARE = 0.001
 
 MEASURES = "n_a long, n_b long, n_groups long, n_links long, groups_sha256 string"
-#: A text with its distinct pairs, or (without digest) the distinct pairs of a block; ``n`` counts links or documents.
+#: A text with its distinct pairs, or (without digest) some distinct pairs of a block; ``n`` counts links or documents.
 ALIGNED = f"block long, digest string, copies long, {MEASURES}, a array<int>, b array<int>, n array<long>"
 
 
@@ -85,7 +87,7 @@ class SpacedPieces:
         self.tokens = TokenBytes(
             [bytes([int(x[1:-1], 16)]) if self.model.is_byte(i) else x.replace(self.SPACE, " ").encode() for i, x in enumerate(names)]
         )
-        self.pieces = PieceIds(self._ask)
+        self.pieces = PieceIds(self._ask, share=0.5)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the number of ids of each text."""
@@ -120,7 +122,7 @@ class Aligner:
     """Aligns batches of texts that are encoded by both tokenizers."""
 
     def __init__(self, path_a: str, path_b: str):
-        self.a, self.b = encoder(path_a, plain=True), SpacedPieces(path_b)
+        self.a, self.b = Encoder(path_a, plain=True, share=0.5), SpacedPieces(path_b)
         self.bytes_a = TokenBytes(byte_level_tokens(self.a))
         # Ids as text, followed by what stands before the next token on the same side and at the end of a side.
         self.names_a = [np.array([f"{i}{x}".encode() for i in range(len(self.bytes_a.size))], dtype=object) for x in ",|"]
@@ -206,10 +208,12 @@ def align_texts(texts: DataFrame, path_a: str, path_b: str, block_bytes: int) ->
             links = {"a": lists(a_b // model.base, counts, pa.int32()), "b": lists(a_b % model.base, counts, pa.int32()), "n": lists(n, counts, pa.int64())}
             return pa.RecordBatch.from_pydict({"block": pa.array([block] * len(counts), pa.int64()), **measures, **links})
 
-        def block_row() -> pa.RecordBatch:
+        def block_rows() -> pa.RecordBatch:
             names = [x.split()[0] for x in f"copies long, {MEASURES}".split(", ")]
-            empty = {"digest": pa.nulls(1, pa.string()), **{x: pa.nulls(1, pa.string() if x == "groups_sha256" else pa.int64()) for x in names}}
-            return rows(empty, pairs, docs, np.array([len(pairs)]))
+            counts = np.diff([*range(0, len(pairs), ROW_PAIRS), len(pairs)])
+            k = len(counts)
+            empty = {"digest": pa.nulls(k, pa.string()), **{x: pa.nulls(k, pa.string() if x == "groups_sha256" else pa.int64()) for x in names}}
+            return rows(empty, pairs, docs, counts)
 
         for batch in batches:
             for part in tx.chunks(batch, max_bytes=1 << 20):
@@ -220,10 +224,10 @@ def align_texts(texts: DataFrame, path_a: str, path_b: str, block_bytes: int) ->
                 pairs, docs = summed(np.concatenate([pairs, pair]), np.concatenate([docs, copies[text]]))
                 seen += part.column("text").nbytes
                 if seen > block_bytes or len(pairs) > BLOCK_PAIRS:
-                    yield block_row()
+                    yield block_rows()
                     block, seen, pairs, docs = block + 1, 0, pairs[:0], docs[:0]
         if len(pairs):
-            yield block_row()
+            yield block_rows()
 
     return texts.select("text", "digest", "copies").mapInArrow(run, ALIGNED)
 
@@ -233,15 +237,16 @@ def align_texts(texts: DataFrame, path_a: str, path_b: str, block_bytes: int) ->
 
 def rate_texts(key: tuple, texts: pa.Table, counts: pa.Table) -> pa.Table:
     """Each text's links by the counts of their pairs: ``n_best`` and ``count_sum``."""
+    aligner.cache_clear()  # all texts are aligned by now, so the worker can free the tokenizers
     names = [*texts.schema.names[1:-3], "n_best", "count_sum"]
     a, b, n = (texts.column(x).combine_chunks() for x in "abn")
-    known = counts.column("a").to_numpy().astype(np.int64) << 32 | counts.column("b").to_numpy()
+    known, rating = counts.column("pair").to_numpy(), counts.column("rating").to_numpy()
     order = np.argsort(known)
     own = a.flatten().to_numpy().astype(np.int64) << 32 | b.flatten().to_numpy()
     at = order[np.searchsorted(known, own, sorter=order)] if len(own) else np.zeros(0, np.int64)
-    links, docs, best = n.flatten().to_numpy(), counts.column("docs").to_numpy(), counts.column("best").to_numpy()
+    links, rating = n.flatten().to_numpy(), rating[at]
     ends = np.concatenate([[0], np.cumsum(pc.list_value_length(a).to_numpy())])
-    sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (links * best[at], links * docs[at])]
+    sums = [np.diff(np.concatenate([[0], np.cumsum(x)])[ends]) for x in (links * (rating & 1), links * (rating >> 1))]
     return pa.table([texts.column(x) for x in names[:-2]] + [pa.array(x) for x in sums], names=names)
 
 
@@ -280,8 +285,11 @@ def align_corpus(
     counts = stored(shares.groupBy("a", "b").agg(F.sum("n").alias("docs")), folder, "counts")
     # One row for each id of the first tokenizer.
     highest = F.broadcast(counts.groupBy("a").agg(F.max("docs").alias("highest")))
-    counts = counts.join(highest, "a").select("a", "b", "docs", (F.col("docs") == F.col("highest")).cast("long").alias("best"))
-    asked = shares.drop("n").join(counts, ["a", "b"])
+    # Two numbers for each pair, as a block's pairs are sorted in memory: both ids, and twice the count plus 1 for the highest.
+    rating = F.col("docs") * 2 + (F.col("docs") == F.col("highest")).cast("long")
+    counts = counts.join(highest, "a").select("a", "b", rating.alias("rating"))
+    pair = F.shiftleft(F.col("a").cast("long"), 32).bitwiseOR(F.col("b").cast("long"))
+    asked = shares.drop("n").join(counts, ["a", "b"]).select("asker", pair.alias("pair"), "rating")
     measured = aligned.where("digest IS NOT NULL").groupBy("block").cogroup(asked.groupBy("asker")).applyInArrow(
         rate_texts, f"digest string, copies long, {MEASURES}, n_best long, count_sum long"
     )

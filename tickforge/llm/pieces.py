@@ -16,11 +16,11 @@ class PieceIds:
     """The ids of pieces of text; ``ask`` gives those of a list of new ones.
 
     Known pieces lie in flat arrays in the order of their hashes.  When they take more than
-    ``CACHED_BYTES``, those that no later call has needed are dropped.
+    ``share`` of ``CACHED_BYTES``, those that no later call has needed are dropped.
     """
 
-    def __init__(self, ask: Callable[[list[bytes]], list[list[int]]]):
-        self.ask = ask
+    def __init__(self, ask: Callable[[list[bytes]], list[list[int]]], share: float = 1):
+        self.ask, self.share = ask, share
         self.clear()
 
     def clear(self) -> None:
@@ -32,7 +32,7 @@ class PieceIds:
         """The ids of all spans of ``data``, one after another, and the number of ids of each span."""
         example, which = tx.distinct_spans(data, starts, ends)
         starts, sizes = starts[example], (ends - starts)[example]
-        if len(self.text) + self.ids.nbytes + ENTRY_BYTES * len(self.hashes) > CACHED_BYTES:
+        if len(self.text) + self.ids.nbytes + ENTRY_BYTES * len(self.hashes) > self.share * CACHED_BYTES:
             self._drop()
         hashes = tx.span_hashes(data, starts, starts + sizes)
         slot, known = self._find(hashes, data, starts, sizes)

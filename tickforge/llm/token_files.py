@@ -45,10 +45,11 @@ class Encoder:
 
     A byte-level tokenizer with the usual split pattern never joins a word with the
     white space or punctuation after it, so texts are cut there and the ids of the
-    pieces are joined.  Tokenizers of other kinds get every text whole.
+    pieces are joined.  Tokenizers of other kinds get every text whole.  If ``plain``, the
+    names of special tokens are ordinary text; ``share`` is that of ``PieceIds``.
     """
 
-    def __init__(self, path: str, plain: bool = False):
+    def __init__(self, path: str, plain: bool = False, share: float = 1):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = plain
         self.bits = max(1, (self.tokenizer.get_vocab_size(with_added_tokens=True) - 1).bit_length())
@@ -68,7 +69,7 @@ class Encoder:
             self.stop[inside] = False
             self.line_break &= ~np.isin(byte, inside)
             self.cuts &= b" " not in inside.tobytes()
-        self.pieces = PieceIds(self._pieces)
+        self.pieces = PieceIds(self._pieces, share)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, one after another, and the number of ids of each text."""
@@ -114,12 +115,9 @@ class Encoder:
 
 
 @cache
-def encoder(path: str, plain: bool = False) -> Encoder:
-    """The worker's encoder for a tokenizer file; it keeps what it has learned between tasks.
-
-    If ``plain``, the names of special tokens are ordinary text.
-    """
-    return Encoder(path, plain)
+def encoder(path: str) -> Encoder:
+    """The worker's encoder for a tokenizer file; it keeps what it has learned between tasks."""
+    return Encoder(path)
 
 
 # ---- files --------------------------------------------------------------------
